@@ -100,3 +100,19 @@ def sensor_event_window_sums(spark: SparkSession, data_dir: str, size_ms: int =
     marked = arrival_watermark(readings, "event_ms", FEED_ORDER, plan.of_timestamp("arrived_at"), delay_ms)
     return windows.event_window_agg(marked, ["sensor_id"], "event_ms", size_ms, [
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")])
+
+
+def keyed_process_function(spark: SparkSession, data_dir: str, timer_ms: int = 1000) -> DataFrame:
+    """The rise alert written as plain per-record logic with state and a timer, run per sensor.
+
+    The general operator gives arbitrary logic a key's rows in order; its
+    result equals :func:`sensor_rise_alert`, which computes the same state
+    machine with parallel scans.
+    """
+    from tideline.streaming.keyed import keyed_process
+    from tideline.streaming.processors import RiseAlert
+
+    readings = sensor_readings(spark, data_dir)
+    out = keyed_process(readings, ["sensor_id"], FEED_ORDER, RiseAlert("temperature", timer_ms * 1000),
+                        "sensor_id string, alert_us bigint", clock="arrived_at")
+    return out.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_at"))
