@@ -40,9 +40,13 @@ def _quote(literal: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in literal)
 
 
+# Characters that String.trim strips: U+0000 to U+0020, in code point order.
+TRIMMED_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def jvm_trim(c: ColumnOrName) -> Column:
     """Strip every character up to U+0020 (spaces, tabs, CR, LF, controls) from both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(_col(c), F.lit(TRIMMED_CHARS))
 
 
 def utf16_length(c: ColumnOrName) -> Column:
@@ -70,8 +74,7 @@ def is_signed_int_text(c: ColumnOrName) -> Column:
 def is_decimal_text(c: ColumnOrName) -> Column:
     """True for a finite decimal number, optionally with an exponent (21.37, -4, 2.137e+01)."""
     s = _col(c)
-    d = s.try_cast("double")
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    finite = F.abs(s.try_cast("double")) < F.lit(float("inf"))
     return F.coalesce(s.rlike(_DECIMAL_PATTERN) & finite, F.lit(False))
 
 

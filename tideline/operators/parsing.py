@@ -21,6 +21,15 @@ from tideline.functions.text import (
 )
 
 
+def _all_pass(*checks: tuple[Column, str]) -> Column:
+    """True when every check holds (evaluated left to right, stopping at the first failure)."""
+    expr = None
+    for ok, _ in checks:
+        cond = F.coalesce(ok, F.lit(False))
+        expr = cond if expr is None else expr & cond
+    return expr
+
+
 def _first_failure(*checks: tuple[Column, str]) -> Column:
     """The reason of the first failing check, or null when all pass."""
     expr = None
@@ -44,15 +53,14 @@ def validate_sensor_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "feed_offset", "arrived_at", "value",
         f1.alias("_f1"), f2.alias("_f2"), f3.alias("_f3"), F.size(parts).alias("_nf"),
     )
-    reason = _first_failure(
+    checks = (
         (F.col("_nf") >= 3, "fewer than three fields"),
         (F.length("_f1") > 0, "empty sensor id"),
         (is_signed_long_text("_f2"), "event time is not an integer"),
         (is_decimal_text("_f3"), "temperature is not a finite number"),
     )
-    staged = staged.withColumn("_reason", reason)
     valid = (
-        staged.where(F.col("_reason").isNull())
+        staged.where(_all_pass(*checks))
         .select(
             "feed_offset", "arrived_at",
             F.col("_f1").alias("sensor_id"),
@@ -62,8 +70,8 @@ def validate_sensor_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .dropDuplicates(["feed_offset"])
     )
     quarantine = (
-        staged.where(F.col("_reason").isNotNull())
-        .select("feed_offset", "value", F.col("_reason").alias("reason"))
+        staged.where(~_all_pass(*checks))
+        .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
         .dropDuplicates(["feed_offset"])
     )
     return valid, quarantine
@@ -81,19 +89,18 @@ def validate_word_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "feed_offset", "arrived_at", "value",
         F.get(pieces, 0).alias("_w"), F.get(pieces, 1).alias("_t"), F.size(pieces).alias("_np"),
     )
-    reason = _first_failure(
+    checks = (
         (F.col("_np") >= 2, "fewer than two pieces"),
         (is_signed_long_text("_t"), "event time is not an integer"),
     )
-    staged = staged.withColumn("_reason", reason)
     valid = (
-        staged.where(F.col("_reason").isNull())
+        staged.where(_all_pass(*checks))
         .select("feed_offset", "arrived_at", F.col("_w").alias("word"), F.col("_t").cast("bigint").alias("event_ms"))
         .dropDuplicates(["feed_offset"])
     )
     quarantine = (
-        staged.where(F.col("_reason").isNotNull())
-        .select("feed_offset", "value", F.col("_reason").alias("reason"))
+        staged.where(~_all_pass(*checks))
+        .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
         .dropDuplicates(["feed_offset"])
     )
     return valid, quarantine

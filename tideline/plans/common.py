@@ -12,8 +12,8 @@ from tideline.operators.parsing import (
     validate_sensor_feed,
     validate_word_feed,
 )
-from tideline.session import ensure_utc
-from tideline.sources.tables import read_table
+from tideline.session import ensure_utc, materialize
+from tideline.sources.tables import read_table, spread_narrow
 
 # Arrival order of the feeds: the arrival clock, ties broken by topic position.
 FEED_ORDER = ["arrived_at", "feed_offset"]
@@ -26,29 +26,38 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, distinct sensor readings."""
-    return validate_sensor_feed(table(spark, data_dir, "sensor_feed"))[0]
+def parse_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table about to be parsed, spread over the cores if it has too few splits."""
+    return spread_narrow(table(spark, data_dir, name))
 
 
-def timed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, distinct timed words."""
-    return validate_word_feed(table(spark, data_dir, "word_feed"))[0]
+def _shared(df: DataFrame, reuse: bool) -> DataFrame:
+    return materialize(df) if reuse else df
 
 
-def browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, distinct browse events."""
-    return validate_browse_log(table(spark, data_dir, "browse_log"))[0]
+def sensor_readings(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Valid, distinct sensor readings (written once and shared when ``reuse``)."""
+    return _shared(validate_sensor_feed(parse_input(spark, data_dir, "sensor_feed"))[0], reuse)
+
+
+def timed_words(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Valid, distinct timed words (written once and shared when ``reuse``)."""
+    return _shared(validate_word_feed(parse_input(spark, data_dir, "word_feed"))[0], reuse)
+
+
+def browse_events(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Valid, distinct browse events (written once and shared when ``reuse``)."""
+    return _shared(validate_browse_log(parse_input(spark, data_dir, "browse_log"))[0], reuse)
 
 
 def students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid student rows of the roster files."""
-    return parse_roster_lines(table(spark, data_dir, "roster_lines"))[0]
+    return parse_roster_lines(parse_input(spark, data_dir, "roster_lines"))[0]
 
 
-def logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def logins(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     """Login rows once each, with event_ms where event_time is valid."""
-    return parse_login_events(table(spark, data_dir, "login_events"))
+    return _shared(parse_login_events(parse_input(spark, data_dir, "login_events")), reuse)
 
 
 def arrival_chunks(spark: SparkSession, data_dir: str, name: str, clock: str = "arrived_at",

@@ -81,7 +81,7 @@ def browse_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per user, event and distinct-product counts per session split by 30 minutes of inactivity."""
     fn = register_epoch_function(spark)
-    events = browse_events(spark, data_dir).withColumn("epoch_ms", F.expr(f"{fn}(event_time)")) \
+    events = browse_events(spark, data_dir, reuse=True).withColumn("epoch_ms", F.expr(f"{fn}(event_time)")) \
         .where(F.col("epoch_ms").isNotNull())
     raw = table(spark, data_dir, "browse_log").select("received_at")
     plan = chunk_plan(raw, "received_at")

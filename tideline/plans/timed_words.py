@@ -22,7 +22,7 @@ def word_feed_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
     plan = arrival_chunks(spark, data_dir, "word_feed")
-    counted = running_count(timed_words(spark, data_dir), ["word"], FEED_ORDER, plan.of_timestamp("arrived_at"),
+    counted = running_count(timed_words(spark, data_dir, reuse=True), ["word"], FEED_ORDER, plan.of_timestamp("arrived_at"),
                             out="total")
     return counted.select("feed_offset", "word", "total")
 
@@ -44,7 +44,7 @@ def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _marked_words(spark: SparkSession, data_dir: str, delay_ms: int = WORD_DELAY_MS):
     plan = arrival_chunks(spark, data_dir, "word_feed")
-    words = timed_words(spark, data_dir)
+    words = timed_words(spark, data_dir, reuse=True)
     return arrival_watermark(words, "event_ms", FEED_ORDER, plan.of_timestamp("arrived_at"), delay_ms), plan
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline.functions.text import split_words
 from tideline.operators import aggregates, changelog, transforms, windows
 from tideline.operators.ordered import running_count
-from tideline.plans.common import LINE_ORDER, arrival_chunks, table
+from tideline.plans.common import LINE_ORDER, arrival_chunks, parse_input, table
 from tideline.sinks.files import write_text_lines
 from tideline.sources.files import text_scan
 
@@ -18,7 +18,7 @@ _TOKEN_CHUNK_LINES = 40_000
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word over all lines (case, tabs and Unicode kept)."""
-    return aggregates.word_counts(table(spark, data_dir, "text_lines"), out="counts")
+    return aggregates.word_counts(parse_input(spark, data_dir, "text_lines"), out="counts")
 
 
 def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -33,12 +33,12 @@ def word_count_files(spark: SparkSession, input_path: str, output_path: str) ->
 
 def flat_map_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of every line: line_id, 1-based position, word."""
-    return transforms.explode_words(table(spark, data_dir, "text_lines"), keep=["line_id"])
+    return transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id"])
 
 
 def map_partition_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same words, split by a function called once per partition on Arrow batches."""
-    return transforms.words_by_partition(table(spark, data_dir, "text_lines"))
+    return transforms.words_by_partition(parse_input(spark, data_dir, "text_lines"))
 
 
 def filter_long_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -54,7 +54,7 @@ def reduce_group_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def _occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with its running count per word in (arrived_at, line_id, pos) order."""
     plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
-    tokens = transforms.explode_words(table(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
+    tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
     return running_count(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), out="counts")
 
 
@@ -82,20 +82,20 @@ def word_count_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tumbling_word_sums(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
     """Per word, the sum of every complete block of ``size`` occurrences."""
     plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
-    tokens = transforms.explode_words(table(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
+    tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
     return windows.count_tumbling(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), size)
 
 
 def count_sliding_word_sums(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
     """Per word, on every ``slide``-th occurrence, the sum over the last ``size`` occurrences."""
     plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
-    tokens = transforms.explode_words(table(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
+    tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
     return windows.count_sliding(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"),
                                  size, slide)
 
 
 def _clock_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transforms.explode_words(table(spark, data_dir, "text_lines"), keep=["arrived_at"], pos=None)
+    return transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["arrived_at"], pos=None)
 
 
 def proc_tumbling_word_sums(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
@@ -25,6 +25,24 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or None
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's checkpoint folder and read it from there.
+
+    Operators that read their input in several branches (a per-row pass and
+    a per-chunk summary, for example) then share one computation of it,
+    instead of each branch re-running the scan, parse and shuffles upstream.
+    Without a shared checkpoint folder the input is left as it is and
+    recomputed per branch.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not root:
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_location(spark: SparkSession, name: str, explicit: str | None = None) -> str:
     """Checkpoint folder for a streaming query: the explicit path, else one under the cluster's folder."""
     if explicit:
