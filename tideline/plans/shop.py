@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tideline.functions.time import register_epoch_function
 from tideline.operators import aggregates, changelog, joins, windows
 from tideline.operators.ordered import chunk_plan
+from tideline.operators.parsing import validate_browse_log
 from tideline.plans.common import browse_events, table
 
 GOODS_BOUND = 5_000_000
@@ -44,6 +45,11 @@ def browse_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse_events(spark, data_dir)
 
 
+def browse_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparsable browse lines, once each, with the reason they were set aside."""
+    return validate_browse_log(table(spark, data_dir, "browse_log"))[1]
+
+
 def browse_event_epoch(spark: SparkSession, data_dir: str, view: str = "browse_events") -> DataFrame:
     """Each event's date-time text as epoch milliseconds, through a registered SQL function."""
     fn = register_epoch_function(spark)

@@ -9,7 +9,8 @@ from tideline.functions.text import utf16_length
 from tideline.operators import aggregates, transforms, windows
 from tideline.operators.ordered import running_count
 from tideline.operators.watermark import arrival_watermark, on_time
-from tideline.plans.common import FEED_ORDER, arrival_chunks, timed_words
+from tideline.operators.parsing import validate_word_feed
+from tideline.plans.common import FEED_ORDER, arrival_chunks, table, timed_words
 
 WORD_DELAY_MS = 2000
 
@@ -19,6 +20,11 @@ def word_feed_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_words(spark, data_dir).select("feed_offset", "arrived_at", "word", "event_ms")
 
 
+def word_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed word records, once each, with the reason they were set aside."""
+    return validate_word_feed(table(spark, data_dir, "word_feed"))[1]
+
+
 def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
     plan = arrival_chunks(spark, data_dir, "word_feed")
