@@ -202,3 +202,42 @@ def parse_login_events(raw: DataFrame) -> DataFrame:
     seconds = F.col("event_time").try_cast("bigint")
     return raw.dropDuplicates(["login_id"]).withColumn(
         "event_ms", F.when(digits & seconds.isNotNull(), F.try_multiply(seconds, F.lit(1000))).otherwise(F.lit(None).cast("bigint")))
+
+
+def parse_delimited(df: DataFrame, text: str, schema: str, sep: str, trim: bool = False,
+                    exact_fields: bool = False) -> DataFrame:
+    """Split ``text`` at ``sep`` and type the pieces by ``schema`` ("name type, ...").
+
+    Pieces are taken in order; extra pieces are ignored unless
+    ``exact_fields``.  With ``trim`` each piece loses the characters up to
+    U+0020 at both ends.  Integer fields must be an optional sign and digits,
+    fractional fields a finite decimal number.  Adds the typed columns and
+    ``valid`` (all pieces present and well-formed); quotes are not special.
+    """
+    fields = [f.strip().split() for f in schema.split(",")]
+    pieces = F.split(F.col(text), _regex_quote(sep), -1)
+    n = F.size(pieces)
+    checks = [((n == len(fields)) if exact_fields else (n >= len(fields)), "wrong number of fields")]
+    typed = []
+    for i, (name, typ) in enumerate(fields):
+        raw = F.get(pieces, i)
+        raw = jvm_trim(raw) if trim else raw
+        t = typ.lower()
+        if t in ("int", "integer"):
+            checks.append((is_signed_int_text(raw), f"{name} is not an integer"))
+            typed.append((name, raw.cast("int")))
+        elif t in ("bigint", "long"):
+            checks.append((is_signed_long_text(raw), f"{name} is not an integer"))
+            typed.append((name, raw.cast("bigint")))
+        elif t in ("double", "float"):
+            checks.append((is_decimal_text(raw), f"{name} is not a number"))
+            typed.append((name, raw.cast(t)))
+        else:
+            typed.append((name, raw))
+    staged = df.withColumn("valid", _all_pass(*checks))
+    return staged.select(*df.columns, *[F.when(F.col("valid"), value).alias(name) for name, value in typed],
+                         "valid")
+
+
+def _regex_quote(literal: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in literal)

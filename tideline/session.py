@@ -55,6 +55,16 @@ def checkpoint_location(spark: SparkSession, name: str, explicit: str | None = N
     return os.path.join(root, "streams", name)
 
 
+def use_rocksdb_state(spark: SparkSession) -> SparkSession:
+    """Keep streaming state in RocksDB (off-heap, incremental checkpoints) instead of the JVM heap.
+
+    Set it before a query's first run: a checkpoint remembers its provider.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return spark
+
+
 def local_session(app: str = "tideline", cores: int | str = "*", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with adaptive execution on and the web UI off (for tests and examples)."""

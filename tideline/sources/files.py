@@ -55,3 +55,23 @@ def cycling_source(spark: SparkSession, rows_per_second: int = 1, period: int =
     """An endless stream that repeats "1" to ``period`` as text, from Spark's rate source."""
     return (spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
             .select((F.col("value") % period + 1).cast("string").alias("value"), "timestamp"))
+
+
+def line_stream(spark: SparkSession, source: str = "files", **options) -> DataFrame:
+    """A stream of text lines as ``value string``, from files, a topic or a socket.
+
+    ``source="files"`` needs ``path``; ``"kafka"`` needs ``servers`` and
+    ``topic``; ``"socket"`` needs ``host`` and ``port`` (a socket has no replay,
+    so it suits trials only).
+    """
+    if source == "files":
+        return text_stream(spark, options["path"], options.get("max_files_per_trigger"))
+    if source == "kafka":
+        from tideline.sources.kafka import topic_stream
+
+        return topic_stream(spark, options["servers"], options["topic"],
+                            options.get("starting_offsets", "latest")).select("value")
+    if source == "socket":
+        return (spark.readStream.format("socket").option("host", options["host"])
+                .option("port", str(options["port"])).load())
+    raise ValueError(f"unknown line source {source!r}")

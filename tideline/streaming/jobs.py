@@ -123,3 +123,50 @@ def ingestion_stamp(lines: DataFrame) -> DataFrame:
 def distinct_categories(goods: DataFrame) -> DataFrame:
     """Each distinct category once, as an add-only changelog."""
     return changelog.add_only(goods.select("category").dropDuplicates(["category"]))
+
+
+def lateness_window_sets(words: DataFrame, size: str = "2 seconds", delay: str = "2 seconds",
+                         lateness: str = "3 seconds") -> DataFrame:
+    """Event-time windows that keep accepting late rows for ``lateness`` after they close.
+
+    The watermark delay is ``delay + lateness``; in ``update`` output mode each
+    micro-batch that changes a window re-emits its full set, and a window is
+    dropped from state once the watermark passes its end plus the lateness.
+    """
+    total_ms = _millis(delay) + _millis(lateness)
+    timed = words.withColumn("event_ts", F.timestamp_millis("event_ms")) \
+        .withWatermark("event_ts", f"{total_ms} milliseconds")
+    return (timed.groupBy("word", F.window("event_ts", size).alias("w"))
+            .agg(F.sort_array(F.collect_set("event_ms")).alias("ts_set"))
+            .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts_set"))
+
+
+def _millis(duration: str) -> int:
+    amount, unit = duration.split()
+    scale = {"millisecond": 1, "milliseconds": 1, "second": 1000, "seconds": 1000, "minute": 60_000,
+             "minutes": 60_000, "hour": 3_600_000, "hours": 3_600_000}[unit]
+    return int(float(amount) * scale)
+
+
+LOGIN_WINDOW_SQL = """
+SELECT true AS is_add, platform, window.start AS window_start, window.end AS window_end, count(1) AS counts
+FROM {view}
+WHERE status = 'LOGIN'
+GROUP BY platform, window(ts, '{size}')
+"""
+
+
+def login_window_counts(logins: DataFrame, size: str = "2 seconds", delay: str = "2 seconds",
+                        view: str = "login_stream") -> DataFrame:
+    """LOGIN counts per platform and event-time window, in SQL over a streaming view.
+
+    The view carries the event-time attribute ``ts`` with its watermark; the
+    result is append-only (each window once, when it closes), so as a
+    changelog every row is an addition.
+    """
+    digits = F.coalesce(F.col("event_time").rlike(r"^[0-9]+\z"), F.lit(False))
+    timed = (logins.where(digits)
+             .select("platform", "status", F.timestamp_millis(F.col("event_time").cast("bigint") * 1000).alias("ts"))
+             .withWatermark("ts", delay))
+    timed.createOrReplaceTempView(view)
+    return timed.sparkSession.sql(LOGIN_WINDOW_SQL.format(view=view, size=size))
