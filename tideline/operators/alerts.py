@@ -18,7 +18,7 @@ from tideline.operators.ordered import _encode_keys, previous_value, running_sum
 
 def jump_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, value: str,
                 threshold: float = 10.0, initial: float | None = 0.0, mode: str = "previous_abs",
-                previous: str = "previous") -> DataFrame:
+                previous: str = "previous", hot_rows: int | None = None) -> DataFrame:
     """Rows whose value jumps by more than ``threshold`` over the key's previous value.
 
     ``mode="previous_abs"`` alerts when ``v - |prev| > threshold`` (drops never
@@ -26,14 +26,15 @@ def jump_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
     previous value of a key's first row is ``initial``; with ``initial=None``
     the first row never alerts.  Adds ``previous`` to the alert rows.
     """
-    with_prev = previous_value(df, keys, order_by, chunk, value, out=previous, default=initial)
+    with_prev = previous_value(df, keys, order_by, chunk, value, out=previous, default=initial, hot_rows=hot_rows)
     v, p = F.col(value), F.col(previous)
     cond = (v - F.abs(p) > threshold) if mode == "previous_abs" else (F.abs(v - p) > threshold)
     return with_prev.where(p.isNotNull() & cond)
 
 
 def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, value: str,
-                clock: str, timer_ms: int = 1000, zero_resets: bool = True, out: str = "alert_at") -> DataFrame:
+                clock: str, timer_ms: int = 1000, zero_resets: bool = True, out: str = "alert_at",
+                hot_rows: int | None = None) -> DataFrame:
     """Alerts when a key's value keeps rising for ``timer_ms`` of ``clock`` without a drop.
 
     State per key: the previous value p (starts at 0) and an optional
@@ -48,11 +49,11 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
     folded independently (``F.aggregate`` over the run's clocks) and joined to
     the next run's start on (key, run number).  Output: keys, ``out``.
     """
-    with_prev = previous_value(df, keys, order_by, chunk, value, out="_p", default=0.0)
+    with_prev = previous_value(df, keys, order_by, chunk, value, out="_p", default=0.0, hot_rows=hot_rows)
     v, p = F.col(value), F.col("_p")
     reset = (v <= p) | (p == 0) if zero_resets else (v <= p)
     staged = with_prev.withColumn("_reset", reset.cast("int")).withColumn("_c", F.unix_micros(F.col(clock)))
-    numbered = running_sum(staged, keys, order_by, chunk, "_reset", out="_run")
+    numbered = running_sum(staged, keys, order_by, chunk, "_reset", out="_run", hot_rows=hot_rows)
     enc_df, enc = _encode_keys(numbered, keys)
     order_struct = F.struct(*[F.col(c) for c in order_by])
     runs = enc_df.groupBy(*enc, "_run").agg(

@@ -15,6 +15,13 @@ epoch-millisecond value).  Each scan runs in two levels:
 and an equi-join on (key, chunk) combines them.  The per-chunk table has at
 most one row per chunk and key, so its size is bounded by the chunk count,
 which :func:`chunk_plan` caps.  Null keys form one group, as in ``GROUP BY``.
+
+Only *hot* keys need chunks.  With ``hot_rows`` set, keys holding at most
+that many rows keep a single chunk (so their per-chunk table has one row per
+key and their offsets are zero) and only the keys above it are cut.  The hot
+keys are found with one combinable count and flagged through a broadcast
+join; there are at most ``total rows / hot_rows`` of them, a bound
+:class:`ChunkPlan` knows before anything runs.
 """
 
 from __future__ import annotations
@@ -32,13 +39,15 @@ _CHUNK = "_chunk"
 
 @dataclass(frozen=True)
 class ChunkPlan:
-    """Width of an order chunk in microseconds.
+    """Width of an order chunk in microseconds, and how many rows a chunk is meant to hold.
 
     ``of_timestamp`` and ``of_millis`` turn an order column into a chunk number;
     chunks are monotonic in the column, which is what the scans need.
+    ``hot_rows`` is the row count above which a key is split into chunks.
     """
 
     width_us: int
+    rows_per_chunk: int = 0
 
     def of_timestamp(self, c: Column | str) -> Column:
         col = F.col(c) if isinstance(c, str) else c
@@ -48,6 +57,10 @@ class ChunkPlan:
         col = F.col(c) if isinstance(c, str) else c
         return F.floor(col * F.lit(1000) / F.lit(self.width_us)).cast("bigint")
 
+    @property
+    def hot_rows(self) -> int | None:
+        return self.rows_per_chunk or None
+
 
 def chunk_plan(raw: DataFrame, ts_col: str, target_rows: int = 400_000,
                max_chunks: int = 200_000) -> ChunkPlan:
@@ -65,10 +78,10 @@ def chunk_plan(raw: DataFrame, ts_col: str, target_rows: int = 400_000,
     ).first()
     n = stats["n"] or 0
     if n == 0 or stats["lo"] is None:
-        return ChunkPlan(width_us=3_600_000_000)
+        return ChunkPlan(width_us=3_600_000_000, rows_per_chunk=target_rows)
     span = max(1, stats["hi"] - stats["lo"] + 1)
     chunks = min(max_chunks, max(1, math.ceil(n / target_rows)))
-    return ChunkPlan(width_us=max(1, math.ceil(span / chunks)))
+    return ChunkPlan(width_us=max(1, math.ceil(span / chunks)), rows_per_chunk=max(target_rows, math.ceil(n / chunks)))
 
 
 def _encode_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -100,9 +113,16 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def _prepare(df: DataFrame, keys: Sequence[str], chunk: Column):
+def _prepare(df: DataFrame, keys: Sequence[str], chunk: Column, hot_rows: int | None = None):
     staged, enc = _encode_keys(df, keys)
-    staged = staged.withColumn(_CHUNK, chunk)
+    if keys and hot_rows:
+        hot = (staged.groupBy(*enc).agg(F.count(F.lit(1)).alias("_rows"))
+               .where(F.col("_rows") > hot_rows).select(*enc, F.lit(True).alias("_hot")))
+        staged = (staged.join(F.broadcast(hot), on=enc, how="left")
+                  .withColumn(_CHUNK, F.when(F.col("_hot"), chunk).otherwise(F.lit(0).cast("bigint")))
+                  .drop("_hot"))
+    else:
+        staged = staged.withColumn(_CHUNK, chunk)
     return staged, enc
 
 
@@ -120,9 +140,9 @@ def _attach(staged: DataFrame, per_chunk: DataFrame, enc: Sequence[str]) -> Data
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                  chunk: Column, out: str = "n") -> DataFrame:
+                  chunk: Column, out: str = "n", hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row among its key's rows in ``order_by``."""
-    staged, enc = _prepare(df, keys, chunk)
+    staged, enc = _prepare(df, keys, chunk, hot_rows)
     local = staged.withColumn("_local", F.row_number().over(_chunk_window(enc, order_by)))
     per_chunk = (
         staged.groupBy(*enc, _CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -135,9 +155,10 @@ def running_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                chunk: Column, value: str, out: str = "running", inclusive: bool = True) -> DataFrame:
+                chunk: Column, value: str, out: str = "running", inclusive: bool = True,
+                hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to this one (or strictly before it)."""
-    staged, enc = _prepare(df, keys, chunk)
+    staged, enc = _prepare(df, keys, chunk, hot_rows)
     upper = Window.currentRow if inclusive else -1
     frame = _chunk_window(enc, order_by).rowsBetween(Window.unboundedPreceding, upper)
     local = staged.withColumn("_local", F.coalesce(F.sum(value).over(frame), F.lit(0)))
@@ -151,13 +172,14 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                chunk: Column, value: str, out: str = "running_max", inclusive: bool = True) -> DataFrame:
+                chunk: Column, value: str, out: str = "running_max", inclusive: bool = True,
+                hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among the key's rows up to this one (or strictly before).
 
     Null when there is no such row.  With ``keys=[]`` this is a global prefix
     maximum, e.g. the greatest event time seen so far in arrival order.
     """
-    staged, enc = _prepare(df, keys, chunk)
+    staged, enc = _prepare(df, keys, chunk, hot_rows)
     upper = Window.currentRow if inclusive else -1
     frame = _chunk_window(enc, order_by).rowsBetween(Window.unboundedPreceding, upper)
     local = staged.withColumn("_local", F.max(value).over(frame))
@@ -172,9 +194,10 @@ def running_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                   chunk: Column, value: str, out: str = "previous", default=None) -> DataFrame:
+                   chunk: Column, value: str, out: str = "previous", default=None,
+                   hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row in ``order_by`` (``default`` for the first)."""
-    staged, enc = _prepare(df, keys, chunk)
+    staged, enc = _prepare(df, keys, chunk, hot_rows)
     w = _chunk_window(enc, order_by)
     local = (staged.withColumn("_rn", F.row_number().over(w))
              .withColumn("_lag", F.lag(F.col(value)).over(w)))

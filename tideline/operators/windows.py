@@ -104,7 +104,7 @@ def lateness_firings(df: DataFrame, keys: Sequence[str], ts_ms: str, arrival_ord
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_ms: int, chunk: Column,
-             aggs: Sequence[Column], end_pad_ms: int | None = None) -> DataFrame:
+             aggs: Sequence[Column], end_pad_ms: int | None = None, hot_rows: int | None = None) -> DataFrame:
     """Per key, sessions of rows whose event times are at most ``gap_ms`` apart.
 
     Rows exactly ``gap_ms`` apart share a session.  ``chunk`` must be monotonic
@@ -114,10 +114,10 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
     """
     pad = gap_ms if end_pad_ms is None else end_pad_ms
     order = [ts_ms, tiebreak]
-    with_prev = previous_value(df, keys, order, chunk, ts_ms, out="_prev_ts")
+    with_prev = previous_value(df, keys, order, chunk, ts_ms, out="_prev_ts", hot_rows=hot_rows)
     flagged = with_prev.withColumn(
         "_start_ts", F.when(F.col("_prev_ts").isNull() | (F.col(ts_ms) - F.col("_prev_ts") > gap_ms), F.col(ts_ms)))
-    assigned = running_max(flagged, keys, order, chunk, "_start_ts", out="_session")
+    assigned = running_max(flagged, keys, order, chunk, "_start_ts", out="_session", hot_rows=hot_rows)
     grouped = assigned.groupBy(*keys, "_session").agg(F.max(ts_ms).alias("_last"), *aggs)
     names = [c for c in grouped.columns if c not in (*keys, "_session", "_last")]
     return grouped.select(*keys, F.timestamp_millis("_session").alias("session_start"),
@@ -125,9 +125,10 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
 
 
 def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, size: int,
-                   value: str | None = None, block: str = "block", out: str = "counts") -> DataFrame:
+                   value: str | None = None, block: str = "block", out: str = "counts",
+                   hot_rows: int | None = None) -> DataFrame:
     """Per key, aggregate every ``size`` consecutive rows; an incomplete last block never fires."""
-    numbered = running_count(df, keys, order_by, chunk, out="_n")
+    numbered = running_count(df, keys, order_by, chunk, out="_n", hot_rows=hot_rows)
     val = F.col(value) if value else F.lit(1)
     blocks = numbered.withColumn(block, F.floor((F.col("_n") - 1) / F.lit(size)).cast("bigint") + 1)
     return (blocks.groupBy(*keys, block).agg(F.count(F.lit(1)).alias("_rows"), F.sum(val).cast("bigint").alias(out))
@@ -135,7 +136,8 @@ def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 
 def count_sliding(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, size: int,
-                  slide: int, value: str | None = None, firing: str = "firing", out: str = "counts") -> DataFrame:
+                  slide: int, value: str | None = None, firing: str = "firing", out: str = "counts",
+                  hot_rows: int | None = None) -> DataFrame:
     """Per key, on every ``slide``-th row, aggregate the last ``size`` rows or fewer.
 
     Uses running sums: the window sum at row n is S(n) - S(n - size), where
@@ -143,8 +145,8 @@ def count_sliding(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], c
     more than one chunk of a key.
     """
     staged = df.withColumn("_val", F.col(value) if value else F.lit(1))
-    numbered = running_count(staged, keys, order_by, chunk, out="_n")
-    summed = running_sum(numbered, keys, order_by, chunk, "_val", out="_s")
+    numbered = running_count(staged, keys, order_by, chunk, out="_n", hot_rows=hot_rows)
+    summed = running_sum(numbered, keys, order_by, chunk, "_val", out="_s", hot_rows=hot_rows)
     fired = summed.where(F.col("_n") % slide == 0)
     enc_fired, enc = _encode_keys(fired, keys)
     earlier, _ = _encode_keys(summed, keys)

@@ -82,5 +82,5 @@ def login_platform_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running LOGIN count per platform as a retract changelog in arrival order."""
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
     counted = running_count(logins(spark, data_dir, reuse=True).where(F.col("status") == "LOGIN"), ["platform"], LOGIN_ORDER,
-                            plan.of_timestamp("received_at"), out="counts")
+                            plan.of_timestamp("received_at"), out="counts", hot_rows=plan.hot_rows)
     return changelog.retract_running(counted, "counts", ["login_id"], ["platform"])

@@ -74,7 +74,7 @@ def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
     readings = sensor_readings(spark, data_dir, reuse=True)
     found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, plan.of_timestamp("arrived_at"),
-                               "temperature", threshold=threshold, initial=0.0)
+                               "temperature", threshold=threshold, initial=0.0, hot_rows=plan.hot_rows)
     return found.select("feed_offset", "sensor_id", "event_ms", "temperature", "previous")
 
 
@@ -83,7 +83,7 @@ def sensor_rise_alert(spark: SparkSession, data_dir: str, timer_ms: int = 1000)
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
     readings = sensor_readings(spark, data_dir, reuse=True)
     return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, plan.of_timestamp("arrived_at"),
-                              "temperature", clock="arrived_at", timer_ms=timer_ms)
+                              "temperature", clock="arrived_at", timer_ms=timer_ms, hot_rows=plan.hot_rows)
 
 
 def sensor_side_routes(spark: SparkSession, data_dir: str) -> DataFrame:

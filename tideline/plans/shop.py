@@ -92,7 +92,7 @@ def browse_user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSI
     raw = table(spark, data_dir, "browse_log").select("received_at")
     plan = chunk_plan(raw, "received_at")
     return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, plan.of_millis("epoch_ms"), [
-        F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")])
+        F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")], hot_rows=plan.hot_rows)
 
 
 def category_distinct_changelog(spark: SparkSession, data_dir: str, view: str = "goods_stream") -> DataFrame:

@@ -28,8 +28,8 @@ def word_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
     plan = arrival_chunks(spark, data_dir, "word_feed")
-    counted = running_count(timed_words(spark, data_dir, reuse=True), ["word"], FEED_ORDER, plan.of_timestamp("arrived_at"),
-                            out="total")
+    counted = running_count(timed_words(spark, data_dir, reuse=True), ["word"], FEED_ORDER,
+                            plan.of_timestamp("arrived_at"), out="total", hot_rows=plan.hot_rows)
     return counted.select("feed_offset", "word", "total")
 
 
@@ -72,7 +72,7 @@ def word_event_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 2000)
     marked, plan = _marked_words(spark, data_dir)
     kept = marked.where(on_time("watermark", F.col("event_ms") + F.lit(gap_ms)))
     return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, plan.of_millis("event_ms"),
-                            [F.count(F.lit(1)).alias("counts")])
+                            [F.count(F.lit(1)).alias("counts")], hot_rows=plan.hot_rows)
 
 
 def word_lateness_firings(spark: SparkSession, data_dir: str, size_ms: int = 2000,

@@ -55,7 +55,8 @@ def _occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with its running count per word in (arrived_at, line_id, pos) order."""
     plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
     tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return running_count(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), out="counts")
+    return running_count(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), out="counts",
+                         hot_rows=plan.hot_rows)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def count_tumbling_word_sums(spark: SparkSession, data_dir: str, size: int = 2)
     """Per word, the sum of every complete block of ``size`` occurrences."""
     plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
     tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return windows.count_tumbling(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), size)
+    return windows.count_tumbling(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), size,
+                                  hot_rows=plan.hot_rows)
 
 
 def count_sliding_word_sums(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
@@ -91,7 +93,7 @@ def count_sliding_word_sums(spark: SparkSession, data_dir: str, size: int = 5, s
     plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
     tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
     return windows.count_sliding(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"),
-                                 size, slide)
+                                 size, slide, hot_rows=plan.hot_rows)
 
 
 def _clock_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
