@@ -25,3 +25,14 @@ def student_age_filter(spark: SparkSession, data_dir: str, view: str = "students
     """Name and age of students older than 20 (one row per valid line), via a named view."""
     students(spark, data_dir).createOrReplaceTempView(view)
     return spark.sql(AGE_FILTER_SQL.format(view=view))
+
+
+def roster_files_scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed student rows and quarantined lines of pipe-separated files under ``path``.
+
+    Each file's first line is its header; the rules are those of
+    :func:`roster_csv_scan`.
+    """
+    from tideline.sources.files import numbered_lines
+
+    return parse_roster_lines(numbered_lines(spark, path))

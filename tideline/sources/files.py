@@ -75,3 +75,18 @@ def line_stream(spark: SparkSession, source: str = "files", **options) -> DataFr
         return (spark.readStream.format("socket").option("host", options["host"])
                 .option("port", str(options["port"])).load())
     raise ValueError(f"unknown line source {source!r}")
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as (path, line_no, value), numbered from 1 per file.
+
+    Rows keep their file order through the scan, so a per-file row number over
+    Spark's monotonically increasing id gives the line number.  All lines of
+    one file meet in one task for the numbering.
+    """
+    from pyspark.sql import Window
+
+    lines = text_scan(spark, path).select(F.input_file_name().alias("path"), "value",
+                                          F.monotonically_increasing_id().alias("_pos"))
+    w = Window.partitionBy("path").orderBy("_pos")
+    return lines.select("path", F.row_number().over(w).cast("int").alias("line_no"), "value")

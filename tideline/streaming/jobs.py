@@ -170,3 +170,38 @@ def login_window_counts(logins: DataFrame, size: str = "2 seconds", delay: str =
              .withWatermark("ts", delay))
     timed.createOrReplaceTempView(view)
     return timed.sparkSession.sql(LOGIN_WINDOW_SQL.format(view=view, size=size))
+
+
+def sensor_window_sums(readings: DataFrame, size: str = "1 minute", delay: str = "2 seconds") -> DataFrame:
+    """Per sensor and event-time window, reading count and temperature sum, appended as windows close."""
+    timed = readings.withColumn("event_ts", F.timestamp_millis("event_ms")).withWatermark("event_ts", delay)
+    return (timed.groupBy("sensor_id", F.window("event_ts", size).alias("w"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum"))
+            .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "readings", "temperature_sum"))
+
+
+def platform_changelog(logins: DataFrame) -> DataFrame:
+    """Running LOGIN count per platform as retract/add pairs; the counts survive restarts."""
+    counted = keyed_process_stream(logins.where(F.col("status") == "LOGIN"), ["platform"],
+                                   ["received_at", "login_id"], RunningCount(["login_id", "platform"]),
+                                   "login_id bigint, platform string, counts bigint")
+    return changelog.retract_running(counted, "counts", ["login_id"], ["platform"])
+
+
+def word_count_hash_writes(occurrences_batch: DataFrame) -> DataFrame:
+    """The hash writes of one micro-batch of word occurrences: each word's newest total as text.
+
+    Only the last write per field matters, so a batch is reduced to it before
+    it reaches the store.
+    """
+    return (occurrences_batch.groupBy("word").agg(F.max("counts").alias("counts"))
+            .select(F.lit("word_counts").alias("hash_name"), F.col("word").alias("field"),
+                    F.col("counts").cast("string").alias("value")))
+
+
+def distinct_categories_view(goods: DataFrame, view: str = "goods_stream") -> DataFrame:
+    """Distinct categories in SQL over a streaming view, as an add-only changelog."""
+    goods.createOrReplaceTempView(view)
+    distinct = goods.sparkSession.sql(f"SELECT category FROM {view}").dropDuplicates(["category"])
+    return changelog.add_only(distinct)
