@@ -46,13 +46,12 @@ def validate_sensor_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ignored; sensor ids keep their case.  Valid columns: feed_offset,
     arrived_at, sensor_id, event_ms, temperature.  Quarantine: feed_offset,
     value, reason.
+
+    The record is split once in a projection and the trimmed fields are
+    deduplicated before they are checked, so each split runs once per record.
     """
     parts = F.split(F.col("value"), "\t", -1)
-    f1, f2, f3 = (jvm_trim(F.get(parts, i)) for i in range(3))
-    staged = raw.select(
-        "feed_offset", "arrived_at", "value",
-        f1.alias("_f1"), f2.alias("_f2"), f3.alias("_f3"), F.size(parts).alias("_nf"),
-    )
+    fields = [F.size(parts).alias("_nf"), *[jvm_trim(F.get(parts, i)).alias(f"_f{i + 1}") for i in range(3)]]
     checks = (
         (F.col("_nf") >= 3, "fewer than three fields"),
         (F.length("_f1") > 0, "empty sensor id"),
@@ -60,19 +59,19 @@ def validate_sensor_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         (is_decimal_text("_f3"), "temperature is not a finite number"),
     )
     valid = (
-        staged.where(_all_pass(*checks))
+        raw.select("feed_offset", "arrived_at", *fields).dropDuplicates(["feed_offset"])
+        .where(_all_pass(*checks))
         .select(
             "feed_offset", "arrived_at",
             F.col("_f1").alias("sensor_id"),
             F.col("_f2").cast("bigint").alias("event_ms"),
             F.col("_f3").cast("double").alias("temperature"),
         )
-        .dropDuplicates(["feed_offset"])
     )
     quarantine = (
-        staged.where(~_all_pass(*checks))
+        raw.select("feed_offset", "value", *fields).dropDuplicates(["feed_offset"])
+        .where(~_all_pass(*checks))
         .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
-        .dropDuplicates(["feed_offset"])
     )
     return valid, quarantine
 
@@ -85,28 +84,24 @@ def validate_word_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the record invalid.  Valid columns: feed_offset, arrived_at, word, event_ms.
     """
     pieces = split_words(F.col("value"))
-    staged = raw.select(
-        "feed_offset", "arrived_at", "value",
-        F.get(pieces, 0).alias("_w"), F.get(pieces, 1).alias("_t"), F.size(pieces).alias("_np"),
-    )
+    fields = [F.get(pieces, 0).alias("_w"), F.get(pieces, 1).alias("_t"), F.size(pieces).alias("_np")]
     checks = (
         (F.col("_np") >= 2, "fewer than two pieces"),
         (is_signed_long_text("_t"), "event time is not an integer"),
     )
     valid = (
-        staged.where(_all_pass(*checks))
+        raw.select("feed_offset", "arrived_at", *fields).dropDuplicates(["feed_offset"])
+        .where(_all_pass(*checks))
         .select("feed_offset", "arrived_at", F.col("_w").alias("word"), F.col("_t").cast("bigint").alias("event_ms"))
-        .dropDuplicates(["feed_offset"])
     )
     quarantine = (
-        staged.where(~_all_pass(*checks))
+        raw.select("feed_offset", "value", *fields).dropDuplicates(["feed_offset"])
+        .where(~_all_pass(*checks))
         .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
-        .dropDuplicates(["feed_offset"])
     )
     return valid, quarantine
 
 
-
 def validate_browse_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON browse lines to typed events.
 
@@ -114,10 +109,11 @@ def validate_browse_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     a string holding only an integer, within 32 bits; whose eventTime,
     eventType and productID are strings; and whose productPrice is a number,
     null or missing.  Other fields are ignored; text is kept as written.
+
+    Each line is parsed once (to Spark's binary variant) in a projection; the
+    extracted fields and their JSON types are deduplicated and then checked.
     """
-    v = F.try_parse_json(F.col("json"))
-    staged = raw.select("log_id", "received_at", "json", v.alias("_v"))
-    vv = F.col("_v")
+    vv = F.try_parse_json(F.col("json"))
 
     def kind(field: str) -> Column:
         return F.schema_of_variant(F.variant_get(vv, f"$.{field}", "variant"))
@@ -125,40 +121,44 @@ def validate_browse_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     def text(field: str) -> Column:
         return F.try_variant_get(vv, f"$.{field}", "string")
 
-    user_kind = kind("userID")
-    user_text = text("userID")
-    user_ok = F.when(user_kind == "BIGINT", user_text.try_cast("int").isNotNull()).when(
-        user_kind == "STRING", is_signed_int_text(user_text)
-    ).otherwise(F.lit(False))
-    price_kind = kind("productPrice")
-    price_ok = price_kind.isNull() | (price_kind == "VOID") | price_kind.isin("BIGINT", "DOUBLE", "FLOAT") | \
-        price_kind.startswith("DECIMAL")
-    trimmed = F.col("json")
-    shape_ok = jvm_trim(trimmed).startswith("{") & jvm_trim(trimmed).endswith("}")
-    staged = staged.withColumn("_reason", _first_failure(
-        (vv.isNotNull() & shape_ok & F.schema_of_variant(vv).startswith("OBJECT"), "not one JSON object"),
+    trimmed = jvm_trim(F.col("json"))
+    fields = [
+        (vv.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+         & F.schema_of_variant(vv).startswith("OBJECT")).alias("_obj"),
+        kind("userID").alias("_uk"), text("userID").alias("_u"),
+        kind("eventTime").alias("_tk"), text("eventTime").alias("_t"),
+        kind("eventType").alias("_ek"), text("eventType").alias("_e"),
+        kind("productID").alias("_pk"), text("productID").alias("_p"),
+        kind("productPrice").alias("_prk"), F.try_variant_get(vv, "$.productPrice", "double").alias("_pr"),
+    ]
+    uk, prk = F.col("_uk"), F.col("_prk")
+    user_ok = F.when(uk == "BIGINT", F.col("_u").try_cast("int").isNotNull()).when(
+        uk == "STRING", is_signed_int_text("_u")).otherwise(F.lit(False))
+    price_ok = prk.isNull() | (prk == "VOID") | prk.isin("BIGINT", "DOUBLE", "FLOAT") | prk.startswith("DECIMAL")
+    checks = (
+        (F.col("_obj"), "not one JSON object"),
         (user_ok, "userID is not a 32-bit integer"),
-        (kind("eventTime") == "STRING", "eventTime is not text"),
-        (kind("eventType") == "STRING", "eventType is not text"),
-        (kind("productID") == "STRING", "productID is not text"),
+        (F.col("_tk") == "STRING", "eventTime is not text"),
+        (F.col("_ek") == "STRING", "eventType is not text"),
+        (F.col("_pk") == "STRING", "productID is not text"),
         (price_ok, "productPrice is not a number"),
-    ))
+    )
     valid = (
-        staged.where(F.col("_reason").isNull())
+        raw.select("log_id", "received_at", *fields).dropDuplicates(["log_id"])
+        .where(_all_pass(*checks))
         .select(
             "log_id", "received_at",
-            user_text.cast("int").alias("user_id"),
-            text("eventTime").alias("event_time"),
-            text("eventType").alias("event_type"),
-            text("productID").alias("product_id"),
-            F.try_variant_get(vv, "$.productPrice", "double").alias("product_price"),
+            F.col("_u").cast("int").alias("user_id"),
+            F.col("_t").alias("event_time"),
+            F.col("_e").alias("event_type"),
+            F.col("_p").alias("product_id"),
+            F.col("_pr").alias("product_price"),
         )
-        .dropDuplicates(["log_id"])
     )
     quarantine = (
-        staged.where(F.col("_reason").isNotNull())
-        .select("log_id", "json", F.col("_reason").alias("reason"))
-        .dropDuplicates(["log_id"])
+        raw.select("log_id", "json", *fields).dropDuplicates(["log_id"])
+        .where(~_all_pass(*checks))
+        .select("log_id", "json", _first_failure(*checks).alias("reason"))
     )
     return valid, quarantine
 
