@@ -17,10 +17,10 @@ def _readings(spark, rows):
     return spark.createDataFrame(data, "sensor_id string, clock timestamp, seq long, temperature double")
 
 
-def _rise(spark, rows, width_us=250_000, timer_ms=1000):
+def _rise(spark, rows, width_us=250_000, timer_ms=1000, hot_rows=None):
     plan = ChunkPlan(width_us)
     out = rise_alerts(_readings(spark, rows), ["sensor_id"], ["clock", "seq"], plan.of_timestamp("clock"),
-                      "temperature", clock="clock", timer_ms=timer_ms)
+                      "temperature", clock="clock", timer_ms=timer_ms, hot_rows=hot_rows)
     return sorted((r.sensor_id, r.us // 1000)
                   for r in out.select("sensor_id", F.unix_micros("alert_at").alias("us")).collect())
 
@@ -45,6 +45,7 @@ def test_rise_alert_matches_model_on_random_input(spark):
     rng.shuffle(rows)
     expected = rise_alerts_model([(k, c, o, v) for k, c, o, v in rows], 1000)
     assert _rise(spark, rows, width_us=400_000) == expected
+    assert _rise(spark, rows, width_us=400_000, hot_rows=100) == expected
 
 
 def test_jump_alert_examples(spark):

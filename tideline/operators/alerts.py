@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.ordered import _encode_keys, previous_value, running_sum
+from tideline.operators.ordered import _CHUNK, _prepare, previous_value
 
 
 def jump_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, value: str,
@@ -49,14 +49,35 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
     folded independently (``F.aggregate`` over the run's clocks) and joined to
     the next run's start on (key, run number).  Output: keys, ``out``.
     """
-    with_prev = previous_value(df, keys, order_by, chunk, value, out="_p", default=0.0, hot_rows=hot_rows)
-    v, p = F.col(value), F.col("_p")
-    reset = (v <= p) | (p == 0) if zero_resets else (v <= p)
-    staged = with_prev.withColumn("_reset", reset.cast("int")).withColumn("_c", F.unix_micros(F.col(clock)))
-    numbered = running_sum(staged, keys, order_by, chunk, "_reset", out="_run", hot_rows=hot_rows)
-    enc_df, enc = _encode_keys(numbered, keys)
+    staged, enc = _prepare(df, keys, chunk, hot_rows)
+    v = F.col(value)
+    w = Window.partitionBy(*enc, _CHUNK).orderBy(*[F.col(c) for c in order_by])
+
+    def resets(cur: Column, prev: Column) -> Column:
+        return (cur <= prev) | (prev == 0) if zero_resets else (cur <= prev)
+
+    local = (staged.withColumn("_rn", F.row_number().over(w))
+             .withColumn("_lag", F.lag(v).over(w))
+             .withColumn("_reset_local", F.when(F.col("_rn") > 1, resets(v, F.col("_lag")).cast("int"))
+                         .otherwise(F.lit(0)))
+             .withColumn("_resets_local", F.sum("_reset_local").over(
+                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     order_struct = F.struct(*[F.col(c) for c in order_by])
-    runs = enc_df.groupBy(*enc, "_run").agg(
+    across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
+    summary = (local.groupBy(*enc, _CHUNK).agg(
+        F.min_by(v, order_struct).alias("_first_v"), F.max_by(v, order_struct).alias("_last_v"),
+        F.sum("_reset_local").alias("_rest_resets"))
+        .withColumn("_prev_last", F.coalesce(F.lag("_last_v").over(across), F.lit(0.0)))
+        .withColumn("_first_reset", resets(F.col("_first_v"), F.col("_prev_last")).cast("int"))
+        .withColumn("_before", F.coalesce(F.sum(F.col("_first_reset") + F.col("_rest_resets")).over(
+            across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select(*enc, _CHUNK, "_prev_last", "_first_reset", "_before"))
+    joined = local.join(summary, on=[*enc, _CHUNK], how="left")
+    numbered = (joined
+                .withColumn("_reset", F.when(F.col("_rn") == 1, F.col("_first_reset")).otherwise(F.col("_reset_local")))
+                .withColumn("_run", F.col("_before") + F.col("_first_reset") + F.col("_resets_local"))
+                .withColumn("_c", F.unix_micros(F.col(clock))))
+    runs = numbered.groupBy(*enc, "_run").agg(
         F.first(F.struct(*[F.col(k) for k in keys])).alias("_key"),
         F.min_by(F.col("_c"), order_struct).alias("_start"),
         F.sort_array(F.collect_list(F.when(F.col("_reset") == 0, F.struct(*[F.col(c) for c in order_by],

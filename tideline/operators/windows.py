@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.ordered import _encode_keys, previous_value, running_count, running_max, running_sum
+from tideline.operators.ordered import _CHUNK, _encode_keys, _prepare, running_count, running_sum
 from tideline.operators.watermark import lateness_class, on_time
 
 
@@ -108,20 +108,39 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
     """Per key, sessions of rows whose event times are at most ``gap_ms`` apart.
 
     Rows exactly ``gap_ms`` apart share a session.  ``chunk`` must be monotonic
-    in ``ts_ms``; a hot key is processed in many chunks, not one task.
-    Output: keys, session_start and session_end (last time + ``end_pad_ms``,
-    which defaults to the gap) as timestamps, plus ``aggs``.
+    in ``ts_ms``.  One chunked scan finds each row's session start: inside a
+    (key, chunk) partition a row starts a session when the gap to the row
+    before exceeds ``gap_ms``; a small per-chunk table (first and last time,
+    latest local start) settles the first row of each chunk and carries the
+    latest start into later chunks.  Output: keys, session_start and
+    session_end (last time + ``end_pad_ms``, default the gap) as timestamps,
+    plus ``aggs``.
     """
     pad = gap_ms if end_pad_ms is None else end_pad_ms
-    order = [ts_ms, tiebreak]
-    with_prev = previous_value(df, keys, order, chunk, ts_ms, out="_prev_ts", hot_rows=hot_rows)
-    flagged = with_prev.withColumn(
-        "_start_ts", F.when(F.col("_prev_ts").isNull() | (F.col(ts_ms) - F.col("_prev_ts") > gap_ms), F.col(ts_ms)))
-    assigned = running_max(flagged, keys, order, chunk, "_start_ts", out="_session", hot_rows=hot_rows)
-    grouped = assigned.groupBy(*keys, "_session").agg(F.max(ts_ms).alias("_last"), *aggs)
-    names = [c for c in grouped.columns if c not in (*keys, "_session", "_last")]
+    staged, enc = _prepare(df, keys, chunk, hot_rows)
+    t = F.col(ts_ms)
+    w = Window.partitionBy(*enc, _CHUNK).orderBy(t, F.col(tiebreak))
+    local = (staged.withColumn("_rn", F.row_number().over(w))
+             .withColumn("_lag", F.lag(t).over(w))
+             .withColumn("_start_local", F.when((F.col("_rn") > 1) & (t - F.col("_lag") > gap_ms), t))
+             .withColumn("_latest_local", F.max("_start_local").over(
+                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
+    summary = (local.groupBy(*enc, _CHUNK).agg(F.min(t).alias("_first"), F.max(t).alias("_last"),
+                                                F.max("_start_local").alias("_chunk_latest"))
+               .withColumn("_prev_last", F.lag("_last").over(across))
+               .withColumn("_first_starts", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_ms))
+               .withColumn("_chunk_start", F.greatest(F.when(F.col("_first_starts"), F.col("_first")),
+                                                      F.col("_chunk_latest")))
+               .withColumn("_carried", F.max("_chunk_start").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*enc, _CHUNK, "_first", "_first_starts", "_carried"))
+    joined = local.join(summary, on=[*enc, _CHUNK], how="left")
+    session = F.greatest(F.col("_latest_local"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carried"))
+    assigned = joined.withColumn("_session", session)
+    grouped = assigned.groupBy(*keys, "_session").agg(F.max(ts_ms).alias("_last_ts"), *aggs)
+    names = [c for c in grouped.columns if c not in (*keys, "_session", "_last_ts")]
     return grouped.select(*keys, F.timestamp_millis("_session").alias("session_start"),
-                          F.timestamp_millis(F.col("_last") + F.lit(pad)).alias("session_end"), *names)
+                          F.timestamp_millis(F.col("_last_ts") + F.lit(pad)).alias("session_end"), *names)
 
 
 def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, size: int,
