@@ -136,7 +136,9 @@ def _across_chunks(enc: Sequence[str]) -> Window:
 
 
 def _attach(staged: DataFrame, per_chunk: DataFrame, enc: Sequence[str]) -> DataFrame:
-    return staged.join(per_chunk, on=[*enc, _CHUNK], how="left")
+    # Without keys the per-chunk table has one row per chunk, at most the chunk cap of the plan.
+    side = per_chunk if enc else F.broadcast(per_chunk)
+    return staged.join(side, on=[*enc, _CHUNK], how="left")
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],

@@ -146,9 +146,16 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
 def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, size: int,
                    value: str | None = None, block: str = "block", out: str = "counts",
                    hot_rows: int | None = None) -> DataFrame:
-    """Per key, aggregate every ``size`` consecutive rows; an incomplete last block never fires."""
+    """Per key, aggregate every ``size`` consecutive rows; an incomplete last block never fires.
+
+    Without ``value`` every row counts 1, so a block fires at each ``size``-th
+    row with the count ``size`` and no grouping is needed.
+    """
     numbered = running_count(df, keys, order_by, chunk, out="_n", hot_rows=hot_rows)
-    val = F.col(value) if value else F.lit(1)
+    if value is None:
+        return numbered.where(F.col("_n") % size == 0).select(
+            *keys, (F.col("_n") / F.lit(size)).cast("bigint").alias(block), F.lit(size).cast("bigint").alias(out))
+    val = F.col(value)
     blocks = numbered.withColumn(block, F.floor((F.col("_n") - 1) / F.lit(size)).cast("bigint") + 1)
     return (blocks.groupBy(*keys, block).agg(F.count(F.lit(1)).alias("_rows"), F.sum(val).cast("bigint").alias(out))
             .where(F.col("_rows") == size).drop("_rows"))
@@ -161,9 +168,15 @@ def count_sliding(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], c
 
     Uses running sums: the window sum at row n is S(n) - S(n - size), where
     S(n - size) comes from an equi-join on (key, position), so no task needs
-    more than one chunk of a key.
+    more than one chunk of a key.  Without ``value`` every row counts 1 and
+    the sum is simply ``min(n, size)``.
     """
-    staged = df.withColumn("_val", F.col(value) if value else F.lit(1))
+    if value is None:
+        numbered = running_count(df, keys, order_by, chunk, out="_n", hot_rows=hot_rows)
+        return numbered.where(F.col("_n") % slide == 0).select(
+            *keys, (F.col("_n") / F.lit(slide)).cast("bigint").alias(firing),
+            F.least(F.col("_n"), F.lit(size)).cast("bigint").alias(out))
+    staged = df.withColumn("_val", F.col(value))
     numbered = running_count(staged, keys, order_by, chunk, out="_n", hot_rows=hot_rows)
     summed = running_sum(numbered, keys, order_by, chunk, "_val", out="_s", hot_rows=hot_rows)
     fired = summed.where(F.col("_n") % slide == 0)
