@@ -1,4 +1,4 @@
-"""Row-by-row reference models of the stateful operators, for small inputs."""
+"""Row-by-row models of the stateful operators, for small inputs."""
 
 from __future__ import annotations
 

@@ -72,7 +72,7 @@ def test_layout_operators_keep_rows(spark):
 
 def test_union_connect_labels_routes(spark):
     a = collection_source(spark, [("hadoop",), ("spark",), ("hive",), ("hbase",)], "value string")
-    b = collection_source(spark, [("hbase",), ("kafka",), ("flink",), ("storm",)], "value string")
+    b = collection_source(spark, [("hbase",), ("kafka",), ("kudu",), ("storm",)], "value string")
     c = collection_source(spark, [("java",), ("scala",), ("python",), ("go",)], "value string")
     merged = transforms.union_all([a, b, c])
     assert merged.count() == 12 and Counter(r.value for r in merged.collect())["hbase"] == 2
