@@ -21,6 +21,11 @@ from tideline.functions.text import (
 )
 
 
+def _once(df: DataFrame, key: str, dedupe: bool) -> DataFrame:
+    """One row per ``key`` (redelivered copies repeat the whole record), unless the caller already did it."""
+    return df.dropDuplicates([key]) if dedupe else df
+
+
 def _all_pass(*checks: tuple[Column, str]) -> Column:
     """True when every check holds (evaluated left to right, stopping at the first failure)."""
     expr = None
@@ -39,9 +44,12 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def validate_sensor_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_sensor_feed(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Tab-separated ``sensor_id, event_ms, temperature`` records to typed readings.
 
+    With ``dedupe=False`` the input must already hold each record once (a
+    stream deduplicated with a watermark, for instance).
+
     Fields are trimmed of characters up to U+0020; fields after the third are
     ignored; sensor ids keep their case.  Valid columns: feed_offset,
     arrived_at, sensor_id, event_ms, temperature.  Quarantine: feed_offset,
@@ -59,7 +67,7 @@ def validate_sensor_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         (is_decimal_text("_f3"), "temperature is not a finite number"),
     )
     valid = (
-        raw.select("feed_offset", "arrived_at", *fields).dropDuplicates(["feed_offset"])
+        _once(raw.select("feed_offset", "arrived_at", *fields), "feed_offset", dedupe)
         .where(_all_pass(*checks))
         .select(
             "feed_offset", "arrived_at",
@@ -69,14 +77,14 @@ def validate_sensor_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     quarantine = (
-        raw.select("feed_offset", "value", *fields).dropDuplicates(["feed_offset"])
+        _once(raw.select("feed_offset", "value", *fields), "feed_offset", dedupe)
         .where(~_all_pass(*checks))
         .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
     )
     return valid, quarantine
 
 
-def validate_word_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_word_feed(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """``word<SPACE>event_ms`` records to typed timed words.
 
     Split at single spaces, trailing empty pieces dropped, nothing trimmed: a
@@ -90,19 +98,19 @@ def validate_word_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         (is_signed_long_text("_t"), "event time is not an integer"),
     )
     valid = (
-        raw.select("feed_offset", "arrived_at", *fields).dropDuplicates(["feed_offset"])
+        _once(raw.select("feed_offset", "arrived_at", *fields), "feed_offset", dedupe)
         .where(_all_pass(*checks))
         .select("feed_offset", "arrived_at", F.col("_w").alias("word"), F.col("_t").cast("bigint").alias("event_ms"))
     )
     quarantine = (
-        raw.select("feed_offset", "value", *fields).dropDuplicates(["feed_offset"])
+        _once(raw.select("feed_offset", "value", *fields), "feed_offset", dedupe)
         .where(~_all_pass(*checks))
         .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
     )
     return valid, quarantine
 
 
-def validate_browse_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """JSON browse lines to typed events.
 
     A line is valid when it is one JSON object whose userID is an integer, or
@@ -144,7 +152,7 @@ def validate_browse_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         (price_ok, "productPrice is not a number"),
     )
     valid = (
-        raw.select("log_id", "received_at", *fields).dropDuplicates(["log_id"])
+        _once(raw.select("log_id", "received_at", *fields), "log_id", dedupe)
         .where(_all_pass(*checks))
         .select(
             "log_id", "received_at",
@@ -156,7 +164,7 @@ def validate_browse_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     quarantine = (
-        raw.select("log_id", "json", *fields).dropDuplicates(["log_id"])
+        _once(raw.select("log_id", "json", *fields), "log_id", dedupe)
         .where(~_all_pass(*checks))
         .select("log_id", "json", _first_failure(*checks).alias("reason"))
     )

@@ -44,9 +44,16 @@ def word_count_blocks(lines: DataFrame, size: int = 2, slide: int | None = None)
                                 f"word string, {name} bigint, counts bigint")
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
-    """Valid sensor readings of a raw feed stream (each record once; state grows with positions)."""
-    return validate_sensor_feed(raw)[0]
+def valid_readings(raw: DataFrame, delay: str | None = None) -> DataFrame:
+    """Valid sensor readings of a raw feed stream, each record once.
+
+    Without ``delay`` every seen position stays in state; with it, copies are
+    dropped through a watermark on the arrival clock (see
+    :func:`deduplicated_feed`) and the state stays bounded.
+    """
+    if delay is None:
+        return validate_sensor_feed(raw)[0]
+    return validate_sensor_feed(deduplicated_feed(raw, delay), dedupe=False)[0]
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
