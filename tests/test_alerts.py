@@ -70,3 +70,17 @@ def test_sensor_rise_alert_matches_model_on_feed(spark, data_root):
     got = sorted((r.sensor_id, r.us) for r in sensors.sensor_rise_alert(spark, data_dir).select(
         "sensor_id", F.unix_micros("alert_at").alias("us")).collect())
     assert got == expected
+
+
+def test_sensor_rise_alert_chunked_matches_model(spark, data_root, monkeypatch):
+    from tideline.plans import common
+
+    # A low target makes the busiest sensors hot and cuts the feed into many chunks.
+    monkeypatch.setattr(common, "CHUNK_TARGET_ROWS", 300)
+    data_dir = os.path.join(data_root, "sf0.01")
+    readings = sensors.sensor_feed_validate(spark, data_dir).select(
+        "sensor_id", F.unix_micros("arrived_at").alias("us"), "feed_offset", "temperature").collect()
+    expected = rise_alerts_model([(r.sensor_id, r.us, r.feed_offset, r.temperature) for r in readings], 1_000_000)
+    got = sorted((r.sensor_id, r.us) for r in sensors.sensor_rise_alert(spark, data_dir).select(
+        "sensor_id", F.unix_micros("alert_at").alias("us")).collect())
+    assert got == expected

@@ -48,6 +48,20 @@ class ChunkPlan:
 
     width_us: int
     rows_per_chunk: int = 0
+    total_rows: int | None = None
+
+    @property
+    def needs_chunks(self) -> bool:
+        """False when the whole input fits in one chunk, so no key can be hot."""
+        return self.total_rows is None or self.total_rows > self.rows_per_chunk
+
+    def timestamp_chunks(self, c: Column | str) -> Column | None:
+        """Chunks of a timestamp column, or None (plain per-key windows) when no key can be hot."""
+        return self.of_timestamp(c) if self.needs_chunks else None
+
+    def millis_chunks(self, c: Column | str) -> Column | None:
+        """Chunks of an epoch-millisecond column, or None when no key can be hot."""
+        return self.of_millis(c) if self.needs_chunks else None
 
     def of_timestamp(self, c: Column | str) -> Column:
         col = F.col(c) if isinstance(c, str) else c
@@ -59,11 +73,11 @@ class ChunkPlan:
 
     @property
     def hot_rows(self) -> int | None:
-        return self.rows_per_chunk or None
+        return (self.rows_per_chunk or None) if self.needs_chunks else None
 
 
 def chunk_plan(raw: DataFrame, ts_col: str, target_rows: int = 400_000,
-               max_chunks: int = 200_000) -> ChunkPlan:
+               max_chunks: int = 200_000, weight: Column | None = None) -> ChunkPlan:
     """Choose a chunk width so a chunk holds about ``target_rows`` rows.
 
     One cheap aggregate over a single column of the raw input (count, min and
@@ -78,10 +92,11 @@ def chunk_plan(raw: DataFrame, ts_col: str, target_rows: int = 400_000,
     ).first()
     n = stats["n"] or 0
     if n == 0 or stats["lo"] is None:
-        return ChunkPlan(width_us=3_600_000_000, rows_per_chunk=target_rows)
+        return ChunkPlan(width_us=3_600_000_000, rows_per_chunk=target_rows, total_rows=n)
     span = max(1, stats["hi"] - stats["lo"] + 1)
     chunks = min(max_chunks, max(1, math.ceil(n / target_rows)))
-    return ChunkPlan(width_us=max(1, math.ceil(span / chunks)), rows_per_chunk=max(target_rows, math.ceil(n / chunks)))
+    return ChunkPlan(width_us=max(1, math.ceil(span / chunks)),
+                     rows_per_chunk=max(target_rows, math.ceil(n / chunks)), total_rows=n)
 
 
 def _encode_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -113,7 +128,9 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def _prepare(df: DataFrame, keys: Sequence[str], chunk: Column, hot_rows: int | None = None):
+def _prepare(df: DataFrame, keys: Sequence[str], chunk: Column | None, hot_rows: int | None = None):
+    if chunk is None:
+        chunk, hot_rows = F.lit(0).cast("bigint"), None
     staged, enc = _encode_keys(df, keys)
     if keys and hot_rows:
         hot = (staged.groupBy(*enc).agg(F.count(F.lit(1)).alias("_rows"))
@@ -141,9 +158,19 @@ def _attach(staged: DataFrame, per_chunk: DataFrame, enc: Sequence[str]) -> Data
     return staged.join(side, on=[*enc, _CHUNK], how="left")
 
 
+def _plain(keys: Sequence[str], order_by) -> Window:
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    return w.orderBy(*_order_cols(order_by))
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                  chunk: Column, out: str = "n", hot_rows: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position of each row among its key's rows in ``order_by``."""
+                  chunk: Column | None, out: str = "n", hot_rows: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row among its key's rows in ``order_by``.
+
+    ``chunk=None`` means no key can be hot: a plain per-key window is used.
+    """
+    if chunk is None:
+        return df.withColumn(out, F.row_number().over(_plain(keys, order_by)).cast("bigint"))
     staged, enc = _prepare(df, keys, chunk, hot_rows)
     local = staged.withColumn("_local", F.row_number().over(_chunk_window(enc, order_by)))
     per_chunk = (
@@ -157,9 +184,13 @@ def running_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                chunk: Column, value: str, out: str = "running", inclusive: bool = True,
+                chunk: Column | None, value: str, out: str = "running", inclusive: bool = True,
                 hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to this one (or strictly before it)."""
+    if chunk is None:
+        upper = Window.currentRow if inclusive else -1
+        frame = _plain(keys, order_by).rowsBetween(Window.unboundedPreceding, upper)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(frame), F.lit(0)))
     staged, enc = _prepare(df, keys, chunk, hot_rows)
     upper = Window.currentRow if inclusive else -1
     frame = _chunk_window(enc, order_by).rowsBetween(Window.unboundedPreceding, upper)
@@ -174,13 +205,17 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                chunk: Column, value: str, out: str = "running_max", inclusive: bool = True,
+                chunk: Column | None, value: str, out: str = "running_max", inclusive: bool = True,
                 hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among the key's rows up to this one (or strictly before).
 
     Null when there is no such row.  With ``keys=[]`` this is a global prefix
     maximum, e.g. the greatest event time seen so far in arrival order.
     """
+    if chunk is None:
+        upper = Window.currentRow if inclusive else -1
+        return df.withColumn(out, F.max(value).over(_plain(keys, order_by).rowsBetween(
+            Window.unboundedPreceding, upper)))
     staged, enc = _prepare(df, keys, chunk, hot_rows)
     upper = Window.currentRow if inclusive else -1
     frame = _chunk_window(enc, order_by).rowsBetween(Window.unboundedPreceding, upper)
@@ -196,9 +231,15 @@ def running_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                   chunk: Column, value: str, out: str = "previous", default=None,
+                   chunk: Column | None, value: str, out: str = "previous", default=None,
                    hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row in ``order_by`` (``default`` for the first)."""
+    if chunk is None:
+        w = _plain(keys, order_by)
+        prev = F.lag(F.col(value)).over(w)
+        if default is not None:
+            prev = F.when(F.row_number().over(w) == 1, F.lit(default)).otherwise(prev)
+        return df.withColumn(out, prev)
     staged, enc = _prepare(df, keys, chunk, hot_rows)
     w = _chunk_window(enc, order_by)
     local = (staged.withColumn("_rn", F.row_number().over(w))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tideline.operators.ordered import ChunkPlan, chunk_plan
 from tideline.operators.parsing import (
@@ -15,6 +15,9 @@ from tideline.operators.parsing import (
 from tideline.session import ensure_utc, materialize
 from tideline.sources.tables import read_table, spread_narrow
 
+# Rows a chunk of an ordered scan is meant to hold; inputs no larger than this need no chunks.
+CHUNK_TARGET_ROWS = 400_000
+
 # Arrival order of the feeds: the arrival clock, ties broken by topic position.
 FEED_ORDER = ["arrived_at", "feed_offset"]
 LOGIN_ORDER = ["received_at", "login_id"]
@@ -61,6 +64,10 @@ def logins(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame
 
 
 def arrival_chunks(spark: SparkSession, data_dir: str, name: str, clock: str = "arrived_at",
-                   target_rows: int = 400_000) -> ChunkPlan:
-    """Chunk plan over a raw table's arrival clock (one cheap aggregate over one column)."""
-    return chunk_plan(table(spark, data_dir, name).select(clock), clock, target_rows=target_rows)
+                   target_rows: int | None = None, weight: Column | None = None) -> ChunkPlan:
+    """Chunk plan over a raw table's arrival clock (one cheap aggregate over its columns).
+
+    ``weight`` counts a raw row as several scanned rows, e.g. a line as its words.
+    """
+    return chunk_plan(table(spark, data_dir, name), clock, target_rows=target_rows or CHUNK_TARGET_ROWS,
+                      weight=weight)

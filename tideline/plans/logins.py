@@ -38,7 +38,7 @@ def login_event_tumble_counts(spark: SparkSession, data_dir: str, size_ms: int =
     """
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
     valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
-    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, plan.of_timestamp("received_at"), LOGIN_DELAY_MS)
+    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, plan.timestamp_chunks("received_at"), LOGIN_DELAY_MS)
     end_ms = (F.floor(F.col("event_ms") / size_ms) + 1) * size_ms
     staged = marked.select("platform", "status", F.timestamp_millis("event_ms").alias("ts"),
                            on_time("watermark", end_ms).alias("counted"))
@@ -63,7 +63,7 @@ def login_fail_warnings(spark: SparkSession, data_dir: str, within_ms: int = 10_
     """
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
     valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
-    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, plan.of_timestamp("received_at"), 0)
+    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, plan.timestamp_chunks("received_at"), 0)
     kept = marked.where(F.col("watermark").isNull() | (F.col("event_ms") >= F.col("watermark")))
     fails = kept.where(F.col("status") == "FAIL").select("uid", "event_ms", "login_id", "event_time")
     pairs = patterns.followed_by_any(fails, fails, ["uid"], "event_ms", "login_id", within_ms,
@@ -82,5 +82,5 @@ def login_platform_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running LOGIN count per platform as a retract changelog in arrival order."""
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
     counted = running_count(logins(spark, data_dir, reuse=True).where(F.col("status") == "LOGIN"), ["platform"], LOGIN_ORDER,
-                            plan.of_timestamp("received_at"), out="counts", hot_rows=plan.hot_rows)
+                            plan.timestamp_chunks("received_at"), out="counts", hot_rows=plan.hot_rows)
     return changelog.retract_running(counted, "counts", ["login_id"], ["platform"])

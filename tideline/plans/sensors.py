@@ -73,7 +73,7 @@ def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.
     """Readings that exceed the sensor's absolute previous reading by more than ``threshold``."""
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
     readings = sensor_readings(spark, data_dir, reuse=True)
-    found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, plan.of_timestamp("arrived_at"),
+    found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, plan.timestamp_chunks("arrived_at"),
                                "temperature", threshold=threshold, initial=0.0, hot_rows=plan.hot_rows)
     return found.select("feed_offset", "sensor_id", "event_ms", "temperature", "previous")
 
@@ -82,7 +82,7 @@ def sensor_rise_alert(spark: SparkSession, data_dir: str, timer_ms: int = 1000)
     """Per sensor, the deadlines at which a rise lasted ``timer_ms`` of arrival clock without a drop."""
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
     readings = sensor_readings(spark, data_dir, reuse=True)
-    return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, plan.of_timestamp("arrived_at"),
+    return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, plan.timestamp_chunks("arrived_at"),
                               "temperature", clock="arrived_at", timer_ms=timer_ms, hot_rows=plan.hot_rows)
 
 
@@ -97,7 +97,7 @@ def sensor_event_window_sums(spark: SparkSession, data_dir: str, size_ms: int =
     """Per sensor and event-time minute: reading count and temperature sum of on-time readings."""
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
     readings = sensor_readings(spark, data_dir, reuse=True)
-    marked = arrival_watermark(readings, "event_ms", FEED_ORDER, plan.of_timestamp("arrived_at"), delay_ms)
+    marked = arrival_watermark(readings, "event_ms", FEED_ORDER, plan.timestamp_chunks("arrived_at"), delay_ms)
     return windows.event_window_agg(marked, ["sensor_id"], "event_ms", size_ms, [
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")])
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.time import register_epoch_function
 from tideline.operators import aggregates, changelog, joins, windows
-from tideline.operators.ordered import chunk_plan
 from tideline.operators.parsing import validate_browse_log
-from tideline.plans.common import browse_events, table
+from tideline.plans.common import arrival_chunks, browse_events, table
 
 GOODS_BOUND = 5_000_000
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -89,9 +88,8 @@ def browse_user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSI
     fn = register_epoch_function(spark)
     events = browse_events(spark, data_dir, reuse=True).withColumn("epoch_ms", F.expr(f"{fn}(event_time)")) \
         .where(F.col("epoch_ms").isNotNull())
-    raw = table(spark, data_dir, "browse_log").select("received_at")
-    plan = chunk_plan(raw, "received_at")
-    return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, plan.of_millis("epoch_ms"), [
+    plan = arrival_chunks(spark, data_dir, "browse_log", clock="received_at")
+    return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, plan.millis_chunks("epoch_ms"), [
         F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")], hot_rows=plan.hot_rows)
 
 

@@ -29,7 +29,7 @@ def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
     plan = arrival_chunks(spark, data_dir, "word_feed")
     counted = running_count(timed_words(spark, data_dir, reuse=True), ["word"], FEED_ORDER,
-                            plan.of_timestamp("arrived_at"), out="total", hot_rows=plan.hot_rows)
+                            plan.timestamp_chunks("arrived_at"), out="total", hot_rows=plan.hot_rows)
     return counted.select("feed_offset", "word", "total")
 
 
@@ -51,7 +51,7 @@ def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def _marked_words(spark: SparkSession, data_dir: str, delay_ms: int = WORD_DELAY_MS):
     plan = arrival_chunks(spark, data_dir, "word_feed")
     words = timed_words(spark, data_dir, reuse=True)
-    return arrival_watermark(words, "event_ms", FEED_ORDER, plan.of_timestamp("arrived_at"), delay_ms), plan
+    return arrival_watermark(words, "event_ms", FEED_ORDER, plan.timestamp_chunks("arrived_at"), delay_ms), plan
 
 
 def word_event_tumbling_sets(spark: SparkSession, data_dir: str, size_ms: int = 2000) -> DataFrame:
@@ -71,7 +71,7 @@ def word_event_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 2000)
     """Per word, record counts per event-time session (a gap over 2 s starts a new one)."""
     marked, plan = _marked_words(spark, data_dir)
     kept = marked.where(on_time("watermark", F.col("event_ms") + F.lit(gap_ms)))
-    return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, plan.of_millis("event_ms"),
+    return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, plan.millis_chunks("event_ms"),
                             [F.count(F.lit(1)).alias("counts")], hot_rows=plan.hot_rows)
 
 

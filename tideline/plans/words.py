@@ -12,8 +12,11 @@ from tideline.plans.common import LINE_ORDER, arrival_chunks, parse_input, table
 from tideline.sinks.files import write_text_lines
 from tideline.sources.files import text_scan
 
-# Words per line average well above one, so token chunks are sized smaller in lines.
-_TOKEN_CHUNK_LINES = 40_000
+
+
+def _token_chunks(spark: SparkSession, data_dir: str):
+    """Chunk plan over the arrival clock of lines, counting each line as its number of words."""
+    return arrival_chunks(spark, data_dir, "text_lines", weight=F.size(split_words(F.col("value"))))
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +56,9 @@ def reduce_group_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with its running count per word in (arrived_at, line_id, pos) order."""
-    plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
+    plan = _token_chunks(spark, data_dir)
     tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return running_count(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), out="counts",
+    return running_count(tokens, ["word"], [*LINE_ORDER, "pos"], plan.timestamp_chunks("arrived_at"), out="counts",
                          hot_rows=plan.hot_rows)
 
 
@@ -82,17 +85,17 @@ def word_count_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tumbling_word_sums(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
     """Per word, the sum of every complete block of ``size`` occurrences."""
-    plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
+    plan = _token_chunks(spark, data_dir)
     tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return windows.count_tumbling(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"), size,
+    return windows.count_tumbling(tokens, ["word"], [*LINE_ORDER, "pos"], plan.timestamp_chunks("arrived_at"), size,
                                   hot_rows=plan.hot_rows)
 
 
 def count_sliding_word_sums(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
     """Per word, on every ``slide``-th occurrence, the sum over the last ``size`` occurrences."""
-    plan = arrival_chunks(spark, data_dir, "text_lines", target_rows=_TOKEN_CHUNK_LINES)
+    plan = _token_chunks(spark, data_dir)
     tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return windows.count_sliding(tokens, ["word"], [*LINE_ORDER, "pos"], plan.of_timestamp("arrived_at"),
+    return windows.count_sliding(tokens, ["word"], [*LINE_ORDER, "pos"], plan.timestamp_chunks("arrived_at"),
                                  size, slide, hot_rows=plan.hot_rows)
 
 
