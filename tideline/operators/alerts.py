@@ -45,9 +45,9 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
     the key's last row fires.  ``clock`` must not decrease along ``order_by``.
 
     Rows between two resets form a *run*; the deadlines of a run depend only
-    on its rows and on the clock of the reset that ends it, so runs are
-    folded independently (``F.aggregate`` over the run's clocks) and joined to
-    the next run's start on (key, run number).  Output: keys, ``out``.
+    on its rows and on the clock of the reset that ends it (the clock of the
+    row after the run's last row), so runs are folded independently with
+    ``F.aggregate`` over the run's clocks.  Output: keys, ``out``.
     """
     staged, enc = _prepare(df, keys, chunk, hot_rows)
     v = F.col(value)
@@ -56,8 +56,11 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
     def resets(cur: Column, prev: Column) -> Column:
         return (cur <= prev) | (prev == 0) if zero_resets else (cur <= prev)
 
+    clock_us = F.unix_micros(F.col(clock))
     local = (staged.withColumn("_rn", F.row_number().over(w))
              .withColumn("_lag", F.lag(v).over(w))
+             .withColumn("_c", clock_us)
+             .withColumn("_lead_c", F.lead(clock_us).over(w))
              .withColumn("_reset_local", F.when(F.col("_rn") > 1, resets(v, F.col("_lag")).cast("int"))
                          .otherwise(F.lit(0)))
              .withColumn("_resets_local", F.sum("_reset_local").over(
@@ -66,24 +69,24 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
     across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
     summary = (local.groupBy(*enc, _CHUNK).agg(
         F.min_by(v, order_struct).alias("_first_v"), F.max_by(v, order_struct).alias("_last_v"),
-        F.sum("_reset_local").alias("_rest_resets"))
+        F.min_by(F.col("_c"), order_struct).alias("_first_c"), F.sum("_reset_local").alias("_rest_resets"))
         .withColumn("_prev_last", F.coalesce(F.lag("_last_v").over(across), F.lit(0.0)))
         .withColumn("_first_reset", resets(F.col("_first_v"), F.col("_prev_last")).cast("int"))
         .withColumn("_before", F.coalesce(F.sum(F.col("_first_reset") + F.col("_rest_resets")).over(
             across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select(*enc, _CHUNK, "_prev_last", "_first_reset", "_before"))
+        .withColumn("_next_first_c", F.lead("_first_c").over(across))
+        .select(*enc, _CHUNK, "_prev_last", "_first_reset", "_before", "_next_first_c"))
     joined = local.join(summary, on=[*enc, _CHUNK], how="left")
     numbered = (joined
                 .withColumn("_reset", F.when(F.col("_rn") == 1, F.col("_first_reset")).otherwise(F.col("_reset_local")))
                 .withColumn("_run", F.col("_before") + F.col("_first_reset") + F.col("_resets_local"))
-                .withColumn("_c", F.unix_micros(F.col(clock))))
+                .withColumn("_next_c", F.coalesce(F.col("_lead_c"), F.col("_next_first_c"))))
     runs = numbered.groupBy(*enc, "_run").agg(
         F.first(F.struct(*[F.col(k) for k in keys])).alias("_key"),
-        F.min_by(F.col("_c"), order_struct).alias("_start"),
+        F.max_by(F.col("_next_c"), order_struct).alias("_end_clock"),
         F.sort_array(F.collect_list(F.when(F.col("_reset") == 0, F.struct(*[F.col(c) for c in order_by],
                                                                           F.col("_c").alias("c"))))).alias("_rising"),
     )
-    nxt = runs.select(*enc, (F.col("_run") - 1).alias("_run"), F.col("_start").alias("_end_clock"))
     timer_us = F.lit(timer_ms * 1000)
     init = F.struct(F.lit(None).cast("bigint").alias("d"), F.array().cast("array<bigint>").alias("fired"))
 
@@ -95,8 +98,7 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
                 .when(c >= d, F.struct((c + timer_us).alias("d"), F.concat(fired, F.array(d)).alias("fired")))
                 .otherwise(acc))
 
-    joined = runs.join(nxt, on=[*enc, "_run"], how="left")
-    folded = joined.withColumn("_state", F.aggregate(F.col("_rising"), init, step))
+    folded = runs.withColumn("_state", F.aggregate(F.col("_rising"), init, step))
     d, end = F.col("_state.d"), F.col("_end_clock")
     final = F.when(d.isNotNull() & (end.isNull() | (end >= d)), F.concat(F.col("_state.fired"), F.array(d))) \
         .otherwise(F.col("_state.fired"))
