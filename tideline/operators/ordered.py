@@ -49,6 +49,19 @@ class ChunkPlan:
     width_us: int
     rows_per_chunk: int = 0
     total_rows: int | None = None
+    span_us: int = 0
+
+    def prefix_chunks(self, c: Column | str, min_chunks: int) -> Column:
+        """Chunks for a scan without keys: always cut, into at least ``min_chunks`` pieces.
+
+        An unkeyed scan has no key to spread over, so even a small input is
+        cut to keep every core busy; the chunk count stays within the plan's cap.
+        """
+        width = self.width_us
+        if self.span_us:
+            width = max(1, min(width, self.span_us // max(1, min_chunks)))
+        col = F.col(c) if isinstance(c, str) else c
+        return F.floor(F.unix_micros(col) / F.lit(width)).cast("bigint")
 
     @property
     def needs_chunks(self) -> bool:
@@ -96,7 +109,7 @@ def chunk_plan(raw: DataFrame, ts_col: str, target_rows: int = 400_000,
     span = max(1, stats["hi"] - stats["lo"] + 1)
     chunks = min(max_chunks, max(1, math.ceil(n / target_rows)))
     return ChunkPlan(width_us=max(1, math.ceil(span / chunks)),
-                     rows_per_chunk=max(target_rows, math.ceil(n / chunks)), total_rows=n)
+                     rows_per_chunk=max(target_rows, math.ceil(n / chunks)), total_rows=n, span_us=span)
 
 
 def _encode_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

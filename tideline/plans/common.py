@@ -71,3 +71,8 @@ def arrival_chunks(spark: SparkSession, data_dir: str, name: str, clock: str = "
     """
     return chunk_plan(table(spark, data_dir, name), clock, target_rows=target_rows or CHUNK_TARGET_ROWS,
                       weight=weight)
+
+
+def prefix_chunks(spark: SparkSession, plan: ChunkPlan, clock: str = "arrived_at"):
+    """Arrival chunks for unkeyed scans (watermarks): at least four per core."""
+    return plan.prefix_chunks(clock, spark.sparkContext.defaultParallelism * 4)

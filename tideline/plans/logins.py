@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline.operators import aggregates, changelog, patterns
 from tideline.operators.ordered import running_count
 from tideline.operators.watermark import arrival_watermark, on_time
-from tideline.plans.common import LOGIN_ORDER, arrival_chunks, logins, table
+from tideline.plans.common import LOGIN_ORDER, arrival_chunks, logins, prefix_chunks, table
 
 LOGIN_DELAY_MS = 2000
 
@@ -38,7 +38,7 @@ def login_event_tumble_counts(spark: SparkSession, data_dir: str, size_ms: int =
     """
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
     valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
-    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, plan.timestamp_chunks("received_at"), LOGIN_DELAY_MS)
+    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, prefix_chunks(spark, plan, "received_at"), LOGIN_DELAY_MS)
     end_ms = (F.floor(F.col("event_ms") / size_ms) + 1) * size_ms
     staged = marked.select("platform", "status", F.timestamp_millis("event_ms").alias("ts"),
                            on_time("watermark", end_ms).alias("counted"))
@@ -63,7 +63,7 @@ def login_fail_warnings(spark: SparkSession, data_dir: str, within_ms: int = 10_
     """
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
     valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
-    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, plan.timestamp_chunks("received_at"), 0)
+    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, prefix_chunks(spark, plan, "received_at"), 0)
     kept = marked.where(F.col("watermark").isNull() | (F.col("event_ms") >= F.col("watermark")))
     fails = kept.where(F.col("status") == "FAIL").select("uid", "event_ms", "login_id", "event_time")
     pairs = patterns.followed_by_any(fails, fails, ["uid"], "event_ms", "login_id", within_ms,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline.operators import aggregates, alerts, partitioning, transforms, windows
 from tideline.operators.parsing import validate_sensor_feed
 from tideline.operators.watermark import arrival_watermark
-from tideline.plans.common import FEED_ORDER, arrival_chunks, sensor_readings, table
+from tideline.plans.common import FEED_ORDER, arrival_chunks, prefix_chunks, sensor_readings, table
 
 READING_COLUMNS = ["feed_offset", "arrived_at", "sensor_id", "event_ms", "temperature"]
 
@@ -97,7 +97,7 @@ def sensor_event_window_sums(spark: SparkSession, data_dir: str, size_ms: int =
     """Per sensor and event-time minute: reading count and temperature sum of on-time readings."""
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
     readings = sensor_readings(spark, data_dir, reuse=True)
-    marked = arrival_watermark(readings, "event_ms", FEED_ORDER, plan.timestamp_chunks("arrived_at"), delay_ms)
+    marked = arrival_watermark(readings, "event_ms", FEED_ORDER, prefix_chunks(spark, plan, "arrived_at"), delay_ms)
     return windows.event_window_agg(marked, ["sensor_id"], "event_ms", size_ms, [
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")])
 

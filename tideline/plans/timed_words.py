@@ -10,7 +10,7 @@ from tideline.operators import aggregates, transforms, windows
 from tideline.operators.ordered import running_count
 from tideline.operators.watermark import arrival_watermark, on_time
 from tideline.operators.parsing import validate_word_feed
-from tideline.plans.common import FEED_ORDER, arrival_chunks, table, timed_words
+from tideline.plans.common import FEED_ORDER, arrival_chunks, prefix_chunks, table, timed_words
 
 WORD_DELAY_MS = 2000
 
@@ -51,7 +51,7 @@ def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def _marked_words(spark: SparkSession, data_dir: str, delay_ms: int = WORD_DELAY_MS):
     plan = arrival_chunks(spark, data_dir, "word_feed")
     words = timed_words(spark, data_dir, reuse=True)
-    return arrival_watermark(words, "event_ms", FEED_ORDER, plan.timestamp_chunks("arrived_at"), delay_ms), plan
+    return arrival_watermark(words, "event_ms", FEED_ORDER, prefix_chunks(spark, plan, "arrived_at"), delay_ms), plan
 
 
 def word_event_tumbling_sets(spark: SparkSession, data_dir: str, size_ms: int = 2000) -> DataFrame:
