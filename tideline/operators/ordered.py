@@ -12,9 +12,10 @@ epoch-millisecond value).  Each scan runs in two levels:
    the key contribute (a count, a sum, a maximum, a last value), using a window
    over chunks only;
 
-and an equi-join on (key, chunk) combines them.  The per-chunk table has at
-most one row per chunk and key, so its size is bounded by the chunk count,
-which :func:`chunk_plan` caps.  Null keys form one group, as in ``GROUP BY``.
+and an equi-join on (key, chunk) combines them.  The per-chunk table has one
+row per key and chunk that holds rows, never more than the rows themselves
+and, for a single key, never more than the chunk count :func:`chunk_plan`
+caps.  Null keys form one group, as in ``GROUP BY``.
 
 Only *hot* keys need chunks.  With ``hot_rows`` set, keys holding at most
 that many rows keep a single chunk (so their per-chunk table has one row per
@@ -55,7 +56,8 @@ class ChunkPlan:
         """Chunks for a scan without keys: always cut, into at least ``min_chunks`` pieces.
 
         An unkeyed scan has no key to spread over, so even a small input is
-        cut to keep every core busy; the chunk count stays within the plan's cap.
+        cut to keep every core busy.  The chunk count is the larger of the
+        plan's and ``min_chunks``, which bounds the per-chunk table.
         """
         width = self.width_us
         if self.span_us:
@@ -96,10 +98,13 @@ def chunk_plan(raw: DataFrame, ts_col: str, target_rows: int = 400_000,
     One cheap aggregate over a single column of the raw input (count, min and
     max) sizes the chunks; the derived frames that are scanned later hold a
     subset of these rows, so their chunks are no larger.  The chunk count is
-    capped at ``max_chunks``, which bounds every per-chunk table.
+    capped at ``max_chunks``, which bounds every per-chunk table.  ``weight``
+    counts each raw row as that many scanned rows (for instance the words of
+    a line).
     """
+    rows = F.sum(weight).cast("bigint") if weight is not None else F.count(F.col(ts_col))
     stats = raw.agg(
-        F.count(F.col(ts_col)).alias("n"),
+        rows.alias("n"),
         F.min(F.unix_micros(F.col(ts_col))).alias("lo"),
         F.max(F.unix_micros(F.col(ts_col))).alias("hi"),
     ).first()
