@@ -26,6 +26,7 @@ def _rise(spark, rows, width_us=250_000, timer_ms=1000, hot_rows=None):
 
 
 def test_rise_alert_examples(spark):
+    # Made-up readings (key, clock ms, order, value).
     rows = [("a", 0, 1, 10), ("a", 100, 2, 11), ("a", 600, 3, 12), ("a", 1200, 4, 13), ("a", 2500, 5, 9),
             ("b", 0, 6, 10), ("b", 100, 7, 11), ("b", 500, 8, 11),
             ("c", 0, 9, 0), ("c", 100, 10, 5),

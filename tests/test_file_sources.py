@@ -30,6 +30,7 @@ def test_roster_files_give_the_table_rows(spark, data_root, scratch_dir):
 
 
 def test_csv_reader_keeps_well_formed_rows(spark, scratch_dir):
+    # Made-up students; the second row's age is malformed on purpose.
     with open(os.path.join(scratch_dir, "a.csv"), "w") as fh:
         fh.write("id|name|age|gender|course|score\n1|Ann|21|F|art|90\n2|Bo|20yrs|M|math|70\n")
     rows = csv_scan(spark, scratch_dir).where(F.col("id").isNotNull()).collect()

@@ -100,6 +100,7 @@ def test_text_folder_round_trip_and_refusal_to_overwrite(spark, data_root, scrat
 def test_word_count_files_writes_tuples(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     os.makedirs(src)
+    # Made-up lines, with a doubled space, an empty line and a blank line.
     with open(os.path.join(src, "a.txt"), "w") as fh:
         fh.write("hadoop spark\nspark  hive\n\n  \n")
     out = os.path.join(scratch_dir, "counts")

@@ -53,6 +53,7 @@ def test_lateness_stream_emits_updates(spark, data_root, scratch_dir):
 
 
 def test_parse_delimited_types_fields(spark):
+    # Made-up lines: one well formed, one with a non-number, one too short.
     df = spark.createDataFrame([(" a |1| 2.5 |x",), ("b|x|1",), ("c|2",)], "line string")
     got = parse_delimited(df, "line", "name string, n int, v double", "|", trim=True).collect()
     assert [(r.name, r.n, r.v, r.valid) for r in got] == [("a", 1, 2.5, True), (None, None, None, False),
