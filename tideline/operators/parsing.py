@@ -209,7 +209,9 @@ def parse_login_events(raw: DataFrame) -> DataFrame:
     digits = F.coalesce(F.col("event_time").rlike(r"^[0-9]+\z"), F.lit(False))
     seconds = F.col("event_time").try_cast("bigint")
     return raw.dropDuplicates(["login_id"]).withColumn(
-        "event_ms", F.when(digits & seconds.isNotNull(), F.try_multiply(seconds, F.lit(1000))).otherwise(F.lit(None).cast("bigint")))
+        "event_ms",
+        F.when(digits & seconds.isNotNull(), F.try_multiply(seconds, F.lit(1000)))
+        .otherwise(F.lit(None).cast("bigint")))
 
 
 def parse_delimited(df: DataFrame, text: str, schema: str, sep: str, trim: bool = False,

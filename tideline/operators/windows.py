@@ -129,7 +129,8 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
     summary = (local.groupBy(*enc, _CHUNK).agg(F.min(t).alias("_first"), F.max(t).alias("_last"),
                                                 F.max("_start_local").alias("_chunk_latest"))
                .withColumn("_prev_last", F.lag("_last").over(across))
-               .withColumn("_first_starts", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_ms))
+               .withColumn("_first_starts",
+                           F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_ms))
                .withColumn("_chunk_start", F.greatest(F.when(F.col("_first_starts"), F.col("_first")),
                                                       F.col("_chunk_latest")))
                .withColumn("_carried", F.max("_chunk_start").over(across.rowsBetween(Window.unboundedPreceding, -1)))

@@ -72,7 +72,7 @@ def partition_index_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Readings that exceed the sensor's absolute previous reading by more than ``threshold``."""
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
-    readings = sensor_readings(spark, data_dir, reuse=True)
+    readings = sensor_readings(spark, data_dir, reuse=plan.needs_chunks)
     found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, plan.timestamp_chunks("arrived_at"),
                                "temperature", threshold=threshold, initial=0.0, hot_rows=plan.hot_rows)
     return found.select("feed_offset", "sensor_id", "event_ms", "temperature", "previous")
@@ -81,7 +81,7 @@ def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.
 def sensor_rise_alert(spark: SparkSession, data_dir: str, timer_ms: int = 1000) -> DataFrame:
     """Per sensor, the deadlines at which a rise lasted ``timer_ms`` of arrival clock without a drop."""
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
-    readings = sensor_readings(spark, data_dir, reuse=True)
+    readings = sensor_readings(spark, data_dir, reuse=plan.needs_chunks)
     return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, plan.timestamp_chunks("arrived_at"),
                               "temperature", clock="arrived_at", timer_ms=timer_ms, hot_rows=plan.hot_rows)
 
@@ -96,7 +96,7 @@ def sensor_event_window_sums(spark: SparkSession, data_dir: str, size_ms: int =
                              delay_ms: int = 2000) -> DataFrame:
     """Per sensor and event-time minute: reading count and temperature sum of on-time readings."""
     plan = arrival_chunks(spark, data_dir, "sensor_feed")
-    readings = sensor_readings(spark, data_dir, reuse=True)
+    readings = sensor_readings(spark, data_dir, reuse=plan.needs_chunks)
     marked = arrival_watermark(readings, "event_ms", FEED_ORDER, prefix_chunks(spark, plan, "arrived_at"), delay_ms)
     return windows.event_window_agg(marked, ["sensor_id"], "event_ms", size_ms, [
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")])

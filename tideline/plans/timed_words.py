@@ -28,7 +28,7 @@ def word_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
     plan = arrival_chunks(spark, data_dir, "word_feed")
-    counted = running_count(timed_words(spark, data_dir, reuse=True), ["word"], FEED_ORDER,
+    counted = running_count(timed_words(spark, data_dir, reuse=plan.needs_chunks), ["word"], FEED_ORDER,
                             plan.timestamp_chunks("arrived_at"), out="total", hot_rows=plan.hot_rows)
     return counted.select("feed_offset", "word", "total")
 
@@ -50,7 +50,7 @@ def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _marked_words(spark: SparkSession, data_dir: str, delay_ms: int = WORD_DELAY_MS):
     plan = arrival_chunks(spark, data_dir, "word_feed")
-    words = timed_words(spark, data_dir, reuse=True)
+    words = timed_words(spark, data_dir, reuse=plan.needs_chunks)
     return arrival_watermark(words, "event_ms", FEED_ORDER, prefix_chunks(spark, plan, "arrived_at"), delay_ms), plan
 
 
