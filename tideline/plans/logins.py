@@ -37,7 +37,7 @@ def login_event_tumble_counts(spark: SparkSession, data_dir: str, size_ms: int =
     carries the event-time attribute ``ts`` and SQL does the window count.
     """
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
-    valid = logins(spark, data_dir, reuse=plan.needs_chunks).where(F.col("event_ms").isNotNull())
+    valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
     marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, prefix_chunks(spark, plan, "received_at"),
                                LOGIN_DELAY_MS)
     end_ms = (F.floor(F.col("event_ms") / size_ms) + 1) * size_ms
@@ -63,7 +63,7 @@ def login_fail_warnings(spark: SparkSession, data_dir: str, within_ms: int = 10_
     arrivals are late and ignored (an in-order watermark).
     """
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
-    valid = logins(spark, data_dir, reuse=plan.needs_chunks).where(F.col("event_ms").isNotNull())
+    valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
     marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, prefix_chunks(spark, plan, "received_at"), 0)
     kept = marked.where(F.col("watermark").isNull() | (F.col("event_ms") >= F.col("watermark")))
     fails = kept.where(F.col("status") == "FAIL").select("uid", "event_ms", "login_id", "event_time")
@@ -82,7 +82,7 @@ def login_fail_warnings(spark: SparkSession, data_dir: str, within_ms: int = 10_
 def login_platform_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running LOGIN count per platform as a retract changelog in arrival order."""
     plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
-    login_rows = logins(spark, data_dir, reuse=plan.needs_chunks).where(F.col("status") == "LOGIN")
+    login_rows = logins(spark, data_dir, reuse=True).where(F.col("status") == "LOGIN")
     counted = running_count(login_rows, ["platform"], LOGIN_ORDER,
                             plan.timestamp_chunks("received_at"), out="counts", hot_rows=plan.hot_rows)
     return changelog.retract_running(counted, "counts", ["login_id"], ["platform"])

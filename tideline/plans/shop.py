@@ -87,7 +87,7 @@ def browse_user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSI
     """Per user, event and distinct-product counts per session split by 30 minutes of inactivity."""
     fn = register_epoch_function(spark)
     plan = arrival_chunks(spark, data_dir, "browse_log", clock="received_at")
-    events = browse_events(spark, data_dir, reuse=plan.needs_chunks) \
+    events = browse_events(spark, data_dir, reuse=True) \
         .withColumn("epoch_ms", F.expr(f"{fn}(event_time)")).where(F.col("epoch_ms").isNotNull())
     return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, plan.millis_chunks("epoch_ms"), [
         F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")], hot_rows=plan.hot_rows)
