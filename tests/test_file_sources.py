@@ -35,3 +35,18 @@ def test_csv_reader_keeps_well_formed_rows(spark, scratch_dir):
         fh.write("id|name|age|gender|course|score\n1|Ann|21|F|art|90\n2|Bo|20yrs|M|math|70\n")
     rows = csv_scan(spark, scratch_dir).where(F.col("id").isNotNull()).collect()
     assert [(r.id, r.name, r.age) for r in rows] == [(1, "Ann", 21)]
+
+
+def test_line_numbers_follow_the_file_across_splits(spark, scratch_dir):
+    from tideline.sources.files import numbered_lines
+
+    folder = os.path.join(scratch_dir, "big")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "lines.txt"), "w") as fh:
+        fh.write("".join(f"line {i:06d}\n" for i in range(1, 20001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000 and all(r.value == f"line {r.line_no:06d}" for r in rows)

@@ -80,13 +80,16 @@ def line_stream(spark: SparkSession, source: str = "files", **options) -> DataFr
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` as (path, line_no, value), numbered from 1 per file.
 
-    Rows keep their file order through the scan, so a per-file row number over
-    Spark's monotonically increasing id gives the line number.  All lines of
-    one file meet in one task for the numbering.
+    A large file is read in several splits, which may land in any partition;
+    ordering by the split's start offset, then by Spark's monotonically
+    increasing id (which follows the order inside a split), restores the
+    file order.  All lines of one file meet in one task for the numbering.
     """
     from pyspark.sql import Window
 
-    lines = text_scan(spark, path).select(F.input_file_name().alias("path"), "value",
-                                          F.monotonically_increasing_id().alias("_pos"))
-    w = Window.partitionBy("path").orderBy("_pos")
+    lines = text_scan(spark, path).select(
+        F.col("_metadata.file_path").alias("path"), "value",
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"))
+    w = Window.partitionBy("path").orderBy("_split", "_pos")
     return lines.select("path", F.row_number().over(w).cast("int").alias("line_no"), "value")
