@@ -165,3 +165,14 @@ def test_retract_changelog(spark):
     df = collection_source(spark, [(1, "a", 1), (2, "a", 2)], "seq long, w string, counts long")
     got = sorted(rows(changelog.retract_running(df, "counts", ["seq"], ["w"]), "seq", "is_add", "w", "counts"))
     assert got == [(1, True, "a", 1), (2, False, "a", 1), (2, True, "a", 2)]
+
+
+def test_pairwise_reduce_combines_per_partition(spark):
+    nums = sequence_source(spark, 1, 5).repartition(3)
+    assert rows(aggregates.reduce_pairwise(nums, [], "value", lambda a, b: a + b, "bigint")) == [(15,)]
+    assert rows(aggregates.reduce_pairwise(nums.where("value > 9"), [], "value", lambda a, b: a + b,
+                                           "bigint")) == []
+    pairs = collection_source(spark, [("java", 1), ("spark", 2), ("spark", 3), ("java", 4), (None, 7)] * 20,
+                              "w string, n long").repartition(4)
+    got = sorted(rows(aggregates.reduce_pairwise(pairs, ["w"], "n", max, "bigint")), key=repr)
+    assert got == sorted([("java", 4), ("spark", 3), (None, 7)], key=repr)

@@ -58,3 +58,43 @@ def first_by_order(df: DataFrame, keys: Sequence[str], value: str, order_by: Seq
 def last_write_wins(df: DataFrame, keys: Sequence[str], value: str, order_by: str) -> DataFrame:
     """Per key, the value of the write with the greatest ``order_by`` (e.g. hash fields)."""
     return df.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order_by)).alias(value))
+
+
+def reduce_pairwise(df: DataFrame, keys: Sequence[str], value: str, fn, value_type: str,
+                    out: str | None = None) -> DataFrame:
+    """Reduce each key's values with a user function of two values (associative, like a sum).
+
+    The function runs twice, as a combiner would: first over each partition's
+    values of a key, then over the partial results per key.  A hot key's final
+    group therefore holds at most one partial per partition.  An empty input
+    gives no row.
+    """
+    import functools
+
+    import pandas as pd
+
+    out = out or value
+    group = list(keys) or ["_all"]
+    staged = df.select(*keys, value) if keys else df.select(F.lit(0).alias("_all"), value)
+    key_schema = [f for f in staged.schema.fields if f.name in group]
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in key_schema] + [f"{out} {value_type}"])
+
+    def reduce_frame(pdf: pd.DataFrame, column: str) -> pd.DataFrame:
+        grouped = pdf.groupby(group, dropna=False, sort=False)[column]
+        rows = [(*_null_keys(k if isinstance(k, tuple) else (k,)), functools.reduce(fn, vals.tolist()))
+                for k, vals in grouped]
+        return pd.DataFrame(rows, columns=[*group, out])
+
+    def partials(batches):
+        frames = [b for b in batches if len(b)]
+        if frames:
+            yield reduce_frame(pd.concat(frames), value)
+
+    merged = staged.mapInPandas(partials, schema).groupBy(*group).applyInPandas(
+        lambda pdf: reduce_frame(pdf, out), schema)
+    return merged if keys else merged.drop("_all")
+
+
+def _null_keys(values: tuple) -> tuple:
+    """pandas reports a null group key as NaN; give it back as null."""
+    return tuple(None if isinstance(v, float) and v != v else v for v in values)
