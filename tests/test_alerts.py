@@ -85,3 +85,17 @@ def test_sensor_rise_alert_chunked_matches_model(spark, data_root, monkeypatch):
     got = sorted((r.sensor_id, r.us) for r in sensors.sensor_rise_alert(spark, data_dir).select(
         "sensor_id", F.unix_micros("alert_at").alias("us")).collect())
     assert got == expected
+
+
+def test_rise_alert_plain_path_without_zero_resets(spark):
+    rows = [("a", 0, 1, 3.0), ("a", 1500, 2, 4.0), ("a", 1600, 3, 0.0), ("a", 1700, 4, 2.0),
+            ("b", 0, 5, -1.0), ("b", 100, 6, 5.0)]
+    epoch = EPOCH
+    df = spark.createDataFrame([(k, epoch + dt.timedelta(milliseconds=c), o, v) for k, c, o, v in rows],
+                               "sensor_id string, clock timestamp, seq long, temperature double")
+    for chunk in (None, ChunkPlan(500_000).of_timestamp("clock")):
+        out = rise_alerts(df, ["sensor_id"], ["clock", "seq"], chunk, "temperature", clock="clock",
+                          zero_resets=False)
+        got = sorted((r.sensor_id, r.us // 1000) for r in out.select(
+            "sensor_id", F.unix_micros("alert_at").alias("us")).collect())
+        assert got == rise_alerts_model(rows, 1000, zero_resets=False)

@@ -32,6 +32,8 @@ def test_count_windows_match_model(spark, data, shape):
     out = windows.count_sliding(df, ["k"], ["seq"], PLAN.of_millis("seq"), size, slide, value="v",
                                 hot_rows=PLAN.hot_rows)
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(count_windows_model(rows, size, slide), key=repr)
+    plain = windows.count_sliding(df, ["k"], ["seq"], None, size, slide, value="v")
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(count_windows_model(rows, size, slide), key=repr)
     if slide == size:
         tumbling = windows.count_tumbling(df, ["k"], ["seq"], PLAN.of_millis("seq"), size, value="v",
                                           hot_rows=PLAN.hot_rows)
@@ -65,6 +67,9 @@ def test_rise_alerts_match_model(spark, data):
                              clock="clock", hot_rows=6)
     got = sorted((r.k, r.us // 1000) for r in out.select("k", F.unix_micros("alert_at").alias("us")).collect())
     assert got == rise_alerts_model(rows, 1000)
+    plain = alerts.rise_alerts(df, ["k"], ["clock", "seq"], None, "v", clock="clock")
+    got = sorted((r.k, r.us // 1000) for r in plain.select("k", F.unix_micros("alert_at").alias("us")).collect())
+    assert got == rise_alerts_model(rows, 1000)
 
 
 @SETTINGS

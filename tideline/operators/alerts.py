@@ -66,21 +66,31 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
              .withColumn("_resets_local", F.sum("_reset_local").over(
                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     order_struct = F.struct(*[F.col(c) for c in order_by])
-    across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
-    summary = (local.groupBy(*enc, _CHUNK).agg(
-        F.min_by(v, order_struct).alias("_first_v"), F.max_by(v, order_struct).alias("_last_v"),
-        F.min_by(F.col("_c"), order_struct).alias("_first_c"), F.sum("_reset_local").alias("_rest_resets"))
-        .withColumn("_prev_last", F.coalesce(F.lag("_last_v").over(across), F.lit(0.0)))
-        .withColumn("_first_reset", resets(F.col("_first_v"), F.col("_prev_last")).cast("int"))
-        .withColumn("_before", F.coalesce(F.sum(F.col("_first_reset") + F.col("_rest_resets")).over(
-            across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("_next_first_c", F.lead("_first_c").over(across))
-        .select(*enc, _CHUNK, "_prev_last", "_first_reset", "_before", "_next_first_c"))
-    joined = local.join(summary, on=[*enc, _CHUNK], how="left")
-    numbered = (joined
-                .withColumn("_reset", F.when(F.col("_rn") == 1, F.col("_first_reset")).otherwise(F.col("_reset_local")))
-                .withColumn("_run", F.col("_before") + F.col("_first_reset") + F.col("_resets_local"))
-                .withColumn("_next_c", F.coalesce(F.col("_lead_c"), F.col("_next_first_c"))))
+    if chunk is None:
+        # One chunk per key: nothing comes before it, so its first row compares with the initial 0.
+        first_reset = resets(v, F.lit(0.0)).cast("int")
+        numbered = (local
+                    .withColumn("_reset", F.when(F.col("_rn") == 1, first_reset).otherwise(F.col("_reset_local")))
+                    .withColumn("_run", F.sum("_reset").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)))
+                    .withColumn("_next_c", F.col("_lead_c")))
+    else:
+        across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
+        summary = (local.groupBy(*enc, _CHUNK).agg(
+            F.min_by(v, order_struct).alias("_first_v"), F.max_by(v, order_struct).alias("_last_v"),
+            F.min_by(F.col("_c"), order_struct).alias("_first_c"), F.sum("_reset_local").alias("_rest_resets"))
+            .withColumn("_prev_last", F.coalesce(F.lag("_last_v").over(across), F.lit(0.0)))
+            .withColumn("_first_reset", resets(F.col("_first_v"), F.col("_prev_last")).cast("int"))
+            .withColumn("_before", F.coalesce(F.sum(F.col("_first_reset") + F.col("_rest_resets")).over(
+                across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("_next_first_c", F.lead("_first_c").over(across))
+            .select(*enc, _CHUNK, "_prev_last", "_first_reset", "_before", "_next_first_c"))
+        joined = local.join(summary, on=[*enc, _CHUNK], how="left")
+        numbered = (joined
+                    .withColumn("_reset", F.when(F.col("_rn") == 1, F.col("_first_reset"))
+                                .otherwise(F.col("_reset_local")))
+                    .withColumn("_run", F.col("_before") + F.col("_first_reset") + F.col("_resets_local"))
+                    .withColumn("_next_c", F.coalesce(F.col("_lead_c"), F.col("_next_first_c"))))
     runs = numbered.groupBy(*enc, "_run").agg(
         F.first(F.struct(*[F.col(k) for k in keys])).alias("_key"),
         F.max_by(F.col("_next_c"), order_struct).alias("_end_clock"),

@@ -117,27 +117,35 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
     plus ``aggs``.
     """
     pad = gap_ms if end_pad_ms is None else end_pad_ms
-    staged, enc = _prepare(df, keys, chunk, hot_rows)
     t = F.col(ts_ms)
-    w = Window.partitionBy(*enc, _CHUNK).orderBy(t, F.col(tiebreak))
-    local = (staged.withColumn("_rn", F.row_number().over(w))
-             .withColumn("_lag", F.lag(t).over(w))
-             .withColumn("_start_local", F.when((F.col("_rn") > 1) & (t - F.col("_lag") > gap_ms), t))
-             .withColumn("_latest_local", F.max("_start_local").over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
-    summary = (local.groupBy(*enc, _CHUNK).agg(F.min(t).alias("_first"), F.max(t).alias("_last"),
-                                                F.max("_start_local").alias("_chunk_latest"))
-               .withColumn("_prev_last", F.lag("_last").over(across))
-               .withColumn("_first_starts",
-                           F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_ms))
-               .withColumn("_chunk_start", F.greatest(F.when(F.col("_first_starts"), F.col("_first")),
-                                                      F.col("_chunk_latest")))
-               .withColumn("_carried", F.max("_chunk_start").over(across.rowsBetween(Window.unboundedPreceding, -1)))
-               .select(*enc, _CHUNK, "_first", "_first_starts", "_carried"))
-    joined = local.join(summary, on=[*enc, _CHUNK], how="left")
-    session = F.greatest(F.col("_latest_local"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carried"))
-    assigned = joined.withColumn("_session", session)
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(t, F.col(tiebreak))
+        starts = F.when(F.lag(t).over(w).isNull() | (t - F.lag(t).over(w) > gap_ms), t)
+        assigned = df.withColumn("_start", starts).withColumn(
+            "_session", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    else:
+        staged, enc = _prepare(df, keys, chunk, hot_rows)
+        w = Window.partitionBy(*enc, _CHUNK).orderBy(t, F.col(tiebreak))
+        local = (staged.withColumn("_rn", F.row_number().over(w))
+                 .withColumn("_lag", F.lag(t).over(w))
+                 .withColumn("_start_local", F.when((F.col("_rn") > 1) & (t - F.col("_lag") > gap_ms), t))
+                 .withColumn("_latest_local", F.max("_start_local").over(
+                     w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+        across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
+        summary = (local.groupBy(*enc, _CHUNK).agg(F.min(t).alias("_first"), F.max(t).alias("_last"),
+                                                    F.max("_start_local").alias("_chunk_latest"))
+                   .withColumn("_prev_last", F.lag("_last").over(across))
+                   .withColumn("_first_starts",
+                               F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_ms))
+                   .withColumn("_chunk_start", F.greatest(F.when(F.col("_first_starts"), F.col("_first")),
+                                                          F.col("_chunk_latest")))
+                   .withColumn("_carried", F.max("_chunk_start").over(
+                       across.rowsBetween(Window.unboundedPreceding, -1)))
+                   .select(*enc, _CHUNK, "_first", "_first_starts", "_carried"))
+        joined = local.join(summary, on=[*enc, _CHUNK], how="left")
+        session = F.greatest(F.col("_latest_local"), F.when(F.col("_first_starts"), F.col("_first")),
+                             F.col("_carried"))
+        assigned = joined.withColumn("_session", session)
     grouped = assigned.groupBy(*keys, "_session").agg(F.max(ts_ms).alias("_last_ts"), *aggs)
     names = [c for c in grouped.columns if c not in (*keys, "_session", "_last_ts")]
     return grouped.select(*keys, F.timestamp_millis("_session").alias("session_start"),
