@@ -91,11 +91,10 @@ def lateness_firings(df: DataFrame, keys: Sequence[str], ts_ms: str, arrival_ord
                  .drop(*enc))
     base_emission = on_time_sets.select(*win_keys, F.lit(1).alias("firing"), F.lit(False).alias("is_late"),
                                         F.col("_base").alias("ts_set"))
-    has_base = on_time_sets.select(*win_keys, F.lit(1).alias("_offset"))
     late_emissions = (late_runs.join(on_time_sets, on=win_keys, how="left")
-                      .join(has_base, on=win_keys, how="left")
                       .select(*win_keys,
-                              (F.col("_rank") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias("firing"),
+                              (F.col("_rank") + F.when(F.col("_base").isNotNull(), 1).otherwise(0))
+                              .cast("int").alias("firing"),
                               F.lit(True).alias("is_late"),
                               F.array_sort(F.array_union(F.coalesce(F.col("_base"), F.array().cast("array<bigint>")),
                                                          F.col("_seen"))).alias("ts_set")))
