@@ -176,3 +176,13 @@ def test_pairwise_reduce_combines_per_partition(spark):
                               "w string, n long").repartition(4)
     got = sorted(rows(aggregates.reduce_pairwise(pairs, ["w"], "n", max, "bigint")), key=repr)
     assert got == sorted([("java", 4), ("spark", 3), (None, 7)], key=repr)
+
+
+def test_lateness_with_a_null_key(spark):
+    df = collection_source(spark, [(None, t, i) for i, t in enumerate([1000, 3998, 1200, 3999, 1500, 6999, 1600])],
+                           "word string, event_ms long, seq long")
+    marked = arrival_watermark(df, "event_ms", ["seq"], PLAN.of_millis("seq"), 2000)
+    out = windows.lateness_firings(marked, ["word"], "event_ms", ["seq"], 2000, 3000)
+    first = sorted((r.firing, r.is_late, r.ts_set) for r in out.where(F.unix_millis("window_start") == 0)
+                   .collect())
+    assert first == [(1, False, [1000, 1200]), (2, True, [1000, 1200, 1500])]

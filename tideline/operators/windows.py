@@ -91,8 +91,10 @@ def lateness_firings(df: DataFrame, keys: Sequence[str], ts_ms: str, arrival_ord
                  .drop(*enc))
     base_emission = on_time_sets.select(*win_keys, F.lit(1).alias("firing"), F.lit(False).alias("is_late"),
                                         F.col("_base").alias("ts_set"))
-    late_emissions = (late_runs.join(on_time_sets, on=win_keys, how="left")
-                      .select(*win_keys,
+    base = on_time_sets.select(*[F.col(c).alias(f"_b_{c}") for c in win_keys], "_base")
+    null_safe = [late_runs[c].eqNullSafe(base[f"_b_{c}"]) for c in win_keys]
+    late_emissions = (late_runs.join(base, on=null_safe, how="left")
+                      .select(*[late_runs[c] for c in win_keys],
                               (F.col("_rank") + F.when(F.col("_base").isNotNull(), 1).otherwise(0))
                               .cast("int").alias("firing"),
                               F.lit(True).alias("is_late"),
