@@ -58,3 +58,23 @@ def test_parse_delimited_types_fields(spark):
     got = parse_delimited(df, "line", "name string, n int, v double", "|", trim=True).collect()
     assert [(r.name, r.n, r.v, r.valid) for r in got] == [("a", 1, 2.5, True), (None, None, None, False),
                                                           (None, None, None, False)]
+
+
+def test_failure_pairs_stream_matches_a_self_join(spark, data_root, scratch_dir):
+    from tests.compare import duck_connection
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    inbox = os.path.join(scratch_dir, "in")
+    split_by_arrival(os.path.join(data_dir, "login_events.parquet"), inbox, ["received_at", "login_id"], 3)
+    stream = spark.readStream.schema(SCHEMAS["login_events"]).option("maxFilesPerTrigger", "1").parquet(inbox)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    to_table(jobs.failure_pairs(stream.dropDuplicates(["login_id"]), delay="1 day"), out, ckpt)
+    got = sorted((r.first_login_id, r.second_login_id) for r in spark.read.parquet(out).collect())
+    want = sorted(duck_connection(data_dir).execute("""
+        WITH l AS (SELECT DISTINCT ON (login_id) * FROM login_events),
+        f AS (SELECT login_id, uid, CAST(event_time AS BIGINT) * 1000 AS ms FROM l
+              WHERE status = 'FAIL' AND regexp_full_match(event_time, '[0-9]+'))
+        SELECT a.login_id, b.login_id FROM f a JOIN f b ON a.uid = b.uid
+        WHERE (a.ms < b.ms OR (a.ms = b.ms AND a.login_id < b.login_id)) AND b.ms - a.ms < 10000
+    """).fetchall())
+    assert got == want and got

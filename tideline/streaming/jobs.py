@@ -212,3 +212,31 @@ def distinct_categories_view(goods: DataFrame, view: str = "goods_stream") -> Da
     goods.createOrReplaceTempView(view)
     distinct = goods.sparkSession.sql(f"SELECT category FROM {view}").dropDuplicates(["category"])
     return changelog.add_only(distinct)
+
+
+def failure_pairs(logins: DataFrame, within_ms: int = 10_000, delay: str = "10 seconds") -> DataFrame:
+    """Every pair of one user's login failures less than ``within_ms`` apart, on a stream.
+
+    A stream-stream self-join on (user, time bucket) with an event-time range
+    condition; the watermark (``delay``) lets Spark drop join state older than
+    the horizon.  Rows later than the watermark are dropped rather than
+    matched, which the table job's in-order rule decides row by row instead.
+    """
+    digits = F.coalesce(F.col("event_time").rlike(r"^[0-9]+\z"), F.lit(False))
+    fails = (logins.where(digits & (F.col("status") == "FAIL"))
+             .select("uid", "login_id", "event_time",
+                     F.timestamp_millis(F.col("event_time").cast("bigint") * 1000).alias("ts"))
+             .withColumn("bucket", F.floor(F.unix_millis("ts") / F.lit(within_ms)))
+             .withWatermark("ts", delay))
+    first = fails.select(*[F.col(c).alias(f"a_{c}") for c in fails.columns])
+    second = fails.withColumn("bucket", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1))) \
+        .select(*[F.col(c).alias(f"b_{c}") for c in fails.columns])
+    horizon = F.expr(f"INTERVAL {within_ms} MILLISECONDS")
+    cond = ((F.col("a_uid") == F.col("b_uid")) & (F.col("a_bucket") == F.col("b_bucket"))
+            & (F.col("b_ts") >= F.col("a_ts")) & (F.col("b_ts") < F.col("a_ts") + horizon)
+            & ((F.col("a_ts") < F.col("b_ts")) | (F.col("a_login_id") < F.col("b_login_id"))))
+    return first.join(second, cond, "inner").select(
+        F.col("a_uid").alias("uid"),
+        F.col("a_login_id").alias("first_login_id"), F.col("b_login_id").alias("second_login_id"),
+        F.col("a_event_time").alias("first_event_time"), F.col("b_event_time").alias("second_event_time"),
+        F.lit(f"two login failures within {within_ms // 1000} s").alias("msg"))
