@@ -99,3 +99,11 @@ def test_rise_alert_plain_path_without_zero_resets(spark):
         got = sorted((r.sensor_id, r.us // 1000) for r in out.select(
             "sensor_id", F.unix_micros("alert_at").alias("us")).collect())
         assert got == rise_alerts_model(rows, 1000, zero_resets=False)
+
+
+def test_general_keyed_process_equals_the_parallel_rise_alert(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    general = sensors.keyed_process_function(spark, data_dir)
+    parallel = sensors.sensor_rise_alert(spark, data_dir)
+    assert general.count() == parallel.count() > 0
+    assert general.exceptAll(parallel).count() == 0 and parallel.exceptAll(general).count() == 0

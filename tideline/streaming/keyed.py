@@ -100,7 +100,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], p
     staged = _micros_clock(df, clock)
     clock_field = "_clock_us" if clock else None
     prepared = staged.repartition(*keys).sortWithinPartitions(*keys, *order_by)
-    names = [f.strip().split(" ")[0] for f in output_schema.split(",")]
+    names = _field_names(df, output_schema)
 
     def run_group(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key_values = tuple(k.as_py() for k in key)
@@ -146,7 +146,7 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[
     """
     staged = _micros_clock(df, clock)
     clock_field = "_clock_us" if clock else None
-    names = [f.strip().split(" ")[0] for f in output_schema.split(",")]
+    names = _field_names(df, output_schema)
     timeout = GroupStateTimeout.EventTimeTimeout if clock else GroupStateTimeout.NoTimeout
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -172,6 +172,11 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[
     return staged.groupBy(*keys).applyInPandasWithState(step, output_schema, STATE_SCHEMA, output_mode, timeout)
 
 
+def _field_names(df: DataFrame, schema: str) -> list[str]:
+    """Column names of a DDL schema string, parsed by Spark itself."""
+    return df.sparkSession.createDataFrame([], schema).columns
+
+
 def _records(pdf: pd.DataFrame) -> Iterator[dict[str, Any]]:
     for rec in pdf.to_dict("records"):
         yield {k: _plain(v) for k, v in rec.items()}
