@@ -7,7 +7,6 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.sources.tables import FEED_SCHEMA
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
@@ -41,6 +40,3 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"),
         F.col("partition"),
     )
-
-
-FEED_COLUMNS = [c.split(" ")[0] for c in FEED_SCHEMA.split(", ")]
