@@ -78,3 +78,34 @@ def test_failure_pairs_stream_matches_a_self_join(spark, data_root, scratch_dir)
         WHERE (a.ms < b.ms OR (a.ms = b.ms AND a.login_id < b.login_id)) AND b.ms - a.ms < 10000
     """).fetchall())
     assert got == want and got
+
+
+def test_distinct_categories_over_a_streaming_view(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "odd")
+    inbox = os.path.join(scratch_dir, "in")
+    split_by_arrival(os.path.join(data_dir, "goods.parquet"), inbox, ["goods_id"], 2)
+    stream = spark.readStream.schema(SCHEMAS["goods"]).option("maxFilesPerTrigger", "1").parquet(inbox)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    to_table(jobs.distinct_categories_view(stream), out, ckpt)
+    got = sorted(repr((r.is_add, r.category)) for r in spark.read.parquet(out).collect())
+    want = sorted(repr((True, r.category)) for r in spark.read.parquet(os.path.join(data_dir, "goods.parquet"))
+                  .select("category").distinct().collect())
+    assert got == want
+
+
+def test_ingestion_stamps_follow_their_laws(spark, data_root, scratch_dir):
+    import datetime as dt
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    inbox = os.path.join(scratch_dir, "in")
+    split_by_arrival(os.path.join(data_dir, "text_lines.parquet"), inbox, ["arrived_at", "line_id"], 3)
+    stream = spark.readStream.schema(SCHEMAS["text_lines"]).option("maxFilesPerTrigger", "1").parquet(inbox)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    started = spark.sql("select current_timestamp() as t").first().t
+    to_table(jobs.ingestion_stamp(stream), out, ckpt)
+    ended = spark.sql("select current_timestamp() as t").first().t
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1000 and all(r.ingested_at is not None for r in rows)
+    slack = dt.timedelta(seconds=1)
+    assert all(started - slack <= r.ingested_at <= ended + slack for r in rows)
+    assert len({r.ingested_at for r in rows}) <= 3
