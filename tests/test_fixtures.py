@@ -186,3 +186,15 @@ def test_lateness_with_a_null_key(spark):
     first = sorted((r.firing, r.is_late, r.ts_set) for r in out.where(F.unix_millis("window_start") == 0)
                    .collect())
     assert first == [(1, False, [1000, 1200]), (2, True, [1000, 1200, 1500])]
+
+
+def test_window_reduce_by_fold_and_by_aggregate_agree(spark):
+    import datetime as dt
+
+    epoch = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    df = collection_source(spark, [("a", epoch + dt.timedelta(seconds=s), 1) for s in (0, 1, 4, 5, 6, 11)],
+                           "word string, clock timestamp, n long")
+    folded = windows.window_reduce(df, ["word"], "clock", "5 seconds", "n", lambda x, y: x + y,
+                                   F.lit(0).cast("bigint"))
+    summed = windows.window_reduce(df, ["word"], "clock", "5 seconds", "n", aggregate=F.sum)
+    assert sorted(rows(folded, "counts")) == sorted(rows(summed, "counts")) == [(1,), (2,), (3,)]

@@ -207,15 +207,21 @@ def clock_window_counts(df: DataFrame, keys: Sequence[str], clock: str, size: st
 
 
 def window_reduce(df: DataFrame, keys: Sequence[str], clock: str, size: str, value: str,
-                  reducer: Callable[[Column, Column], Column], zero: Column, out: str = "counts") -> DataFrame:
-    """Incremental pairwise reduction of ``value`` per key and window of ``clock``.
-
-    ``reducer`` combines two values as column expressions; Spark folds it over
-    the window's values in generated code.  For sums prefer ``F.sum``, which
-    also combines on the map side.
+                  reducer: Callable[[Column, Column], Column] | None = None, zero: Column | None = None,
+                  aggregate: Callable[[Column], Column] | None = None, out: str = "counts") -> DataFrame:
+    """Pairwise reduction of ``value`` per key and window of ``clock``.
+
+    With ``aggregate`` (a built-in such as ``F.sum``, ``F.max``) the reduction
+    is Spark's own incremental one: partial results per task, merged after the
+    shuffle, so a hot key never buffers its values.  Otherwise ``reducer``
+    combines two values as column expressions and is folded, from ``zero``,
+    over the window's collected values.
     """
-    grouped = df.groupBy(*keys, F.window(F.col(clock), size).alias("_w")).agg(
-        F.aggregate(F.collect_list(F.col(value)), zero, reducer).alias(out))
+    win = F.window(F.col(clock), size).alias("_w")
+    if aggregate is not None:
+        grouped = df.groupBy(*keys, win).agg(aggregate(F.col(value)).alias(out))
+    else:
+        grouped = df.groupBy(*keys, win).agg(F.aggregate(F.collect_list(F.col(value)), zero, reducer).alias(out))
     return grouped.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), out)
 
 

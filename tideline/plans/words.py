@@ -117,8 +117,7 @@ def proc_sliding_word_sums(spark: SparkSession, data_dir: str, size: str = "15 s
 def incremental_window_word_count(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
     """Word counts per window by an incremental pairwise reduction of (word, 1) pairs."""
     pairs = _clock_tokens(spark, data_dir).withColumn("n", F.lit(1).cast("bigint"))
-    return windows.window_reduce(pairs, ["word"], "arrived_at", size, "n", lambda a, b: a + b,
-                                 F.lit(0).cast("bigint"))
+    return windows.window_reduce(pairs, ["word"], "arrived_at", size, "n", aggregate=F.sum)
 
 
 def window_process_word_count(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
