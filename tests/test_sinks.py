@@ -114,3 +114,18 @@ def test_messages_are_unkeyed_utf8(spark):
     df = spark.createDataFrame([("straße",), ("",)], "value string")
     rows = as_messages(df).collect()
     assert [bytes(r.value).decode("utf-8") for r in rows] == ["straße", ""] and as_messages(df).columns == ["value"]
+
+
+def test_sensor_validation_writes_both_tables_once(spark, data_root, scratch_dir):
+    from tideline.plans import sensors
+
+    data_dir = os.path.join(data_root, "odd")
+    valid_path, bad_path = os.path.join(scratch_dir, "valid"), os.path.join(scratch_dir, "quarantine")
+    sensors.write_sensor_validation(spark, data_dir, valid_path, bad_path)
+    valid = spark.read.parquet(valid_path)
+    bad = spark.read.parquet(bad_path)
+    raw = read_table(spark, data_dir, "sensor_feed")
+    assert valid.count() + bad.count() == raw.select("feed_offset").distinct().count()
+    assert set(bad.columns) == {"feed_offset", "value", "reason"}
+    with pytest.raises(Exception):
+        sensors.write_sensor_validation(spark, data_dir, valid_path, bad_path)
