@@ -109,3 +109,25 @@ def test_ingestion_stamps_follow_their_laws(spark, data_root, scratch_dir):
     slack = dt.timedelta(seconds=1)
     assert all(started - slack <= r.ingested_at <= ended + slack for r in rows)
     assert len({r.ingested_at for r in rows}) <= 3
+
+
+def test_event_sessions_stream_emits_closed_sessions(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.01")
+    inbox = os.path.join(scratch_dir, "in")
+    split_by_arrival(os.path.join(data_dir, "word_feed.parquet"), inbox, ["arrived_at", "feed_offset"], 3)
+    stream = spark.readStream.schema(SCHEMAS["word_feed"]).option("maxFilesPerTrigger", "1").parquet(inbox)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    to_table(jobs.event_sessions(jobs.validate_word_feed(stream)[0]), out, ckpt)
+    rows = spark.read.parquet(out).collect()
+    total = jobs.validate_word_feed(spark.read.parquet(os.path.join(data_dir, "word_feed.parquet")))[0].count()
+    assert rows and all(r.session_start < r.session_end and r.counts > 0 for r in rows)
+    assert sum(r.counts for r in rows) <= total
+
+
+def test_console_tap_labels_rows(spark, capsys):
+    from tideline.sinks.console import labelled, tap
+
+    df = spark.createDataFrame([("a", 1)], "w string, n int")
+    assert labelled(df, "in").columns == ["label", "w", "n"]
+    assert tap(df, "in") is df
+    assert "in" in capsys.readouterr().out
