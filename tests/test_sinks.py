@@ -129,3 +129,12 @@ def test_sensor_validation_writes_both_tables_once(spark, data_root, scratch_dir
     assert set(bad.columns) == {"feed_offset", "value", "reason"}
     with pytest.raises(Exception):
         sensors.write_sensor_validation(spark, data_dir, valid_path, bad_path)
+
+
+def test_person_rows_inserted_per_partition(spark, data_root, scratch_dir):
+    from tideline.plans.connectors import insert_persons_per_partition, persons
+
+    data_dir = os.path.join(data_root, "odd")
+    insert_persons_per_partition(spark, data_dir, lambda: FileConnection(scratch_dir))
+    written = Counter((r["id"], r["name"], r["age"]) for r in read_jsonl(scratch_dir, "conn-"))
+    assert written == Counter(tuple(r) for r in persons(spark, data_dir).collect())
