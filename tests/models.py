@@ -100,3 +100,23 @@ def pairs_model(rows, within):
             if ka == kb and (ta, ia) < (tb, ib) and tb - ta < within:
                 out.append((ia, ib))
     return sorted(out)
+
+
+def sessions_model(rows, gap):
+    """rows: (key, ts, id); per key sessions where a gap over ``gap`` starts a new one: (key, start, end, n)."""
+    by_key = defaultdict(list)
+    for key, ts, i in rows:
+        by_key[key].append((ts, i))
+    out = []
+    for key, items in by_key.items():
+        items.sort()
+        start = last = items[0][0]
+        n = 0
+        for ts, _ in items:
+            if ts - last > gap:
+                out.append((key, start, last + gap, n))
+                start, n = ts, 0
+            last = ts
+            n += 1
+        out.append((key, start, last + gap, n))
+    return sorted(out, key=repr)

@@ -95,3 +95,19 @@ def test_pattern_pairs_match_brute_force(spark, data, keyed):
     got = sorted((r.a_id, r.b_id) for r in out.collect())
     model_rows = rows if keyed else [("all", t, i) for _, t, i in rows]
     assert got == pairs_model(model_rows, 10_000)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(KEYS, st.integers(0, 60).map(lambda s: s * 500)), min_size=1, max_size=40))
+def test_sessions_match_model(spark, data):
+    from tests.models import sessions_model
+
+    rows = [(k, t, i) for i, (k, t) in enumerate(data)]
+    df = spark.createDataFrame(rows, "k string, ms long, id long")
+    want = sessions_model(rows, 2000)
+    variants = ((PLAN.of_millis("ms"), PLAN.hot_rows), (ChunkPlan(2_000_000).of_millis("ms"), None), (None, None))
+    for chunk, hot in variants:
+        out = windows.sessions(df, ["k"], "ms", "id", 2000, chunk, [F.count(F.lit(1)).alias("n")], hot_rows=hot)
+        got = sorted((tuple(r) for r in out.select(
+            "k", F.unix_millis("session_start"), F.unix_millis("session_end"), "n").collect()), key=repr)
+        assert got == want
