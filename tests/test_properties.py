@@ -47,9 +47,10 @@ def test_count_windows_match_model(spark, data, shape):
 def test_jump_alerts_match_model(spark, data):
     rows = _ordered(data)
     df = spark.createDataFrame(rows, "k string, seq long, v double")
-    out = alerts.jump_alerts(df, ["k"], ["seq"], PLAN.of_millis("seq"), "v", hot_rows=PLAN.hot_rows)
-    got = sorted((r.seq, r.v, r.previous) for r in out.collect())
-    assert got == jump_alerts_model(rows)
+    for chunk, hot in ((PLAN.of_millis("seq"), PLAN.hot_rows), (None, None)):
+        out = alerts.jump_alerts(df, ["k"], ["seq"], chunk, "v", hot_rows=hot)
+        got = sorted((r.seq, r.v, r.previous) for r in out.collect())
+        assert got == jump_alerts_model(rows)
 
 
 @SETTINGS
