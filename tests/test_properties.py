@@ -78,11 +78,13 @@ def test_rise_alerts_match_model(spark, data):
 def test_lateness_firings_match_model(spark, data):
     rows = [(k, t, i) for i, (k, t) in enumerate(data)]
     df = spark.createDataFrame(rows, "word string, event_ms long, seq long")
-    marked = arrival_watermark(df, "event_ms", ["seq"], PLAN.of_millis("seq"), 2000)
-    out = windows.lateness_firings(marked, ["word"], "event_ms", ["seq"], 2000, 3000)
-    got = sorted((r.word, r.s, r.firing, r.is_late, tuple(r.ts_set)) for r in out.select(
-        "word", F.unix_millis("window_start").alias("s"), "firing", "is_late", "ts_set").collect())
-    assert got == lateness_model([(k, t) for k, t, _ in rows], 2000, 2000, 3000)
+    want = lateness_model([(k, t) for k, t, _ in rows], 2000, 2000, 3000)
+    for chunk in (PLAN.of_millis("seq"), None):
+        marked = arrival_watermark(df, "event_ms", ["seq"], chunk, 2000)
+        out = windows.lateness_firings(marked, ["word"], "event_ms", ["seq"], 2000, 3000)
+        got = sorted((r.word, r.s, r.firing, r.is_late, tuple(r.ts_set)) for r in out.select(
+            "word", F.unix_millis("window_start").alias("s"), "firing", "is_late", "ts_set").collect())
+        assert got == want
 
 
 @SETTINGS
