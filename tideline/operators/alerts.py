@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tideline.operators.ordered import _CHUNK, _prepare, previous_value
 
 
-def jump_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, value: str,
+def jump_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column | None, value: str,
                 threshold: float = 10.0, initial: float | None = 0.0, mode: str = "previous_abs",
                 previous: str = "previous", hot_rows: int | None = None) -> DataFrame:
     """Rows whose value jumps by more than ``threshold`` over the key's previous value.
@@ -32,7 +32,7 @@ def jump_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
     return with_prev.where(p.isNotNull() & cond)
 
 
-def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, value: str,
+def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column | None, value: str,
                 clock: str, timer_ms: int = 1000, zero_resets: bool = True, out: str = "alert_at",
                 hot_rows: int | None = None) -> DataFrame:
     """Alerts when a key's value keeps rising for ``timer_ms`` of ``clock`` without a drop.

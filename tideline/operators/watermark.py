@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tideline.operators.ordered import running_max
 
 
-def arrival_watermark(df: DataFrame, event_ms: str, arrival_order: Sequence[str], chunk: Column,
+def arrival_watermark(df: DataFrame, event_ms: str, arrival_order: Sequence[str], chunk: Column | None,
                       delay_ms: int, out: str = "watermark") -> DataFrame:
     """Add ``out``: greatest ``event_ms`` of strictly earlier arrivals, minus ``delay_ms``."""
     prior = running_max(df, [], arrival_order, chunk, event_ms, out="_prior_max", inclusive=False)

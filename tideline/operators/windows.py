@@ -104,7 +104,7 @@ def lateness_firings(df: DataFrame, keys: Sequence[str], ts_ms: str, arrival_ord
         *keys, "window_start", "window_end", "firing", "is_late", "ts_set")
 
 
-def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_ms: int, chunk: Column,
+def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_ms: int, chunk: Column | None,
              aggs: Sequence[Column], end_pad_ms: int | None = None, hot_rows: int | None = None) -> DataFrame:
     """Per key, sessions of rows whose event times are at most ``gap_ms`` apart.
 
@@ -153,7 +153,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
                           F.timestamp_millis(F.col("_last_ts") + F.lit(pad)).alias("session_end"), *names)
 
 
-def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, size: int,
+def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column | None, size: int,
                    value: str | None = None, block: str = "block", out: str = "counts",
                    hot_rows: int | None = None) -> DataFrame:
     """Per key, aggregate every ``size`` consecutive rows; an incomplete last block never fires.
@@ -171,7 +171,7 @@ def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
             .where(F.col("_rows") == size).drop("_rows"))
 
 
-def count_sliding(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column, size: int,
+def count_sliding(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column | None, size: int,
                   slide: int, value: str | None = None, firing: str = "firing", out: str = "counts",
                   hot_rows: int | None = None) -> DataFrame:
     """Per key, on every ``slide``-th row, aggregate the last ``size`` rows or fewer.
