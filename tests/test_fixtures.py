@@ -198,3 +198,16 @@ def test_window_reduce_by_fold_and_by_aggregate_agree(spark):
                                    F.lit(0).cast("bigint"))
     summed = windows.window_reduce(df, ["word"], "clock", "5 seconds", "n", aggregate=F.sum)
     assert sorted(rows(folded, "counts")) == sorted(rows(summed, "counts")) == [(1,), (2,), (3,)]
+
+
+def test_pairwise_reduce_matches_built_in_sum_on_the_feed(spark, data_root):
+    import os
+
+    from tideline.plans.sensors import sensor_feed_validate
+
+    readings = sensor_feed_validate(spark, os.path.join(data_root, "sf0.01")).repartition(16)
+    custom = dict(rows(aggregates.reduce_pairwise(readings, ["sensor_id"], "temperature", lambda a, b: a + b,
+                                                  "double")))
+    built_in = dict(rows(aggregates.keyed_sum(readings, ["sensor_id"], "temperature", "t")))
+    assert custom.keys() == built_in.keys()
+    assert all(abs(custom[k] - built_in[k]) <= 1e-6 * max(1.0, abs(built_in[k])) for k in built_in)
