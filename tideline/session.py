@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,21 +26,33 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's checkpoint folder and read it from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines of the cluster share for intermediate data.
 
-    Operators that read their input in several branches (a per-row pass and
-    a per-chunk summary, for example) then share one computation of it,
-    instead of each branch re-running the scan, parse and shuffles upstream.
-    Without a shared checkpoint folder the input is left as it is and
-    recomputed per branch.
+    It is the one named in ``spark.checkpoint.dir``.  A local session that names none gets a temporary
+    folder of its own; on a cluster, where no machine's own disk would do, the setting is required.
     """
-    spark = df.sparkSession
     root = checkpoint_root(spark)
     if not root:
-        return df
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        root = tempfile.mkdtemp(prefix="tideline-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Operators that read their input in several branches (a per-row pass and
+    a summary of it, for example) then share one computation of it, instead
+    of each branch re-running the scan, parse and shuffles upstream.  With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` on, Spark removes the
+    files once nothing refers to them any more.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
