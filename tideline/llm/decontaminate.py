@@ -198,3 +198,13 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_words:
     return (pairs.select("doc_id", "text_hash", "item_id", tile("stretches", "item_text").alias("found"))
             .where(F.col("found.coverage") >= coverage)
             .select("doc_id", "text_hash", "item_id", "found.coverage", "found.tiles"))
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, least_words: int = 5,
+                      coverage: float = 0.8) -> DataFrame:
+    """The documents that hold no benchmark item (see ``benchmark_passages``), with their columns as they are."""
+    found = (benchmark_passages(documents, benchmark, least_words, coverage)
+             .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct())
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("hash") == F.col("found_hash"))
+    return rows.join(found, same, "left_anti").select("document.*")

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tideline.llm.decontaminate import benchmark_passages
 from tideline.llm.embeddings import linked_vectors
+from tideline.llm.licenses import license_mentions
 from tideline.llm.packing import crc32, pack_documents
+from tideline.llm.personal_data import learn_spans, span_finder
 from tideline.llm.quality import quality_scorer
+from tideline.llm.secrets import findings_known_by_form, judged_secrets, secret_candidates
 from tideline.llm.simhash import near_duplicates
 from tideline.llm.token_files import decoded_ids, new_token_path, read_token_files, write_token_files
 from tideline.llm.tokens import tokenizer_path
 from tideline.llm.toxicity import toxicity_scorer
+from tideline.session import materialize
 from tideline.sources.tables import table_path
 
 
@@ -73,3 +77,47 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link embeddings of one label at a cosine of 0.93 or more."""
     return linked_vectors(read(spark, data_dir, "embeddings"))
+
+
+def _listed(spans: str) -> Column:
+    """Spans as text: kind, start and end of each."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document: counts by kind, a checksum of the fixed patterns' spans, and all spans."""
+    documents = read(spark, data_dir, "documents")
+    find = span_finder(spark, learn_spans(documents))
+    found = documents.select("doc_id", find(F.col("text")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans.fixed", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("email"), count("ip"), count("card"), count("phone"),
+        F.sha2(_listed("spans.fixed"), 256).alias("base_sha256"), _listed("spans.all").alias("spans"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find license statements in every document: phrases by word, and the labels of all signature rules."""
+    found = license_mentions(read(spark, data_dir, "documents"))
+    phrases, words = F.col("phrases.label"), F.col("phrases.word")
+
+    def labels(column: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(column)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), labels(phrases).alias("base_labels"),
+        labels(F.concat(phrases, F.col("detections.label"))).alias("labels"),
+        F.coalesce(F.array_max(F.concat(F.col("detections.confidence"), F.transform(phrases, lambda _: F.lit(0.9)))),
+                   F.lit(0.0)).alias("score"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find strings in the documents that look like credentials, and judge which ones are.
+
+    The forest learns from the findings whose form settles what they are.
+    """
+    candidates = materialize(secret_candidates(read(spark, data_dir, "documents"), path="source"))
+    return judged_secrets(candidates, findings_known_by_form(candidates))

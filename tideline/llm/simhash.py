@@ -96,19 +96,36 @@ def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Returns ``doc_id``, ``fingerprint`` (signed 64-bit) and ``component_id``, the smallest ``doc_id`` of the group.
-    Copies of one text share a fingerprint and are joined to their group as one, however many there are.  Null
-    texts count as empty; all texts without words have the fingerprint zero.  Rows with a null ``doc_id`` are kept
-    and get their group's smallest id, null if there is none.  Repeated rows stay repeated.
+    Returns ``doc_id``, ``text_hash`` (XXH64 of the text, null for a null text), ``fingerprint`` (signed 64-bit),
+    ``group`` (a fingerprint that names the group) and ``component_id``, the smallest ``doc_id`` of the group.  Copies
+    of one text share a fingerprint and are joined to their group as one, however many there are.  Null texts count as
+    empty; all texts without words have the fingerprint zero.  Rows with a null ``doc_id`` are kept and get
+    their group's smallest id, null if there is none.  Repeated rows stay repeated.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    prints = materialize(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                                          fingerprints(shingle)(text).alias("fingerprint")))
+    prints = materialize(documents.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"),
+        fingerprints(shingle)(text).alias("fingerprint")))
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(similar_fingerprints(firsts.select("fingerprint"), distance), "one", "two")
-    linked = materialize(firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
-    groups = linked.join(lowest, "component").select("fingerprint", "lowest")
+    links = similar_fingerprints(firsts.select("fingerprint"), distance)
+    groups = connected_components(links, "one", "two").withColumnRenamed("node", "fingerprint")
     known = materialize(firsts.join(groups, "fingerprint", "left")
-                        .select("fingerprint", F.coalesce("lowest", "first").alias("component_id")))
-    return prints.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
+                        .withColumn("group", F.coalesce("component", "fingerprint")))
+    lowest = known.where("component is not null").groupBy("group").agg(F.min("first").alias("lowest"))
+    known = materialize(known.join(lowest, "group", "left")
+                        .select("fingerprint", "group", F.coalesce("lowest", "first").alias("component_id")))
+    return prints.join(known, "fingerprint").select("doc_id", "text_hash", "fingerprint", "group", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """The documents without near duplicates: of each group, the row with the smallest ``doc_id`` stays.
+
+    Rows without an id give way to rows that have one.  Columns are returned as they are.
+    """
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = (near_duplicates(documents, shingle, distance).groupBy("group").agg(F.min(row).alias("row"))
+            .select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash")))
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("id"),
+                            F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & F.col("hash").eqNullSafe(F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("document.*")
