@@ -1,5 +1,6 @@
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -18,11 +19,16 @@ def tokenizer():
     return tokenizer_path()
 
 
+@lru_cache
+def whole_text_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def plain_ids(tokenizer: str, text: str | None) -> list[int]:
-    return Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids + [2]
+    return whole_text_tokenizer(tokenizer).encode(text or "", add_special_tokens=False).ids + [2]
 
 
-TEXTS = [t for _, t in ODD if t != "x" * 300_000] + [prose(i, 50 * i) for i in range(1, 40)]
+TEXTS = ["— a—. — a1, a1 a1.. × ×! é é; it's 'sat 'sat, don't. H\u0331 e\u0301. İ, ŒUVRE. œuvre !! ß? 10.5% 10.5 \u00a0x. ！. ！"] + [t for _, t in ODD if t != "x" * 300_000] + [prose(i, 50 * i) for i in range(1, 40)]
 
 
 def test_word_by_word_equals_whole_texts(tokenizer):

@@ -8,7 +8,10 @@ word up costs a hundredth of encoding it; each Python worker therefore keeps the
 from __future__ import annotations
 
 import os
+import re
+import string
 import sys
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -22,44 +25,73 @@ def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Words of Latin letters alone; punctuation behind one is always encoded apart from it.
+_LETTERS = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]*")
+_PUNCTUATION = string.punctuation.encode()
+
+
+def _bare(word: bytes) -> bytes:
+    """The word without the ASCII punctuation behind it, if a digit or a Latin letter then ends it."""
+    bare = word.rstrip(_PUNCTUATION)
+    last = bare[-1:]
+    return bare if last.isalnum() or bare[-2:-1] == b"\xc3" and last not in b"\x97\xb7" else word
+
+
 class WordEncoder:
-    """Encodes UTF-8 texts into little-endian unsigned 32-bit ids, with a bounded memory of words."""
+    """Encodes UTF-8 texts into little-endian unsigned 32-bit ids, with a bounded memory of words.
+
+    New words first lose the punctuation behind them, since most are known words before a comma.  Words of letters
+    that are new themselves are encoded many at a time; the vocabulary marks the tokens that end a word, which
+    tells their ids apart again.
+    """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000):
+    def __init__(self, definition: str, most_words: int = 800_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._letters = Tokenizer(self._tokenizer.model)  # for lower-case letters, which need no normalizing
+        self._letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._most_words = most_words
         self._known: dict[bytes, bytes] = {}
-        self._mark = self._ids("|")[0]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call, with a lone bar between them to find their ends."""
-        plain = [w for w in words if b"|" not in w]
-        if plain:
-            ids = self._ids(" | ".join(w.decode("utf-8", "replace") for w in plain))
-            bars = np.flatnonzero(ids == self._mark)
-            starts, ends = np.append(0, bars + 1), np.append(bars, len(ids))
-            data = ids.tobytes()
-            self._known.update((w, data[4 * a:4 * b]) for w, a, b in
-                               zip(plain, starts.tolist(), ends.tolist(), strict=True))
-        for w in words:
-            if b"|" in w:
-                self._known[w] = self._ids(w.decode("utf-8", "replace")).tobytes()
+
+    def _ids(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _learn_letters(self, words: set[bytes]) -> None:
+        """Encode those of the words that are all letters."""
+        texts = {w: w.decode("utf-8", "replace") for w in words}
+        texts = {w: t.lower() for w, t in texts.items() if t and _LETTERS.fullmatch(t)}
+        distinct = list(set(texts.values()))
+        ids = np.array(self._letters.encode_batch_fast([" ".join(distinct)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        if len(ends) == len(distinct):  # else the vocabulary doesn't mark every word's end
+            data, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+            found = {t: data[a:b] for t, a, b in zip(distinct, edges, edges[1:])}
+            self._known.update((w, found[t]) for w, t in texts.items())
+
+    def _learn(self, words: set[bytes]) -> None:
+        known = self._known
+        bare = {w: _bare(w) for w in words}
+        self._learn_letters({b for b in bare.values() if b not in known})
+        marks = {m: self._ids(m) for m in {w[len(b):] for w, b in bare.items()}}
+        known.update((w, known[b] + marks[w[len(b):]] if b in known else self._ids(w))
+                     for w, b in bare.items() if w not in known)
 
     def encode(self, texts: list[bytes], end: int | None = None) -> list[bytes]:
         """Ids of each text, followed by ``end`` if given, as little-endian unsigned 32-bit integers."""
         if len(self._known) > self._most_words:
             self._known.clear()
-        last = b"" if end is None else np.array([end], "<u4").tobytes()
-        known, split = self._known, [t.split() for t in texts]
-        new = {w for words in split for w in words if w not in known}
+        known, last = self._known, b"" if end is None else np.array([end], "<u4").tobytes()
+        split = [t.split() for t in texts]
+        new = set(chain.from_iterable(split)).difference(known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return [b"".join(map(known.__getitem__, words)) + last for words in split]
 
 
