@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.models import jump_alerts_model, rise_alerts_model
 from tideline.operators.alerts import jump_alerts, rise_alerts
-from tideline.operators.ordered import ChunkPlan
+from tests.chunks import ChunkPlan
 from tideline.plans import sensors
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)

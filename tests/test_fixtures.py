@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import split_words
 from tideline.operators import aggregates, changelog, joins, partitioning, patterns, transforms, windows
-from tideline.operators.ordered import ChunkPlan, running_sum
+from tests.chunks import ChunkPlan
+from tideline.operators.ordered import running_sum
 from tideline.operators.watermark import arrival_watermark
 from tideline.sources.files import collection_source, sequence_source
 

@@ -6,45 +6,47 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck_connection
 from tideline.operators import alerts, transforms, windows
-from tideline.operators.ordered import ChunkPlan, running_count
+from tideline.operators.ordered import RANGE, in_ranges, running_count
 from tideline.operators.watermark import arrival_watermark, on_time
 from tideline.plans.common import FEED_ORDER, sensor_readings, table, timed_words
 from tideline.plans.statements import statement
 
-# Tiny chunks and a low hot threshold, so frequent keys are split and the rest are not.
-PLAN = ChunkPlan(width_us=20_000_000, rows_per_chunk=40)
+# A low bound, so frequent keys are split and the rest are not.
+HOT_ROWS = 40
 
 
 def test_word_totals_with_hot_words_split(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
-    tokens = transforms.explode_words(table(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    counted = running_count(tokens, ["word"], ["arrived_at", "line_id", "pos"], PLAN.of_timestamp("arrived_at"),
-                            out="counts", hot_rows=PLAN.hot_rows)
+    tokens = transforms.explode_words(in_ranges(table(spark, data_dir, "text_lines"), ["arrived_at", "line_id"]),
+                                      keep=["line_id", "arrived_at", RANGE])
+    counted = running_count(tokens, ["word"], ["arrived_at", "line_id", "pos"], F.col(RANGE),
+                            out="counts", hot_rows=HOT_ROWS)
     assert_same(counted.select("line_id", "pos", "word", "counts"), duck_connection(data_dir),
                 statement("word_occurrence_totals"))
 
 
 def test_jump_alerts_with_hot_sensors_split(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
-    found = alerts.jump_alerts(sensor_readings(spark, data_dir), ["sensor_id"], FEED_ORDER,
-                               PLAN.of_timestamp("arrived_at"), "temperature", hot_rows=PLAN.hot_rows)
+    found = alerts.jump_alerts(in_ranges(sensor_readings(spark, data_dir), FEED_ORDER), ["sensor_id"], FEED_ORDER,
+                               F.col(RANGE), "temperature", hot_rows=HOT_ROWS)
     assert_same(found.select("feed_offset", "sensor_id", "event_ms", "temperature", "previous"),
                 duck_connection(data_dir), statement("temperature_jumps"))
 
 
 def test_sessions_with_hot_words_split(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
-    marked = arrival_watermark(timed_words(spark, data_dir), "event_ms", FEED_ORDER,
-                               PLAN.of_timestamp("arrived_at"), 2000)
-    kept = marked.where(on_time("watermark", F.col("event_ms") + F.lit(2000)))
-    out = windows.sessions(kept, ["word"], "event_ms", "feed_offset", 2000, PLAN.of_millis("event_ms"),
-                           [F.count(F.lit(1)).alias("counts")], hot_rows=PLAN.hot_rows)
+    marked = arrival_watermark(in_ranges(timed_words(spark, data_dir), FEED_ORDER), "event_ms", FEED_ORDER,
+                               F.col(RANGE), 2000)
+    kept = in_ranges(marked.drop(RANGE).where(on_time("watermark", F.col("event_ms") + F.lit(2000))), ["event_ms"])
+    out = windows.sessions(kept, ["word"], "event_ms", "feed_offset", 2000, F.col(RANGE),
+                           [F.count(F.lit(1)).alias("counts")], hot_rows=HOT_ROWS)
     assert_same(out, duck_connection(data_dir), statement("word_time_sessions"))
 
 
 def test_count_windows_with_hot_words_split(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
-    tokens = transforms.explode_words(table(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
+    tokens = transforms.explode_words(in_ranges(table(spark, data_dir, "text_lines"), ["arrived_at", "line_id"]),
+                                      keep=["line_id", "arrived_at", RANGE])
     out = windows.count_sliding(tokens, ["word"], ["arrived_at", "line_id", "pos"],
-                                PLAN.of_timestamp("arrived_at"), 5, 2, hot_rows=PLAN.hot_rows)
+                                F.col(RANGE), 5, 2, hot_rows=HOT_ROWS)
     assert_same(out, duck_connection(data_dir), statement("word_sliding_count_sums"))

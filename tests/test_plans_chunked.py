@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck_connection
+from tideline.operators.ordered import RANGE, in_ranges
 from tideline.plans import common, logins, sensors, shop, timed_words, words
 from tideline.plans.statements import statement
 
@@ -28,12 +30,18 @@ CASES = [
 
 @pytest.fixture
 def small_chunks(monkeypatch):
-    # A low target makes frequent keys hot and cuts every input into many chunks.
-    monkeypatch.setattr(common, "CHUNK_TARGET_ROWS", 150)
+    # A low bound makes frequent keys hot, so that they are cut at every range.
+    monkeypatch.setattr(common, "HOT_ROWS", 150)
 
 
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_chunked_job_matches_statement(spark, data_root, small_chunks, job, sql_name):
     data_dir = os.path.join(data_root, "sf0.01")
-    assert common.arrival_chunks(spark, data_dir, "word_feed").needs_chunks
     assert_same(job(spark, data_dir), duck_connection(data_dir), statement(sql_name))
+
+
+def test_one_wrong_clock_does_not_unbalance_the_ranges(spark, data_root):
+    readings = common.sensor_readings(spark, os.path.join(data_root, "sf0.01"))
+    stray = readings.limit(1).withColumn("arrived_at", F.timestamp_seconds(F.lit(0)))
+    sizes = [r["count"] for r in in_ranges(readings.union(stray), common.FEED_ORDER).groupBy(RANGE).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 2 * sum(sizes) / len(sizes)

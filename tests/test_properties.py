@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.models import (count_windows_model, jump_alerts_model, lateness_model, pairs_model,
                           rise_alerts_model)
 from tideline.operators import alerts, patterns, windows
-from tideline.operators.ordered import ChunkPlan
+from tests.chunks import ChunkPlan
 from tideline.operators.watermark import arrival_watermark
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck),

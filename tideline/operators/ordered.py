@@ -4,117 +4,48 @@ Spark has no row order, so every operator here takes explicit ``order_by``
 columns, unique within a key.  A plain ``Window.partitionBy(key)`` would put
 all rows of a key in one task; if one sensor or word holds a third of the
 data, that task holds a third of the data.  Instead the rows are cut into
-*chunks*: consecutive ranges of the first order column (a timestamp or an
-epoch-millisecond value).  Each scan runs in two levels:
+*chunks*: consecutive ranges of the order with about equally many rows each
+(:func:`in_ranges`).  Each scan runs in two levels:
 
 1. inside each (key, chunk) partition, a window gives the local result;
-2. a small table with one row per (key, chunk) gives what earlier chunks of
-   the key contribute (a count, a sum, a maximum, a last value), using a window
-   over chunks only;
+2. a small table with one row per (key, chunk), summed up from those same
+   partitions, gives what earlier chunks of the key contribute (a count, a
+   sum, a maximum, a last value), using a window over chunks only;
 
 and an equi-join on (key, chunk) combines them.  The per-chunk table has one
-row per key and chunk that holds rows, never more than the rows themselves
-and, for a single key, never more than the chunk count :func:`chunk_plan`
-caps.  Null keys form one group, as in ``GROUP BY``.
+row per key and chunk that holds rows.  Null keys form one group, as in
+``GROUP BY``.
 
 Only *hot* keys need chunks.  With ``hot_rows`` set, keys holding at most
 that many rows keep a single chunk (so their per-chunk table has one row per
 key and their offsets are zero) and only the keys above it are cut.  The hot
-keys are found with one combinable count and flagged through a broadcast
-join; there are at most ``total rows / hot_rows`` of them, a bound
-:class:`ChunkPlan` knows before anything runs.
+keys are found with one combinable count; there are at most
+``total rows / hot_rows`` of them.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CHUNK = "_chunk"
+from tideline.session import materialize
 
+_CHUNK = "_chunk"
+#: Column that ``in_ranges`` adds.
+RANGE = "_range"
 
-@dataclass(frozen=True)
-class ChunkPlan:
-    """Width of an order chunk in microseconds, and how many rows a chunk is meant to hold.
 
-    ``of_timestamp`` and ``of_millis`` turn an order column into a chunk number;
-    chunks are monotonic in the column, which is what the scans need.
-    ``hot_rows`` is the row count above which a key is split into chunks.
-    """
+def in_ranges(df: DataFrame, order_by: Sequence[str], out: str = RANGE) -> DataFrame:
+    """Add ``out``: the number of the row's range in ``order_by``, each range holding about equally many rows.
 
-    width_us: int
-    rows_per_chunk: int = 0
-    total_rows: int | None = None
-    span_us: int = 0
-
-    def prefix_chunks(self, c: Column | str, min_chunks: int) -> Column:
-        """Chunks for a scan without keys: always cut, into at least ``min_chunks`` pieces.
-
-        An unkeyed scan has no key to spread over, so even a small input is
-        cut to keep every core busy.  The chunk count is the larger of the
-        plan's and ``min_chunks``, which bounds the per-chunk table.
-        """
-        width = self.width_us
-        if self.span_us:
-            width = max(1, min(width, self.span_us // max(1, min_chunks)))
-        col = F.col(c) if isinstance(c, str) else c
-        return F.floor(F.unix_micros(col) / F.lit(width)).cast("bigint")
-
-    @property
-    def needs_chunks(self) -> bool:
-        """False when the whole input fits in one chunk, so no key can be hot."""
-        return self.total_rows is None or self.total_rows > self.rows_per_chunk
-
-    def timestamp_chunks(self, c: Column | str) -> Column | None:
-        """Chunks of a timestamp column, or None (plain per-key windows) when no key can be hot."""
-        return self.of_timestamp(c) if self.needs_chunks else None
-
-    def millis_chunks(self, c: Column | str) -> Column | None:
-        """Chunks of an epoch-millisecond column, or None when no key can be hot."""
-        return self.of_millis(c) if self.needs_chunks else None
-
-    def of_timestamp(self, c: Column | str) -> Column:
-        col = F.col(c) if isinstance(c, str) else c
-        return F.floor(F.unix_micros(col) / F.lit(self.width_us)).cast("bigint")
-
-    def of_millis(self, c: Column | str) -> Column:
-        col = F.col(c) if isinstance(c, str) else c
-        return F.floor(col * F.lit(1000) / F.lit(self.width_us)).cast("bigint")
-
-    @property
-    def hot_rows(self) -> int | None:
-        return (self.rows_per_chunk or None) if self.needs_chunks else None
-
-
-def chunk_plan(raw: DataFrame, ts_col: str, target_rows: int = 400_000,
-               max_chunks: int = 200_000, weight: Column | None = None) -> ChunkPlan:
-    """Choose a chunk width so a chunk holds about ``target_rows`` rows.
-
-    One cheap aggregate over a single column of the raw input (count, min and
-    max) sizes the chunks; the derived frames that are scanned later hold a
-    subset of these rows, so their chunks are no larger.  The chunk count is
-    capped at ``max_chunks``, which bounds every per-chunk table.  ``weight``
-    counts each raw row as that many scanned rows (for instance the words of
-    a line).
+    There are as many ranges as shuffle partitions.  Spark finds their limits by sampling, so outlying clocks
+    don't matter; the rows are written once, so that every later reader sees the same ranges.
     """
-    rows = F.sum(weight).cast("bigint") if weight is not None else F.count(F.col(ts_col))
-    stats = raw.agg(
-        rows.alias("n"),
-        F.min(F.unix_micros(F.col(ts_col))).alias("lo"),
-        F.max(F.unix_micros(F.col(ts_col))).alias("hi"),
-    ).first()
-    n = stats["n"] or 0
-    if n == 0 or stats["lo"] is None:
-        return ChunkPlan(width_us=3_600_000_000, rows_per_chunk=target_rows, total_rows=n)
-    span = max(1, stats["hi"] - stats["lo"] + 1)
-    chunks = min(max_chunks, max(1, math.ceil(n / target_rows)))
-    return ChunkPlan(width_us=max(1, math.ceil(span / chunks)),
-                     rows_per_chunk=max(target_rows, math.ceil(n / chunks)), total_rows=n, span_us=span)
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(count, *order_by).withColumn(out, F.spark_partition_id().cast("bigint")))
 
 
 def _encode_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -153,7 +84,7 @@ def _prepare(df: DataFrame, keys: Sequence[str], chunk: Column | None, hot_rows:
     if keys and hot_rows:
         hot = (staged.groupBy(*enc).agg(F.count(F.lit(1)).alias("_rows"))
                .where(F.col("_rows") > hot_rows).select(*enc, F.lit(True).alias("_hot")))
-        staged = (staged.join(F.broadcast(hot), on=enc, how="left")
+        staged = (staged.join(hot, on=enc, how="left")
                   .withColumn(_CHUNK, F.when(F.col("_hot"), chunk).otherwise(F.lit(0).cast("bigint")))
                   .drop("_hot"))
     else:
@@ -171,7 +102,7 @@ def _across_chunks(enc: Sequence[str]) -> Window:
 
 
 def _attach(staged: DataFrame, per_chunk: DataFrame, enc: Sequence[str]) -> DataFrame:
-    # Without keys the per-chunk table has one row per chunk, at most the chunk cap of the plan.
+    # Without keys the per-chunk table has one row per range.
     side = per_chunk if enc else F.broadcast(per_chunk)
     return staged.join(side, on=[*enc, _CHUNK], how="left")
 
@@ -185,14 +116,14 @@ def running_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
                   chunk: Column | None, out: str = "n", hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row among its key's rows in ``order_by``.
 
-    ``chunk=None`` means no key can be hot: a plain per-key window is used.
+    ``chunk=None`` is for keys that are known to be small: a plain per-key window is used.
     """
     if chunk is None:
         return df.withColumn(out, F.row_number().over(_plain(keys, order_by)).cast("bigint"))
     staged, enc = _prepare(df, keys, chunk, hot_rows)
     local = staged.withColumn("_local", F.row_number().over(_chunk_window(enc, order_by)))
     per_chunk = (
-        staged.groupBy(*enc, _CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
+        local.groupBy(*enc, _CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
         .withColumn("_before", F.coalesce(F.sum("_cnt").over(_across_chunks(enc)), F.lit(0)))
         .drop("_cnt")
     )
@@ -214,7 +145,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
     frame = _chunk_window(enc, order_by).rowsBetween(Window.unboundedPreceding, upper)
     local = staged.withColumn("_local", F.coalesce(F.sum(value).over(frame), F.lit(0)))
     per_chunk = (
-        staged.groupBy(*enc, _CHUNK).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_s"))
+        local.groupBy(*enc, _CHUNK).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_s"))
         .withColumn("_before", F.coalesce(F.sum("_s").over(_across_chunks(enc)), F.lit(0)))
         .drop("_s")
     )
@@ -239,7 +170,7 @@ def running_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
     frame = _chunk_window(enc, order_by).rowsBetween(Window.unboundedPreceding, upper)
     local = staged.withColumn("_local", F.max(value).over(frame))
     per_chunk = (
-        staged.groupBy(*enc, _CHUNK).agg(F.max(value).alias("_m"))
+        local.groupBy(*enc, _CHUNK).agg(F.max(value).alias("_m"))
         .withColumn("_before", F.max("_m").over(_across_chunks(enc)))
         .drop("_m")
     )
@@ -264,7 +195,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
              .withColumn("_lag", F.lag(F.col(value)).over(w)))
     order_struct = F.struct(*_order_cols(order_by))
     per_chunk = (
-        staged.groupBy(*enc, _CHUNK).agg(F.max_by(F.struct(F.col(value).alias("v")), order_struct).alias("_last"))
+        local.groupBy(*enc, _CHUNK).agg(F.max_by(F.struct(F.col(value).alias("v")), order_struct).alias("_last"))
         .withColumn("_prev_chunk", F.last("_last").over(_across_chunks(enc)))
         .select(*enc, _CHUNK, "_prev_chunk")
     )

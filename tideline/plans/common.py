@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tideline.operators.ordered import ChunkPlan, chunk_plan
 from tideline.operators.parsing import (
     parse_login_events,
     parse_roster_lines,
@@ -12,11 +11,11 @@ from tideline.operators.parsing import (
     validate_sensor_feed,
     validate_word_feed,
 )
-from tideline.session import ensure_utc, materialize
+from tideline.session import ensure_utc
 from tideline.sources.tables import read_table, spread_narrow
 
-# Rows a chunk of an ordered scan is meant to hold; inputs no larger than this need no chunks.
-CHUNK_TARGET_ROWS = 400_000
+# Keys with more rows than this are cut into ranges in ordered scans.
+HOT_ROWS = 400_000
 
 # Arrival order of the feeds: the arrival clock, ties broken by topic position.
 FEED_ORDER = ["arrived_at", "feed_offset"]
@@ -34,23 +33,19 @@ def parse_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_narrow(table(spark, data_dir, name))
 
 
-def _shared(df: DataFrame, reuse: bool) -> DataFrame:
-    return materialize(df) if reuse else df
+def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, distinct sensor readings."""
+    return validate_sensor_feed(parse_input(spark, data_dir, "sensor_feed"))[0]
 
 
-def sensor_readings(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
-    """Valid, distinct sensor readings (written once and shared when ``reuse``)."""
-    return _shared(validate_sensor_feed(parse_input(spark, data_dir, "sensor_feed"))[0], reuse)
+def timed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, distinct timed words."""
+    return validate_word_feed(parse_input(spark, data_dir, "word_feed"))[0]
 
 
-def timed_words(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
-    """Valid, distinct timed words (written once and shared when ``reuse``)."""
-    return _shared(validate_word_feed(parse_input(spark, data_dir, "word_feed"))[0], reuse)
-
-
-def browse_events(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
-    """Valid, distinct browse events (written once and shared when ``reuse``)."""
-    return _shared(validate_browse_log(parse_input(spark, data_dir, "browse_log"))[0], reuse)
+def browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, distinct browse events."""
+    return validate_browse_log(parse_input(spark, data_dir, "browse_log"))[0]
 
 
 def students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +53,6 @@ def students(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_roster_lines(parse_input(spark, data_dir, "roster_lines"))[0]
 
 
-def logins(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+def logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login rows once each, with event_ms where event_time is valid."""
-    return _shared(parse_login_events(parse_input(spark, data_dir, "login_events")), reuse)
-
-
-def arrival_chunks(spark: SparkSession, data_dir: str, name: str, clock: str = "arrived_at",
-                   target_rows: int | None = None, weight: Column | None = None) -> ChunkPlan:
-    """Chunk plan over a raw table's arrival clock (one cheap aggregate over its columns).
-
-    ``weight`` counts a raw row as several scanned rows, e.g. a line as its words.
-    """
-    return chunk_plan(table(spark, data_dir, name), clock, target_rows=target_rows or CHUNK_TARGET_ROWS,
-                      weight=weight)
-
-
-def prefix_chunks(spark: SparkSession, plan: ChunkPlan, clock: str = "arrived_at"):
-    """Arrival chunks for unkeyed scans (watermarks): at least four per core."""
-    return plan.prefix_chunks(clock, spark.sparkContext.defaultParallelism * 4)
+    return parse_login_events(parse_input(spark, data_dir, "login_events"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tideline.operators import aggregates, changelog, patterns
 from tideline.operators.ordered import running_count
 from tideline.operators.watermark import arrival_watermark, on_time
-from tideline.plans.common import LOGIN_ORDER, arrival_chunks, logins, prefix_chunks, table
+from tideline.operators.ordered import RANGE, in_ranges
+from tideline.plans import common
+from tideline.plans.common import LOGIN_ORDER, logins, table
 
 LOGIN_DELAY_MS = 2000
 
@@ -36,9 +38,8 @@ def login_event_tumble_counts(spark: SparkSession, data_dir: str, size_ms: int =
     valid rows) marks which rows still count for their window; the view then
     carries the event-time attribute ``ts`` and SQL does the window count.
     """
-    plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
-    valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
-    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, prefix_chunks(spark, plan, "received_at"),
+    valid = in_ranges(logins(spark, data_dir).where(F.col("event_ms").isNotNull()), LOGIN_ORDER)
+    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, F.col(RANGE),
                                LOGIN_DELAY_MS)
     end_ms = (F.floor(F.col("event_ms") / size_ms) + 1) * size_ms
     staged = marked.select("platform", "status", F.timestamp_millis("event_ms").alias("ts"),
@@ -62,9 +63,8 @@ def login_fail_warnings(spark: SparkSession, data_dir: str, within_ms: int = 10_
     Rows whose event time is below the greatest event time of earlier
     arrivals are late and ignored (an in-order watermark).
     """
-    plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
-    valid = logins(spark, data_dir, reuse=True).where(F.col("event_ms").isNotNull())
-    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, prefix_chunks(spark, plan, "received_at"), 0)
+    valid = in_ranges(logins(spark, data_dir).where(F.col("event_ms").isNotNull()), LOGIN_ORDER)
+    marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, F.col(RANGE), 0)
     kept = marked.where(F.col("watermark").isNull() | (F.col("event_ms") >= F.col("watermark")))
     fails = kept.where(F.col("status") == "FAIL").select("uid", "event_ms", "login_id", "event_time")
     pairs = patterns.followed_by_any(fails, fails, ["uid"], "event_ms", "login_id", within_ms,
@@ -81,8 +81,7 @@ def login_fail_warnings(spark: SparkSession, data_dir: str, within_ms: int = 10_
 
 def login_platform_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running LOGIN count per platform as a retract changelog in arrival order."""
-    plan = arrival_chunks(spark, data_dir, "login_events", clock="received_at")
-    login_rows = logins(spark, data_dir, reuse=True).where(F.col("status") == "LOGIN")
+    login_rows = in_ranges(logins(spark, data_dir).where(F.col("status") == "LOGIN"), LOGIN_ORDER)
     counted = running_count(login_rows, ["platform"], LOGIN_ORDER,
-                            plan.timestamp_chunks("received_at"), out="counts", hot_rows=plan.hot_rows)
+                            F.col(RANGE), out="counts", hot_rows=common.HOT_ROWS)
     return changelog.retract_running(counted, "counts", ["login_id"], ["platform"])

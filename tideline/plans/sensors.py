@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tideline.operators import aggregates, alerts, partitioning, transforms, windows
 from tideline.operators.parsing import validate_sensor_feed
 from tideline.operators.watermark import arrival_watermark
-from tideline.plans.common import FEED_ORDER, arrival_chunks, prefix_chunks, sensor_readings, table
+from tideline.operators.ordered import RANGE, in_ranges
+from tideline.plans import common
+from tideline.plans.common import FEED_ORDER, sensor_readings, table
 
 READING_COLUMNS = ["feed_offset", "arrived_at", "sensor_id", "event_ms", "temperature"]
 
@@ -71,19 +73,17 @@ def partition_index_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Readings that exceed the sensor's absolute previous reading by more than ``threshold``."""
-    plan = arrival_chunks(spark, data_dir, "sensor_feed")
-    readings = sensor_readings(spark, data_dir, reuse=True)
-    found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, plan.timestamp_chunks("arrived_at"),
-                               "temperature", threshold=threshold, initial=0.0, hot_rows=plan.hot_rows)
+    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
+    found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, F.col(RANGE),
+                               "temperature", threshold=threshold, initial=0.0, hot_rows=common.HOT_ROWS)
     return found.select("feed_offset", "sensor_id", "event_ms", "temperature", "previous")
 
 
 def sensor_rise_alert(spark: SparkSession, data_dir: str, timer_ms: int = 1000) -> DataFrame:
     """Per sensor, the deadlines at which a rise lasted ``timer_ms`` of arrival clock without a drop."""
-    plan = arrival_chunks(spark, data_dir, "sensor_feed")
-    readings = sensor_readings(spark, data_dir, reuse=True)
-    return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, plan.timestamp_chunks("arrived_at"),
-                              "temperature", clock="arrived_at", timer_ms=timer_ms, hot_rows=plan.hot_rows)
+    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
+    return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, F.col(RANGE),
+                              "temperature", clock="arrived_at", timer_ms=timer_ms, hot_rows=common.HOT_ROWS)
 
 
 def sensor_side_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +95,8 @@ def sensor_side_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_event_window_sums(spark: SparkSession, data_dir: str, size_ms: int = 60_000,
                              delay_ms: int = 2000) -> DataFrame:
     """Per sensor and event-time minute: reading count and temperature sum of on-time readings."""
-    plan = arrival_chunks(spark, data_dir, "sensor_feed")
-    readings = sensor_readings(spark, data_dir, reuse=True)
-    marked = arrival_watermark(readings, "event_ms", FEED_ORDER, prefix_chunks(spark, plan, "arrived_at"), delay_ms)
+    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
+    marked = arrival_watermark(readings, "event_ms", FEED_ORDER, F.col(RANGE), delay_ms)
     return windows.event_window_agg(marked, ["sensor_id"], "event_ms", size_ms, [
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")])
 

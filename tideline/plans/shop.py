@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tideline.functions.time import register_epoch_function
 from tideline.operators import aggregates, changelog, joins, windows
 from tideline.operators.parsing import validate_browse_log
-from tideline.plans.common import arrival_chunks, browse_events, table
+from tideline.operators.ordered import RANGE, in_ranges
+from tideline.plans import common
+from tideline.plans.common import browse_events, table
 
 GOODS_BOUND = 5_000_000
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -86,11 +88,10 @@ def browse_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per user, event and distinct-product counts per session split by 30 minutes of inactivity."""
     fn = register_epoch_function(spark)
-    plan = arrival_chunks(spark, data_dir, "browse_log", clock="received_at")
-    events = browse_events(spark, data_dir, reuse=True) \
-        .withColumn("epoch_ms", F.expr(f"{fn}(event_time)")).where(F.col("epoch_ms").isNotNull())
-    return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, plan.millis_chunks("epoch_ms"), [
-        F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")], hot_rows=plan.hot_rows)
+    events = in_ranges(browse_events(spark, data_dir).withColumn("epoch_ms", F.expr(f"{fn}(event_time)"))
+                       .where(F.col("epoch_ms").isNotNull()), ["epoch_ms"])
+    return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, F.col(RANGE), [
+        F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")], hot_rows=common.HOT_ROWS)
 
 
 def category_distinct_changelog(spark: SparkSession, data_dir: str, view: str = "goods_stream") -> DataFrame:

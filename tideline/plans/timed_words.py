@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import utf16_length
 from tideline.operators import aggregates, transforms, windows
-from tideline.operators.ordered import running_count
+from tideline.operators.ordered import RANGE, in_ranges, running_count
 from tideline.operators.watermark import arrival_watermark, on_time
 from tideline.operators.parsing import validate_word_feed
-from tideline.plans.common import FEED_ORDER, arrival_chunks, prefix_chunks, table, timed_words
+from tideline.plans import common
+from tideline.plans.common import FEED_ORDER, table, timed_words
 
 WORD_DELAY_MS = 2000
 
@@ -27,9 +28,8 @@ def word_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
-    plan = arrival_chunks(spark, data_dir, "word_feed")
-    counted = running_count(timed_words(spark, data_dir, reuse=True), ["word"], FEED_ORDER,
-                            plan.timestamp_chunks("arrived_at"), out="total", hot_rows=plan.hot_rows)
+    counted = running_count(in_ranges(timed_words(spark, data_dir), FEED_ORDER), ["word"], FEED_ORDER, F.col(RANGE),
+                            out="total", hot_rows=common.HOT_ROWS)
     return counted.select("feed_offset", "word", "total")
 
 
@@ -48,35 +48,34 @@ def stream_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "first_offset")
 
 
-def _marked_words(spark: SparkSession, data_dir: str, delay_ms: int = WORD_DELAY_MS):
-    plan = arrival_chunks(spark, data_dir, "word_feed")
-    words = timed_words(spark, data_dir, reuse=True)
-    return arrival_watermark(words, "event_ms", FEED_ORDER, prefix_chunks(spark, plan, "arrived_at"), delay_ms), plan
+def _marked_words(spark: SparkSession, data_dir: str, delay_ms: int = WORD_DELAY_MS) -> DataFrame:
+    words = in_ranges(timed_words(spark, data_dir), FEED_ORDER)
+    return arrival_watermark(words, "event_ms", FEED_ORDER, F.col(RANGE), delay_ms).drop(RANGE)
 
 
 def word_event_tumbling_sets(spark: SparkSession, data_dir: str, size_ms: int = 2000) -> DataFrame:
     """Per word and 2 s event-time window, the distinct event times of on-time records."""
-    marked, _ = _marked_words(spark, data_dir)
+    marked = _marked_words(spark, data_dir)
     return windows.event_window_sets(marked, ["word"], "event_ms", size_ms)
 
 
 def word_event_sliding_sets(spark: SparkSession, data_dir: str, size_ms: int = 4000,
                             slide_ms: int = 2000) -> DataFrame:
     """Per word and 4 s event-time window sliding by 2 s, the distinct event times of on-time records."""
-    marked, _ = _marked_words(spark, data_dir)
+    marked = _marked_words(spark, data_dir)
     return windows.event_window_sets(marked, ["word"], "event_ms", size_ms, slide_ms)
 
 
 def word_event_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 2000) -> DataFrame:
     """Per word, record counts per event-time session (a gap over 2 s starts a new one)."""
-    marked, plan = _marked_words(spark, data_dir)
-    kept = marked.where(on_time("watermark", F.col("event_ms") + F.lit(gap_ms)))
-    return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, plan.millis_chunks("event_ms"),
-                            [F.count(F.lit(1)).alias("counts")], hot_rows=plan.hot_rows)
+    marked = _marked_words(spark, data_dir)
+    kept = in_ranges(marked.where(on_time("watermark", F.col("event_ms") + F.lit(gap_ms))), ["event_ms"])
+    return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, F.col(RANGE),
+                            [F.count(F.lit(1)).alias("counts")], hot_rows=common.HOT_ROWS)
 
 
 def word_lateness_firings(spark: SparkSession, data_dir: str, size_ms: int = 2000,
                           allowed_ms: int = 3000) -> DataFrame:
     """Every emission of 2 s windows that accept late records for 3 s more."""
-    marked, _ = _marked_words(spark, data_dir)
+    marked = _marked_words(spark, data_dir)
     return windows.lateness_firings(marked, ["word"], "event_ms", FEED_ORDER, size_ms, allowed_ms)

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.text import split_words
 from tideline.operators import aggregates, changelog, transforms, windows
-from tideline.operators.ordered import running_count
-from tideline.plans.common import LINE_ORDER, arrival_chunks, parse_input, table
+from tideline.operators.ordered import RANGE, in_ranges, running_count
+from tideline.plans import common
+from tideline.plans.common import LINE_ORDER, parse_input, table
 from tideline.sinks.files import write_text_lines
 from tideline.sources.files import text_scan
 
 
 
-def _token_chunks(spark: SparkSession, data_dir: str):
-    """Chunk plan over the arrival clock of lines, counting each line as its number of words."""
-    return arrival_chunks(spark, data_dir, "text_lines", weight=F.size(split_words(F.col("value"))))
+def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all lines, with the range of arrival that their line falls into."""
+    lines = in_ranges(parse_input(spark, data_dir, "text_lines").select(*LINE_ORDER, "value"), LINE_ORDER)
+    return transforms.explode_words(lines, keep=["line_id", "arrived_at", RANGE])
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +57,8 @@ def reduce_group_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with its running count per word in (arrived_at, line_id, pos) order."""
-    plan = _token_chunks(spark, data_dir)
-    tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return running_count(tokens, ["word"], [*LINE_ORDER, "pos"], plan.timestamp_chunks("arrived_at"), out="counts",
-                         hot_rows=plan.hot_rows)
+    return running_count(_tokens(spark, data_dir), ["word"], [*LINE_ORDER, "pos"], F.col(RANGE), out="counts",
+                         hot_rows=common.HOT_ROWS)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,18 +84,14 @@ def word_count_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tumbling_word_sums(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
     """Per word, the sum of every complete block of ``size`` occurrences."""
-    plan = _token_chunks(spark, data_dir)
-    tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return windows.count_tumbling(tokens, ["word"], [*LINE_ORDER, "pos"], plan.timestamp_chunks("arrived_at"), size,
-                                  hot_rows=plan.hot_rows)
+    return windows.count_tumbling(_tokens(spark, data_dir), ["word"], [*LINE_ORDER, "pos"], F.col(RANGE), size,
+                                  hot_rows=common.HOT_ROWS)
 
 
 def count_sliding_word_sums(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
     """Per word, on every ``slide``-th occurrence, the sum over the last ``size`` occurrences."""
-    plan = _token_chunks(spark, data_dir)
-    tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
-    return windows.count_sliding(tokens, ["word"], [*LINE_ORDER, "pos"], plan.timestamp_chunks("arrived_at"),
-                                 size, slide, hot_rows=plan.hot_rows)
+    return windows.count_sliding(_tokens(spark, data_dir), ["word"], [*LINE_ORDER, "pos"], F.col(RANGE),
+                                 size, slide, hot_rows=common.HOT_ROWS)
 
 
 def _clock_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
