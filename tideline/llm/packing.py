@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tideline.llm.tokens import portions, read_definition, worker_encoder
+from tideline.llm.tokens import read_definition, text_parts, worker_encoder
 
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
           "ids binary")
@@ -76,7 +76,7 @@ def cut(tokens: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end: int = 2,
-                   block_tokens: int = 8_000_000) -> DataFrame:
+                   block_tokens: int = 4_000_000) -> DataFrame:
     """Pack every document's token ids into sequences of at most ``window`` tokens.
 
     Each text (null counts as empty) is encoded with the tokenizer file at ``tokenizer`` and ends with the id
@@ -116,10 +116,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end
             names, ids, held = [], [], 0
 
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for a, b in portions(np.array([len(t) for t in texts]), 4_000_000):
-                new = encoder.encode(texts[a:b], end)
-                names += batch["doc_id"][a:b].to_pylist()
+            for part, texts in text_parts(batch):
+                new = encoder.encode(texts, end)
+                names += part["doc_id"].to_pylist()
                 ids += new
                 held += sum(map(len, new)) // 4
                 if held >= block_tokens:

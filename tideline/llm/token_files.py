@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tideline.llm.tokens import portions, read_definition, worker_encoder
+from tideline.llm.tokens import read_definition, text_parts, worker_encoder
 from tideline.session import shared_folder
 
 #: Bits of an id's chunks, lowest first; together 32.  Chunks are stored in whole bytes.
@@ -112,12 +112,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
         encoder = worker_encoder(tokenizer, definition.value)
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for a, b in portions(np.array([len(t) for t in texts]), 4_000_000):
-                ids = [np.frombuffer(x, "<u4") for x in encoder.encode(texts[a:b], end)]
+            for part, texts in text_parts(batch):
+                ids = [np.frombuffer(x, "<u4") for x in encoder.encode(texts, end)]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(a, b - a), pa.array(np.full(b - a, shard, np.int32)),
+                    [part["doc_id"], pa.array(np.full(len(ids), shard, np.int32)),
                      pa.array(before + np.cumsum(sizes) - sizes), pa.array(sizes),
                      pa.array([encode_ids(x) for x in ids], pa.binary())],
                     ["doc_id", "shard", "shard_start", "n_tokens", "codes"])

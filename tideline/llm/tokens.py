@@ -11,10 +11,13 @@ import os
 import re
 import string
 import sys
+from collections.abc import Iterator
 from itertools import chain
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Where a worker process keeps its vocabularies between tasks (Spark reuses workers).
 _SHELF = "tideline_worker_vocabularies"
@@ -45,7 +48,7 @@ class WordEncoder:
     tells their ids apart again.
     """
 
-    def __init__(self, definition: str, most_words: int = 800_000):
+    def __init__(self, definition: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
@@ -109,6 +112,13 @@ def worker_encoder(key: str, definition: str) -> WordEncoder:
     return shelf[key]
 
 
+def text_parts(batch: pa.RecordBatch, most: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """A batch in parts of about ``most`` bytes of its binary column ``text``, with the texts of each part."""
+    for a, b in portions(pc.binary_length(batch["text"]).to_numpy(), most):
+        part = batch.slice(a, b - a)
+        yield part, part["text"].to_pylist()
+
+
 def portions(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
     """Cut a row of items into runs whose sizes add up to about ``most`` (one item at least)."""
     if not len(sizes):
