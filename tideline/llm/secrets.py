@@ -50,11 +50,11 @@ def secret_candidates(documents: DataFrame, path: str | None = None) -> DataFram
     """
     rows = (documents.where("text is not null")
             .select("doc_id", (F.col(path) if path else F.lit("")).cast("string").alias("path"), "text",
-                    F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
+                    F.monotonically_increasing_id().alias("row"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
             .where(F.size("found") > 0)
             .withColumn("gaps", F.split("text", CANDIDATE, -1)))
     sized = rows.select(
-        "doc_id", "path", F.monotonically_increasing_id().alias("row"),
+        "doc_id", "path", "row",
         F.posexplode(F.arrays_zip("found", F.slice("gaps", 1, F.size("found")).alias("gap"),
                                   F.slice("gaps", 2, F.size("found")).alias("next"))).alias("place", "f"))
     found = materialize(sized.select(
