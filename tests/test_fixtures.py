@@ -53,7 +53,7 @@ def test_inner_join_pairs(spark):
     right = collection_source(spark, [("java", 1), ("spark", 1), ("hive", 1)], "w string, b int")
     got = sorted(rows(joins.inner_join(left, right, "w"), "w", "a", "b"))
     assert got == [("java", 4, 1), ("spark", 2, 1)]
-    assert sorted(rows(joins.inner_join(left, right, "w", small_right_rows=1), "w")) == [("java",), ("spark",)]
+    assert sorted(rows(joins.inner_join(left, right, "w"), "w")) == [("java",), ("spark",)]
 
 
 def test_layout_operators_keep_rows(spark):

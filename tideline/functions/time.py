@@ -25,7 +25,7 @@ def lenient_epoch_millis(c: Column | str) -> Column:
     first_of_year = F.make_date(year, F.lit(1), F.lit(1))
     date = F.date_add(F.add_months(first_of_year, month - 1), day - 1)
     seconds = F.unix_date(date).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
-    ok = F.coalesce(s.rlike(DATETIME_PATTERN), F.lit(False)) & (year >= 1)
+    ok = F.coalesce(s.rlike(DATETIME_PATTERN), F.lit(False))
     return F.when(ok, seconds * 1000).otherwise(F.lit(None).cast("bigint"))
 
 
@@ -34,7 +34,6 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING)
 RETURNS BIGINT
 RETURN CASE
   WHEN s RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\\\z'
-       AND CAST(substr(s, 1, 4) AS INT) >= 1
   THEN (CAST(unix_date(date_add(add_months(make_date(CAST(substr(s, 1, 4) AS INT), 1, 1),
                                            CAST(substr(s, 6, 2) AS INT) - 1),
                                 CAST(substr(s, 9, 2) AS INT) - 1)) AS BIGINT) * 86400
@@ -55,6 +54,18 @@ def register_epoch_function(spark: SparkSession, name: str = "to_epoch_millis")
     return name
 
 
+# Epoch milliseconds of the years 1 to 9999, which every reader of a timestamp can hold.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def millis_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds as a Spark timestamp."""
-    return F.timestamp_millis(F.col(c) if isinstance(c, str) else c)
+    """Epoch milliseconds as a Spark timestamp; null outside the years 1 to 9999."""
+    ms = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_millis(F.when(ms.between(FIRST_MILLIS, LAST_MILLIS), ms))
+
+
+def seconds_text_to_timestamp(c: Column | str) -> Column:
+    """Digits counting epoch seconds as a Spark timestamp; null for other text and outside the years 1 to 9999."""
+    s = F.col(c) if isinstance(c, str) else c
+    seconds = F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
+    return F.timestamp_seconds(F.when(seconds <= LAST_MILLIS // 1000, seconds))

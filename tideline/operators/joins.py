@@ -1,22 +1,13 @@
-"""Equi-joins, broadcasting a side only after its size has been checked."""
+"""Equi-joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """Inner equi-join emitting every matching pair.
 
-    The row count is measured, not assumed, so a dimension table that grows
-    past the bound silently falls back to a sort-merge join.
+    No side is forced to be broadcast: adaptive execution does so by the bytes it measures.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def inner_join(left: DataFrame, right: DataFrame, on, small_right_rows: int | None = 1_000_000) -> DataFrame:
-    """Inner equi-join emitting every matching pair; the right side is broadcast if checked small."""
-    side = bounded_broadcast(right, small_right_rows) if small_right_rows else right
-    return left.join(side, on=on, how="inner")
+    return left.join(right, on=on, how="inner")

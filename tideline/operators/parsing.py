@@ -9,6 +9,8 @@ field never crosses the network for a valid record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,20 @@ from tideline.functions.text import (
 )
 
 
-def _once(df: DataFrame, key: str, dedupe: bool) -> DataFrame:
-    """One row per ``key`` (redelivered copies repeat the whole record), unless the caller already did it."""
-    return df.dropDuplicates([key]) if dedupe else df
+def _once(df: DataFrame, keys: Sequence[str], dedupe: bool) -> DataFrame:
+    """One row per ``keys`` (redelivered copies repeat the whole record), unless the caller already did it."""
+    return df.dropDuplicates(list(keys)) if dedupe else df
+
+
+def _set_aside(raw: DataFrame, keys: Sequence[str], text: str, fields: Sequence[Column], checks, dedupe: bool) -> DataFrame:
+    """The records that fail a check, once each, with the reason.
+
+    Copies of a record are identical, so the few bad ones are picked out first and only they are shuffled.  The
+    fields are computed by a generator, which keeps the filter from computing them again for every check.
+    """
+    bad = (raw.select(*keys, text, F.inline(F.array(F.struct(*fields)))).where(~_all_pass(*checks))
+           .select(*keys, text, _first_failure(*checks).alias("reason")))
+    return _once(bad, keys, dedupe)
 
 
 def _all_pass(*checks: tuple[Column, str]) -> Column:
@@ -44,11 +57,13 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def validate_sensor_feed(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def validate_sensor_feed(raw: DataFrame, dedupe: bool = True, keys: Sequence[str] = ("feed_offset",)) -> tuple[DataFrame, DataFrame]:
     """Tab-separated ``sensor_id, event_ms, temperature`` records to typed readings.
 
     With ``dedupe=False`` the input must already hold each record once (a
-    stream deduplicated with a watermark, for instance).
+    stream deduplicated with a watermark, for instance).  ``keys`` identify a
+    record; a topic of several partitions needs ``partition`` among them, and
+    both outputs keep them.
 
     Fields are trimmed of characters up to U+0020; fields after the third are
     ignored; sensor ids keep their case.  Valid columns: feed_offset,
@@ -67,24 +82,19 @@ def validate_sensor_feed(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame
         (is_decimal_text("_f3"), "temperature is not a finite number"),
     )
     valid = (
-        _once(raw.select("feed_offset", "arrived_at", *fields), "feed_offset", dedupe)
+        _once(raw.select(*keys, "arrived_at", *fields), keys, dedupe)
         .where(_all_pass(*checks))
         .select(
-            "feed_offset", "arrived_at",
+            *keys, "arrived_at",
             F.col("_f1").alias("sensor_id"),
             F.col("_f2").cast("bigint").alias("event_ms"),
             F.col("_f3").cast("double").alias("temperature"),
         )
     )
-    quarantine = (
-        _once(raw.select("feed_offset", "value", *fields), "feed_offset", dedupe)
-        .where(~_all_pass(*checks))
-        .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
-    )
-    return valid, quarantine
+    return valid, _set_aside(raw, keys, "value", fields, checks, dedupe)
 
 
-def validate_word_feed(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def validate_word_feed(raw: DataFrame, dedupe: bool = True, keys: Sequence[str] = ("feed_offset",)) -> tuple[DataFrame, DataFrame]:
     """``word<SPACE>event_ms`` records to typed timed words.
 
     Split at single spaces, trailing empty pieces dropped, nothing trimmed: a
@@ -98,16 +108,11 @@ def validate_word_feed(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
         (is_signed_long_text("_t"), "event time is not an integer"),
     )
     valid = (
-        _once(raw.select("feed_offset", "arrived_at", *fields), "feed_offset", dedupe)
+        _once(raw.select(*keys, "arrived_at", *fields), keys, dedupe)
         .where(_all_pass(*checks))
-        .select("feed_offset", "arrived_at", F.col("_w").alias("word"), F.col("_t").cast("bigint").alias("event_ms"))
-    )
-    quarantine = (
-        _once(raw.select("feed_offset", "value", *fields), "feed_offset", dedupe)
-        .where(~_all_pass(*checks))
-        .select("feed_offset", "value", _first_failure(*checks).alias("reason"))
+        .select(*keys, "arrived_at", F.col("_w").alias("word"), F.col("_t").cast("bigint").alias("event_ms"))
     )
-    return valid, quarantine
+    return valid, _set_aside(raw, keys, "value", fields, checks, dedupe)
 
 
 def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -121,23 +126,26 @@ def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
     Each line is parsed once (to Spark's binary variant) in a projection; the
     extracted fields and their JSON types are deduplicated and then checked.
     """
-    vv = F.try_parse_json(F.col("json"))
+    # The parser stops after one value, so the line stands in an array: only one whole object puts the 0 second.
+    vv = F.try_parse_json(F.concat(F.lit("["), F.col("json"), F.lit(",0]")))
 
     def kind(field: str) -> Column:
-        return F.schema_of_variant(F.variant_get(vv, f"$.{field}", "variant"))
+        return F.schema_of_variant(F.try_variant_get(vv, f"$[0].{field}", "variant"))
 
     def text(field: str) -> Column:
-        return F.try_variant_get(vv, f"$.{field}", "string")
+        return F.try_variant_get(vv, f"$[0].{field}", "string")
 
     trimmed = jvm_trim(F.col("json"))
     fields = [
         (vv.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-         & F.schema_of_variant(vv).startswith("OBJECT")).alias("_obj"),
+         & F.schema_of_variant(F.try_variant_get(vv, "$[0]", "variant")).startswith("OBJECT")
+         & F.coalesce(F.try_variant_get(vv, "$[1]", "string") == "0", F.lit(False))
+         & F.try_variant_get(vv, "$[2]", "variant").isNull()).alias("_obj"),
         kind("userID").alias("_uk"), text("userID").alias("_u"),
         kind("eventTime").alias("_tk"), text("eventTime").alias("_t"),
         kind("eventType").alias("_ek"), text("eventType").alias("_e"),
         kind("productID").alias("_pk"), text("productID").alias("_p"),
-        kind("productPrice").alias("_prk"), F.try_variant_get(vv, "$.productPrice", "double").alias("_pr"),
+        kind("productPrice").alias("_prk"), F.try_variant_get(vv, "$[0].productPrice", "double").alias("_pr"),
     ]
     uk, prk = F.col("_uk"), F.col("_prk")
     user_ok = F.when(uk == "BIGINT", F.col("_u").try_cast("int").isNotNull()).when(
@@ -152,7 +160,7 @@ def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
         (price_ok, "productPrice is not a number"),
     )
     valid = (
-        _once(raw.select("log_id", "received_at", *fields), "log_id", dedupe)
+        _once(raw.select("log_id", "received_at", *fields), ["log_id"], dedupe)
         .where(_all_pass(*checks))
         .select(
             "log_id", "received_at",
@@ -163,12 +171,7 @@ def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
             F.col("_pr").alias("product_price"),
         )
     )
-    quarantine = (
-        _once(raw.select("log_id", "json", *fields), "log_id", dedupe)
-        .where(~_all_pass(*checks))
-        .select("log_id", "json", _first_failure(*checks).alias("reason"))
-    )
-    return valid, quarantine
+    return valid, _set_aside(raw, ["log_id"], "json", fields, checks, dedupe)
 
 
 def parse_roster_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ def arrival_watermark(df: DataFrame, event_ms: str, arrival_order: Sequence[str]
                       delay_ms: int, out: str = "watermark") -> DataFrame:
     """Add ``out``: greatest ``event_ms`` of strictly earlier arrivals, minus ``delay_ms``."""
     prior = running_max(df, [], arrival_order, chunk, event_ms, out="_prior_max", inclusive=False)
-    return prior.withColumn(out, F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")
+    return prior.withColumn(out, F.try_subtract(F.col("_prior_max"), F.lit(delay_ms))).drop("_prior_max")
 
 
 def on_time(watermark: Column | str, window_end_ms: Column | str) -> Column:
@@ -37,5 +37,5 @@ def lateness_class(watermark: Column | str, window_end_ms: Column | str, allowed
     wm = F.col(watermark) if isinstance(watermark, str) else watermark
     end = F.col(window_end_ms) if isinstance(window_end_ms, str) else window_end_ms
     return (F.when(on_time(wm, end), F.lit("on_time"))
-            .when(wm < end - 1 + F.lit(allowed_ms), F.lit("late"))
+            .when(F.coalesce(F.try_subtract(wm, F.lit(allowed_ms)) < end - 1, F.lit(True)), F.lit("late"))
             .otherwise(F.lit("dropped")))

@@ -13,29 +13,34 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.time import millis_to_timestamp
 from tideline.operators.ordered import _CHUNK, _encode_keys, _prepare, running_count, running_sum
 from tideline.operators.watermark import lateness_class, on_time
 
 
 def assign_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int | None = None,
                    start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
-    """One row per (row, window containing it): ``ceil(size / slide)`` windows when sliding."""
+    """One row per (row, window containing it): ``ceil(size / slide)`` windows when sliding.
+
+    Windows whose limits don't fit 64 bits are left out.  Window limits outside the years 1 to 9999 become null
+    timestamps in the jobs' results.
+    """
     slide = slide_ms or size_ms
     t = F.col(ts_ms)
-    last_k = F.floor(t / F.lit(slide))
-    first_k = F.floor((t - F.lit(size_ms)) / F.lit(slide)) + 1
+    latest = F.try_subtract(t, F.pmod(t, F.lit(slide)))
     if slide == size_ms:
-        ks = last_k
-        staged = df.withColumn("_k", ks)
+        staged = df.withColumn(start, latest)
     else:
-        staged = df.withColumn("_k", F.explode(F.sequence(first_k, last_k)))
-    return (staged.withColumn(start, F.col("_k") * F.lit(slide))
-            .withColumn(end, F.col("_k") * F.lit(slide) + F.lit(size_ms)).drop("_k"))
+        steps = F.sequence(F.lit(0), F.lit(-(-size_ms // slide) - 1))
+        staged = (df.withColumn(start, F.explode(F.transform(
+            steps, lambda i: F.try_subtract(latest, i.cast("bigint") * slide))))
+            .where(t - F.col(start) < size_ms))
+    return staged.withColumn(end, F.try_add(F.col(start), F.lit(size_ms))).where(F.col(end).isNotNull())
 
 
 def _bounds(df: DataFrame, start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
-    return (df.withColumn("window_start", F.timestamp_millis(F.col(start)))
-            .withColumn("window_end", F.timestamp_millis(F.col(end))))
+    return (df.withColumn("window_start", millis_to_timestamp(F.col(start)))
+            .withColumn("window_end", millis_to_timestamp(F.col(end))))
 
 
 def event_window_sets(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
@@ -119,9 +124,13 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
     """
     pad = gap_ms if end_pad_ms is None else end_pad_ms
     t = F.col(ts_ms)
+
+    def apart(later: Column, earlier: Column) -> Column:
+        return F.coalesce(F.try_subtract(later, earlier) > gap_ms, F.lit(True))  # null: too far for 64 bits
+
     if chunk is None:
         w = Window.partitionBy(*keys).orderBy(t, F.col(tiebreak))
-        starts = F.when(F.lag(t).over(w).isNull() | (t - F.lag(t).over(w) > gap_ms), t)
+        starts = F.when(F.lag(t).over(w).isNull() | (apart(t, F.lag(t).over(w))), t)
         assigned = df.withColumn("_start", starts).withColumn(
             "_session", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     else:
@@ -129,7 +138,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
         w = Window.partitionBy(*enc, _CHUNK).orderBy(t, F.col(tiebreak))
         local = (staged.withColumn("_rn", F.row_number().over(w))
                  .withColumn("_lag", F.lag(t).over(w))
-                 .withColumn("_start_local", F.when((F.col("_rn") > 1) & (t - F.col("_lag") > gap_ms), t))
+                 .withColumn("_start_local", F.when((F.col("_rn") > 1) & (apart(t, F.col("_lag"))), t))
                  .withColumn("_latest_local", F.max("_start_local").over(
                      w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
         across = (Window.partitionBy(*enc) if enc else Window.partitionBy()).orderBy(_CHUNK)
@@ -137,7 +146,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
                                                     F.max("_start_local").alias("_chunk_latest"))
                    .withColumn("_prev_last", F.lag("_last").over(across))
                    .withColumn("_first_starts",
-                               F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_ms))
+                               F.col("_prev_last").isNull() | (apart(F.col("_first"), F.col("_prev_last"))))
                    .withColumn("_chunk_start", F.greatest(F.when(F.col("_first_starts"), F.col("_first")),
                                                           F.col("_chunk_latest")))
                    .withColumn("_carried", F.max("_chunk_start").over(
@@ -149,8 +158,8 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str, gap_
         assigned = joined.withColumn("_session", session)
     grouped = assigned.groupBy(*keys, "_session").agg(F.max(ts_ms).alias("_last_ts"), *aggs)
     names = [c for c in grouped.columns if c not in (*keys, "_session", "_last_ts")]
-    return grouped.select(*keys, F.timestamp_millis("_session").alias("session_start"),
-                          F.timestamp_millis(F.col("_last_ts") + F.lit(pad)).alias("session_end"), *names)
+    return grouped.select(*keys, millis_to_timestamp("_session").alias("session_start"),
+                          millis_to_timestamp(F.try_add(F.col("_last_ts"), F.lit(pad))).alias("session_end"), *names)
 
 
 def count_tumbling(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column | None, size: int,

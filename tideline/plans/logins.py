@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.time import millis_to_timestamp
 from tideline.operators import aggregates, changelog, patterns
 from tideline.operators.ordered import running_count
 from tideline.operators.watermark import arrival_watermark, on_time
@@ -41,8 +42,8 @@ def login_event_tumble_counts(spark: SparkSession, data_dir: str, size_ms: int =
     valid = in_ranges(logins(spark, data_dir).where(F.col("event_ms").isNotNull()), LOGIN_ORDER)
     marked = arrival_watermark(valid, "event_ms", LOGIN_ORDER, F.col(RANGE),
                                LOGIN_DELAY_MS)
-    end_ms = (F.floor(F.col("event_ms") / size_ms) + 1) * size_ms
-    staged = marked.select("platform", "status", F.timestamp_millis("event_ms").alias("ts"),
+    end_ms = F.try_add(F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms)), F.lit(size_ms))
+    staged = marked.select("platform", "status", millis_to_timestamp("event_ms").alias("ts"),
                            on_time("watermark", end_ms).alias("counted"))
     staged.createOrReplaceTempView(view)
     return spark.sql(WINDOW_COUNT_SQL.format(view=view, size=f"{size_ms} milliseconds"))

@@ -12,7 +12,6 @@ from tideline.operators.ordered import RANGE, in_ranges
 from tideline.plans import common
 from tideline.plans.common import browse_events, table
 
-GOODS_BOUND = 5_000_000
 SESSION_GAP_MS = 30 * 60 * 1000
 
 # Goods per category, most first.
@@ -70,7 +69,7 @@ def inner_join_browse_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (browse event, goods row) pair the event's product id names."""
     events = _with_goods_id(browse_events(spark, data_dir)).where(F.col("goods_id").isNotNull())
     goods = table(spark, data_dir, "goods").select("goods_id", "brand", "category")
-    joined = joins.inner_join(events, goods, on="goods_id", small_right_rows=GOODS_BOUND)
+    joined = joins.inner_join(events, goods, on="goods_id")
     return joined.select("log_id", "user_id", "product_id", "goods_id", "brand", "category")
 
 
@@ -79,7 +78,7 @@ def browse_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     buys = _with_goods_id(browse_events(spark, data_dir).where(F.col("event_type") == "buy")) \
         .where(F.col("goods_id").isNotNull())
     goods = table(spark, data_dir, "goods").select("goods_id", "category")
-    joined = joins.inner_join(buys, goods, on="goods_id", small_right_rows=GOODS_BOUND)
+    joined = joins.inner_join(buys, goods, on="goods_id")
     return (joined.groupBy("category")
             .agg(F.sum("product_price").alias("revenue"), F.count(F.lit(1)).alias("purchases"))
             .orderBy(F.desc_nulls_last("revenue")))

@@ -69,7 +69,7 @@ def word_event_sliding_sets(spark: SparkSession, data_dir: str, size_ms: int = 4
 def word_event_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 2000) -> DataFrame:
     """Per word, record counts per event-time session (a gap over 2 s starts a new one)."""
     marked = _marked_words(spark, data_dir)
-    kept = in_ranges(marked.where(on_time("watermark", F.col("event_ms") + F.lit(gap_ms))), ["event_ms"])
+    kept = in_ranges(marked.where(on_time("watermark", F.try_add(F.col("event_ms"), F.lit(gap_ms)))), ["event_ms"])
     return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, F.col(RANGE),
                             [F.count(F.lit(1)).alias("counts")], hot_rows=common.HOT_ROWS)
 

@@ -19,8 +19,8 @@ def tap(df: DataFrame, label: str, rows: int = 20) -> DataFrame:
 
 
 def console_stream(df: DataFrame, label: str, checkpoint: str, output_mode: str = "append",
-                   trigger: str = "1 second") -> StreamingQuery:
-    """Print every micro-batch of a stream, labelled; a tap is its own query reading the source again."""
-    return (labelled(df, label).writeStream.format("console").option("truncate", "false")
+                   trigger: str = "1 second", rows: int = 2**31 - 1) -> StreamingQuery:
+    """Print every micro-batch of a stream (up to ``rows`` rows of each), labelled; a tap is its own query reading the source again."""
+    return (labelled(df, label).writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
             .option("checkpointLocation", checkpoint).outputMode(output_mode)
             .trigger(processingTime=trigger).start())

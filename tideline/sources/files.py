@@ -30,11 +30,12 @@ ROSTER_CSV_SCHEMA = "id int, name string, age int, gender string, course string,
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str = ROSTER_CSV_SCHEMA, sep: str = "|",
-             header: bool = True, mode: str = "DROPMALFORMED") -> DataFrame:
+             header: bool = True, mode: str = "PERMISSIVE") -> DataFrame:
     """Typed rows of delimited files, skipping each file's header line.
 
     Quotes are not special: fields are taken as written.  ``mode`` follows
-    Spark's CSV reader (``FAILFAST`` fails on the first bad line).
+    Spark's CSV reader: by default fields that don't parse become null,
+    ``DROPMALFORMED`` leaves their lines out, ``FAILFAST`` fails on the first.
     """
     return (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
             .option("quote", "\u0000").option("mode", mode).option("ignoreLeadingWhiteSpace", "false")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.time import millis_to_timestamp, seconds_text_to_timestamp
 from tideline.operators import changelog
 from tideline.operators.parsing import validate_sensor_feed, validate_word_feed
 from tideline.operators.transforms import explode_words, temperature_routes
@@ -108,7 +109,7 @@ def event_window_sets(words: DataFrame, size: str = "2 seconds", slide: str | No
     Spark moves the watermark once per micro-batch, so rows that a per-record
     watermark would call late can still count here.
     """
-    timed = words.withColumn("event_ts", F.timestamp_millis("event_ms")).withWatermark("event_ts", delay)
+    timed = words.withColumn("event_ts", millis_to_timestamp("event_ms")).withWatermark("event_ts", delay)
     win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
     return (timed.groupBy("word", win.alias("w")).agg(F.sort_array(F.collect_set("event_ms")).alias("ts_set"))
             .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts_set"))
@@ -116,7 +117,7 @@ def event_window_sets(words: DataFrame, size: str = "2 seconds", slide: str | No
 
 def event_sessions(words: DataFrame, gap: str = "2 seconds", delay: str = "2 seconds") -> DataFrame:
     """Per word, record counts per event-time session, emitted when the session closes."""
-    timed = words.withColumn("event_ts", F.timestamp_millis("event_ms")).withWatermark("event_ts", delay)
+    timed = words.withColumn("event_ts", millis_to_timestamp("event_ms")).withWatermark("event_ts", delay)
     return (timed.groupBy("word", F.session_window("event_ts", gap).alias("s"))
             .agg(F.count(F.lit(1)).alias("counts"))
             .select("word", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "counts"))
@@ -141,7 +142,7 @@ def lateness_window_sets(words: DataFrame, size: str = "2 seconds", delay: str =
     dropped from state once the watermark passes its end plus the lateness.
     """
     total_ms = _millis(delay) + _millis(lateness)
-    timed = words.withColumn("event_ts", F.timestamp_millis("event_ms")) \
+    timed = words.withColumn("event_ts", millis_to_timestamp("event_ms")) \
         .withWatermark("event_ts", f"{total_ms} milliseconds")
     return (timed.groupBy("word", F.window("event_ts", size).alias("w"))
             .agg(F.sort_array(F.collect_set("event_ms")).alias("ts_set"))
@@ -173,7 +174,7 @@ def login_window_counts(logins: DataFrame, size: str = "2 seconds", delay: str =
     """
     digits = F.coalesce(F.col("event_time").rlike(r"^[0-9]+\z"), F.lit(False))
     timed = (logins.where(digits)
-             .select("platform", "status", F.timestamp_millis(F.col("event_time").cast("bigint") * 1000).alias("ts"))
+             .select("platform", "status", seconds_text_to_timestamp("event_time").alias("ts"))
              .withWatermark("ts", delay))
     timed.createOrReplaceTempView(view)
     return timed.sparkSession.sql(LOGIN_WINDOW_SQL.format(view=view, size=size))
@@ -181,7 +182,7 @@ def login_window_counts(logins: DataFrame, size: str = "2 seconds", delay: str =
 
 def sensor_window_sums(readings: DataFrame, size: str = "1 minute", delay: str = "2 seconds") -> DataFrame:
     """Per sensor and event-time window, reading count and temperature sum, appended as windows close."""
-    timed = readings.withColumn("event_ts", F.timestamp_millis("event_ms")).withWatermark("event_ts", delay)
+    timed = readings.withColumn("event_ts", millis_to_timestamp("event_ms")).withWatermark("event_ts", delay)
     return (timed.groupBy("sensor_id", F.window("event_ts", size).alias("w"))
             .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum"))
             .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -225,7 +226,7 @@ def failure_pairs(logins: DataFrame, within_ms: int = 10_000, delay: str = "10 s
     digits = F.coalesce(F.col("event_time").rlike(r"^[0-9]+\z"), F.lit(False))
     fails = (logins.where(digits & (F.col("status") == "FAIL"))
              .select("uid", "login_id", "event_time",
-                     F.timestamp_millis(F.col("event_time").cast("bigint") * 1000).alias("ts"))
+                     seconds_text_to_timestamp("event_time").alias("ts"))
              .withColumn("bucket", F.floor(F.unix_millis("ts") / F.lit(within_ms)))
              .withWatermark("ts", delay))
     first = fails.select(*[F.col(c).alias(f"a_{c}") for c in fails.columns])
