@@ -76,8 +76,8 @@ def test_sensor_rise_alert_matches_model_on_feed(spark, data_root):
 def test_sensor_rise_alert_chunked_matches_model(spark, data_root, monkeypatch):
     from tideline.plans import common
 
-    # A low target makes the busiest sensors hot and cuts the feed into many chunks.
-    monkeypatch.setattr(common, "CHUNK_TARGET_ROWS", 300)
+    # A low target makes the busiest sensors hot, so that they are cut at every range.
+    monkeypatch.setattr(common, "HOT_ROWS", 300)
     data_dir = os.path.join(data_root, "sf0.01")
     readings = sensors.sensor_feed_validate(spark, data_dir).select(
         "sensor_id", F.unix_micros("arrived_at").alias("us"), "feed_offset", "temperature").collect()

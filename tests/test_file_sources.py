@@ -33,8 +33,9 @@ def test_csv_reader_keeps_well_formed_rows(spark, scratch_dir):
     # Made-up students; the second row's age is malformed on purpose.
     with open(os.path.join(scratch_dir, "a.csv"), "w") as fh:
         fh.write("id|name|age|gender|course|score\n1|Ann|21|F|art|90\n2|Bo|20yrs|M|math|70\n")
-    rows = csv_scan(spark, scratch_dir).where(F.col("id").isNotNull()).collect()
+    rows = csv_scan(spark, scratch_dir, mode="DROPMALFORMED").where(F.col("id").isNotNull()).collect()
     assert [(r.id, r.name, r.age) for r in rows] == [(1, "Ann", 21)]
+    assert [(r.id, r.name, r.age) for r in csv_scan(spark, scratch_dir).collect()] == [(1, "Ann", 21), (2, "Bo", None)]
 
 
 def test_line_numbers_follow_the_file_across_splits(spark, scratch_dir):
