@@ -48,7 +48,7 @@ class WordEncoder:
     tells their ids apart again.
     """
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, most_words: int = 500_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
@@ -71,12 +71,18 @@ class WordEncoder:
         texts = {w: w.decode("utf-8", "replace") for w in words}
         texts = {w: t.lower() for w, t in texts.items() if t and _LETTERS.fullmatch(t)}
         distinct = list(set(texts.values()))
+        found: dict[str, bytes] = {}
+        for first in range(0, len(distinct), 10_000):
+            found |= self._letter_ids(distinct[first:first + 10_000])
+        self._known.update((w, found[t]) for w, t in texts.items() if t in found)
+
+    def _letter_ids(self, distinct: list[str]) -> dict[str, bytes]:
         ids = np.array(self._letters.encode_batch_fast([" ".join(distinct)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self._ends[ids]) + 1
-        if len(ends) == len(distinct):  # else the vocabulary doesn't mark every word's end
-            data, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
-            found = {t: data[a:b] for t, a, b in zip(distinct, edges, edges[1:])}
-            self._known.update((w, found[t]) for w, t in texts.items())
+        if len(ends) != len(distinct):  # the vocabulary doesn't mark every word's end
+            return {}
+        data, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return {t: data[a:b] for t, a, b in zip(distinct, edges, edges[1:])}
 
     def _learn(self, words: set[bytes]) -> None:
         known = self._known
