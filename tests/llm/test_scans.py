@@ -30,6 +30,8 @@ def test_signatures_name_the_most_telling_license(spark):
     cases = {"SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl", "licensed under the GNU Lesser General Public License": "lgpl",
              "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Permission is hereby granted, free of charge, to any person "
              "obtaining a copy": "mit", "see https://www.apache.org/licenses/LICENSE-2.0": "apache",
+             "License: MIT": "mit", "license: gpl-3.0": "gpl", '{"license": "mit"}': "mit", "license='Apache-2.0'": "apache",
+             "SPDX-License-Identifier:MIT": "mit", "the OpenRAIL terms": "openrail", "Mozilla Public License v2.0": "mpl",
              "a limited amount of prose": None, "the committee met": None}
     got = license_mentions(table(spark, list(enumerate(cases)))).collect()
     assert {r.doc_id: {d.label for d in r.detections} for r in got} == {

@@ -66,7 +66,7 @@ STATEMENTS = (
     ("grant", r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{name}", 0.95, "under"),
     ("version", r"{name},? v(?:ersion |er\. ?|\.? ?)[0-9]+(?:\.[0-9]+)*", 0.9, ""),
     ("address", r"{url}", 0.9, "/"),
-    ("field", r"licen[sc]e ?[:=] ?[\"']?(?:{spdx}|{name})", 0.85, "licen"),
+    ("field", r"licen[sc]e[\"']? ?[:=] ?[\"']?(?:{spdx}|{name})", 0.85, "licen"),
     ("mention", r"{name}", 0.6, ""),
 )
 
@@ -101,13 +101,18 @@ class Rule:
     keyword: bytes
 
 
+def _any_blanks(pattern: str) -> str:
+    """The pattern with any white space where it has a blank, and any or none where the blank is optional."""
+    return pattern.replace(" ?", r"\s*").replace(" ", r"\s+")
+
+
 def signature_rules() -> list[Rule]:
     """All rules, the most telling first: every statement about every family, then the rest."""
     made = [(label, name, pattern.format(spdx=spdx, name=words, url=url), sure, keyword)
             for name, pattern, sure, keyword in STATEMENTS for label, words, spdx, url in FAMILIES]
     made += [(label, "statement", pattern, sure, keyword) for label, pattern, sure, keyword in OTHER_RULES]
     made.sort(key=lambda r: -r[3])
-    return [Rule(label, name, re.compile(rb"(?<!%s)(?:%s)(?![0-9a-z\x80-\xff-])" % (_IN_WORD, pattern.replace(" ", r"\s+").encode())
+    return [Rule(label, name, re.compile(rb"(?<!%s)(?:%s)(?![0-9a-z\x80-\xff-])" % (_IN_WORD, _any_blanks(pattern).encode())
                                          if name != "address" else pattern.encode()), sure, keyword.encode())
             for label, name, pattern, sure, keyword in made]
 
