@@ -1,9 +1,11 @@
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, prose, table
-from tideline.llm.licenses import PHRASES, license_mentions, outermost, signature_rules
+from tideline.llm.licenses import _GATE, PHRASES, license_mentions, outermost, signature_rules
 from tideline.llm.secrets import findings_known_by_form, judged_secrets, secret_candidates
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -40,6 +42,27 @@ def test_signatures_name_the_most_telling_license(spark):
     assert outermost([(2, 5, 9), (1, 0, 9), (3, 0, 20), (4, 30, 40), (5, 8, 12)]) == [(1, 0, 9), (5, 8, 12), (4, 30, 40)]
 
 
+def test_line_breaks_between_words_hide_no_license(spark):
+    cases = {"Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+             "Permission to use, copy, modify, and/or distribute this software": "isc",
+             "Redistribution and use in source and binary forms": "bsd", "released into the public domain": "public-domain",
+             "All rights reserved": "proprietary", "proprietary and confidential": "proprietary", "under CC BY 4.0": "cc-by",
+             "Creative Commons Zero": "cc0", "Open RAIL": "openrail"}
+    got = license_mentions(table(spark, [(i, t.replace(" ", "\n  ")) for i, t in enumerate(cases)])).collect()
+    assert {r.doc_id: {d.label for d in r.detections} for r in got} == {i: {label} for i, label in enumerate(cases.values())}
+
+
+def test_every_text_that_a_rule_matches_is_searched():
+    for rule in signature_rules():
+        @settings(max_examples=8, derandomize=True, database=None, deadline=None)
+        @given(st.from_regex(rule.pattern, fullmatch=True))
+        def searched(text):
+            for spaced in (text, re.sub(rb"\s+", b"\n  ", text)):
+                assert rule.keyword in spaced and _GATE.search(spaced), (rule, spaced)
+
+        searched()
+
+
 def test_secrets_are_told_from_numbers(spark):
     # Keys, passwords and numbers made up for the test.
     rows = list(ODD)

@@ -31,12 +31,12 @@ FAMILIES = (
     ("epl", r"eclipse public licen[sc]e", r"epl-[0-9.]+", r"eclipse\.org/legal/epl"),
     ("cddl", r"common development and distribution licen[sc]e", r"cddl-[0-9.]+", r"opensource\.org/licenses/cddl"),
     ("eupl", r"european union public licen[sc]e", r"eupl-[0-9.]+", r"joinup\.ec\.europa\.eu/[\w/]*eupl"),
-    ("cc-by", r"(?:cc[ -]by|creative commons attribution)", r"cc-by-[0-9.]+", r"creativecommons\.org/licenses/by/"),
-    ("cc-by-sa", r"(?:cc[ -]by-sa|creative commons attribution-sharealike)", r"cc-by-sa-[0-9.]+", r"creativecommons\.org/licenses/by-sa/"),
-    ("cc-by-nc", r"(?:cc[ -]by-nc|creative commons attribution-noncommercial)", r"cc-by-nc-[0-9.]+", r"creativecommons\.org/licenses/by-nc/"),
-    ("cc-by-nd", r"(?:cc[ -]by-nd|creative commons attribution-noderiv(?:ative)?s)", r"cc-by-nd-[0-9.]+", r"creativecommons\.org/licenses/by-nd/"),
-    ("cc-by-nc-sa", r"(?:cc[ -]by-nc-sa|creative commons attribution-noncommercial-sharealike)", r"cc-by-nc-sa-[0-9.]+", r"creativecommons\.org/licenses/by-nc-sa/"),
-    ("cc-by-nc-nd", r"(?:cc[ -]by-nc-nd|creative commons attribution-noncommercial-noderiv(?:ative)?s)", r"cc-by-nc-nd-[0-9.]+", r"creativecommons\.org/licenses/by-nc-nd/"),
+    ("cc-by", r"(?:cc(?: |-)by|creative commons attribution)", r"cc-by-[0-9.]+", r"creativecommons\.org/licenses/by/"),
+    ("cc-by-sa", r"(?:cc(?: |-)by-sa|creative commons attribution-sharealike)", r"cc-by-sa-[0-9.]+", r"creativecommons\.org/licenses/by-sa/"),
+    ("cc-by-nc", r"(?:cc(?: |-)by-nc|creative commons attribution-noncommercial)", r"cc-by-nc-[0-9.]+", r"creativecommons\.org/licenses/by-nc/"),
+    ("cc-by-nd", r"(?:cc(?: |-)by-nd|creative commons attribution-noderiv(?:ative)?s)", r"cc-by-nd-[0-9.]+", r"creativecommons\.org/licenses/by-nd/"),
+    ("cc-by-nc-sa", r"(?:cc(?: |-)by-nc-sa|creative commons attribution-noncommercial-sharealike)", r"cc-by-nc-sa-[0-9.]+", r"creativecommons\.org/licenses/by-nc-sa/"),
+    ("cc-by-nc-nd", r"(?:cc(?: |-)by-nc-nd|creative commons attribution-noncommercial-noderiv(?:ative)?s)", r"cc-by-nc-nd-[0-9.]+", r"creativecommons\.org/licenses/by-nc-nd/"),
     ("cc0", r"(?:cc0|creative commons zero)", r"cc0-1\.0", r"creativecommons\.org/publicdomain/zero"),
     ("unlicense", r"the unlicense", r"unlicense", r"unlicense\.org"),
     ("wtfpl", r"(?:wtfpl|do what the fuck you want to public licen[sc]e)", r"wtfpl", r"wtfpl\.net"),
@@ -65,7 +65,7 @@ STATEMENTS = (
     ("tag", r"spdx-license-identifier: ?{spdx}", 1.0, "spdx"),
     ("grant", r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{name}", 0.95, "under"),
     ("version", r"{name},? v(?:ersion |er\. ?|\.? ?)[0-9]+(?:\.[0-9]+)*", 0.9, ""),
-    ("address", r"{url}", 0.9, "/"),
+    ("address", r"{url}", 0.9, "."),
     ("field", r"licen[sc]e[\"']? ?[:=] ?[\"']?(?:{spdx}|{name})", 0.85, "licen"),
     ("mention", r"{name}", 0.6, ""),
 )
@@ -73,16 +73,16 @@ STATEMENTS = (
 #: Statements that belong to no family, in order of preference.
 OTHER_RULES = (
     ("proprietary", r"all rights reserved", 0.5, "reserved"),
-    ("public-domain", r"(?:dedicated to|released into|in) the public domain", 0.8, "public domain"),
+    ("public-domain", r"(?:dedicated to|released into|in) the public domain", 0.8, "domain"),
     ("proprietary", r"proprietary and confidential", 0.8, "proprietary"),
-    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", 0.95, "hereby granted"),
-    ("isc", r"permission to use, copy, modify, and/?(?:or)? distribute this software", 0.85, "permission to use"),
-    ("bsd", r"redistribution and use in source and binary forms", 0.95, "redistribution and use"),
+    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", 0.95, "granted"),
+    ("isc", r"permission to use, copy, modify, and/?(?:or)? distribute this software", 0.85, "permission"),
+    ("bsd", r"redistribution and use in source and binary forms", 0.95, "redistribution"),
 )
 
 #: Texts without any of these hold no match of any rule.
-_GATE = re.compile(rb"licen[sc]|spdx|cc[ -]?by|cc0|gpl|gfdl|creative commons|public domain|wtfpl|open ?rail|\.org/|\.net/|"
-                   rb"\.com/|\.co/|\.eu/|all rights reserved|proprietary and|permission |redistribution and")
+_GATE = re.compile(rb"licen[sc]|spdx|cc(?:\s+|-)by|cc0|gpl|gfdl|creative\s+commons|public\s+domain|wtfpl|open\s*rail|\.org/|"
+                   rb"\.net/|\.com/|\.co/|\.eu/|all\s+rights\s+reserved|proprietary\s+and|permission\s|redistribution\s+and")
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
