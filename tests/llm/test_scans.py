@@ -82,3 +82,20 @@ def test_secrets_are_told_from_numbers(spark):
     assert judged_secrets(none, findings_known_by_form(none)).count() == 0
     alike = findings_known_by_form(found).where(F.col("label") == 1)
     assert judged_secrets(found, alike).where("not secret").count() == 0
+
+
+def test_named_values_of_any_form_are_judged(spark):
+    # Passwords and settings made up for the test.
+    cases = {'password = "hunter2"': "hunter2", "DB_PASSWORD=Tr!cky#9$x": "Tr!cky#9$x", "pwd: s3cr@t!, then": "s3cr@t!",
+             'passphrase: "correct horse battery staple"': "correct horse battery staple", "api_key='only-letters'": "only-letters",
+             '{"user": "kim", "password":"a\\"b c"}': 'a\\"b c', "Server=db;Password=p;w,d;User=kim": "p;w,d",
+             "BACKUP_2024_PASSWORD_1   =   kiwi": "kiwi", "token = " + "ä!" * 20_000: "ä!" * 20_000, "password=ab\"c.": 'ab"c'}
+    nothing = ['password = ""', "the password is long", "author: Kim", "a = b", "password:\nuser: kim", "12:30 or x = 5"]
+    ordinary = [(200 + i, f"{prose(i, 9)} {i * 104729 + 10 ** 15} {prose(i, 5)} token = None, secret=${{SECRET_{i}}}") for i in range(60)]
+    rows = list(enumerate(cases)) + [(100 + i, t) for i, t in enumerate(nothing)] + ordinary
+    found = secret_candidates(table(spark, rows))
+    judged = judged_secrets(found, findings_known_by_form(found)).collect()
+    texts = dict(rows)
+    assert all(texts[r.doc_id][r.start:r.start + len(r.finding)] == r.finding for r in judged)
+    assert {i: v for i, v in enumerate(cases.values())} == {r.doc_id: r.finding for r in judged if r.doc_id < 100 and r.secret}
+    assert not [r for r in judged if 100 <= r.doc_id < 200] and not [r for r in judged if r.doc_id >= 200 and r.secret]

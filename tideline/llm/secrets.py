@@ -14,10 +14,25 @@ from pyspark.sql import functions as F
 from tideline.session import materialize
 
 #: A run of 16 or more characters as keys and hashes have them, with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+
+#: The place right after a credential's name and = or :, and after the value's opening quote.  The first two conditions
+#: only save time.
+AFTER_NAME = (r"(?<=[:=>\h\"'`])(?<=[:=>]\h{0,20}[\"'`]?)"
+              r"(?<=(?i:secret|token|passw(?:or)?d|passphrase|passcode|pass(?![a-z])|pwd|api.?key|access.?key|private.?key|"
+              r"auth(?!or)|credential)[\w.-]{0,40}[\"'`]?\]?\h{0,20}(?:=>|:=|={1,3}|:)\h{0,20}[\"'`]?)")
+
+#: A value in quotes ends at the closing quote.  One without ends at white space, or where the next setting begins;
+#: closing brackets and punctuation at its end belong to the text around it.  Possessive repeats need no stack.
+VALUE = (r"(?:(?<=\")(?:\\.|[^\"\\\r\n])++(?=\")|(?<=')(?:\\.|[^'\\\r\n])++(?=')|(?<=`)[^`\r\n]++(?=`)|"
+         r"(?![\"'`=:>]|[{\[(]++(?:\s|[\"'`]|\w{1,40}+\h?[:=]|$))"
+         r"(?:(?![\"'`]?[.,;)\]}>]{0,3}(?:\s|$)|[\"'`][,;:)\]}>]|[;&,][\w.-]{1,40}+=)\S)++)")
+
+CANDIDATE = f"{AFTER_NAME}{VALUE}|{KEY_RUN}"
 
 #: Words that stand beside credentials, and beside strings that only look like them.
-SECRET_WORDS = r"(?i)(?:secret|token|passw(?:or)?d|pwd|api.?key|access.?key|auth|bearer|credential|private)"
+SECRET_WORDS = (r"(?i)(?:secret|token|passw(?:or)?d|passphrase|passcode|pass(?![a-z])|pwd|api.?key|access.?key|auth|bearer|"
+                r"credential|private)")
 HARMLESS_WORDS = r"(?i)(?:sha-?[0-9]*|md5|commit|checksum|digest|etag|uuid|version|isbn|card|phone|tel|order|example|sample)"
 
 #: Words of identifiers and placeholders; a string made of them is no random key.
@@ -33,18 +48,24 @@ DICTIONARY = ("access account admin alpha api app auth base beta bucket build ca
               "update upload user utils value version view virtual web width window worker write your").split()
 
 FEATURES = ("length", "runs", "turns", "variety", "digits", "dictionary", "in_path", "test_path", "assigned", "quoted",
-            "secret_word", "harmless_word")
+            "secret_word", "harmless_word", "stand_in")
 
 #: Findings whose nature their form gives away: issued keys and named passwords, against plain numbers and identifiers.
 KNOWN_SECRET = (r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|AIza[0-9A-Za-z_-]{35}|xox[abprs]-[0-9A-Za-z-]{10,}|"
                 r"sk_live_[0-9A-Za-z]{16,})$")
 KNOWN_HARMLESS = r"^(?:[0-9_+/-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[A-Za-z]+(?:[_/-][A-Za-z]+)+[_/-]?[0-9]{1,4})$"
-NAMED_SECRET = r"(?i)(?:secret|token|passw(?:or)?d|api_?key)[\"']?\s{0,2}[:=]\s{0,2}[\"']?$"
+#: What stands where a credential would: variables, calls, types, empty values and masks.
+STAND_IN = (r"(?i)^(?:[$%<{].*|[\w.]+[(\[].*|(?:os|env|process|self|this|config|settings|args)\..*|[*x.•-]+|"
+            r"none|null|nil|undefined|true|false|str|string|text|bytes|int|optional|required|any)$")
+NAMED_SECRET = r"(?i)(?:secret|token|passw(?:or)?d|api_?key)(?:_?[0-9]{1,4})?[\"']?\s{0,20}[:=]\s{0,20}[\"']?$"
 
 
 def secret_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Every string in the texts that might be a credential, with its surroundings and features.
 
+    These are the values, of any length and characters, given to names such as ``password``, and anywhere else runs of
+    16 or more characters as keys have them.  A value with blanks counts as a whole if it is in quotes.
+
     Returns ``doc_id``, ``start`` (characters before it), ``finding``, ``before`` and ``after`` (up to 40 and 20
     characters) and the columns of ``FEATURES``.  ``path`` names a column that says where a text comes from.
     """
@@ -56,9 +77,11 @@ def secret_candidates(documents: DataFrame, path: str | None = None) -> DataFram
     sized = rows.select(
         "doc_id", "path", "row",
         F.posexplode(F.arrays_zip("found", F.slice("gaps", 1, F.size("found")).alias("gap"),
+                                  F.slice(F.concat(F.array(F.lit("")), F.transform("found", lambda f: F.right(f, F.lit(40)))),
+                                          1, F.size("found")).alias("last"),
                                   F.slice("gaps", 2, F.size("found")).alias("next"))).alias("place", "f"))
     found = materialize(sized.select(
-        "doc_id", "path", "row", "place", F.col("f.found").alias("finding"), F.right("f.gap", F.lit(40)).alias("before"),
+        "doc_id", "path", "row", "place", F.col("f.found").alias("finding"), F.right(F.concat("f.last", F.right("f.gap", F.lit(40))), F.lit(40)).alias("before"),
         F.left("f.next", F.lit(20)).alias("after"), F.length("f.gap").alias("gap")))
     so_far = Window.partitionBy("row").orderBy("place")
     found = found.withColumn("start", F.sum(F.col("gap") + F.length("finding")).over(so_far) - F.length("finding"))
@@ -81,15 +104,16 @@ def secret_candidates(documents: DataFrame, path: str | None = None) -> DataFram
         (1 - share(F.length(left))).alias("dictionary"),
         F.greatest(has("finding", "/.*/"), has("before", r"(?:/|\.\w{2,4}[?#])$")).alias("in_path"),
         F.coalesce(has("path", "(?i)test|example|fixture|docs?/|mock"), F.lit(0.0)).alias("test_path"),
-        has("before", r"[\w\"'][:=]\s?[\"']?$|\w\s[:=]\s[\"']?$").alias("assigned"), has("before", "[\"'`]$").alias("quoted"),
+        has("before", r"[\w\"'`\]]\s*[:=]>?\s*[\"'`]?$").alias("assigned"), has("before", "[\"'`]$").alias("quoted"),
         has("before", SECRET_WORDS).alias("secret_word"),
-        F.greatest(has("before", HARMLESS_WORDS), has("after", HARMLESS_WORDS)).alias("harmless_word"))
+        F.greatest(has("before", HARMLESS_WORDS), has("after", HARMLESS_WORDS)).alias("harmless_word"),
+        has("finding", STAND_IN).alias("stand_in"))
 
 
 def findings_known_by_form(candidates: DataFrame) -> DataFrame:
     """The candidates whose form or name settles what they are, with ``label`` 1 (secret) or 0."""
-    label = (F.when(F.col("finding").rlike(KNOWN_SECRET) | F.col("before").rlike(NAMED_SECRET), 1.0)
-             .when(F.col("finding").rlike(KNOWN_HARMLESS), 0.0))
+    label = (F.when(F.col("finding").rlike(KNOWN_SECRET), 1.0).when(F.col("finding").rlike(STAND_IN), 0.0)
+             .when(F.col("before").rlike(NAMED_SECRET), 1.0).when(F.col("finding").rlike(KNOWN_HARMLESS), 0.0))
     return candidates.withColumn("label", label).where("label is not null")
 
 
