@@ -69,3 +69,12 @@ def test_spans_and_redaction_in_a_table(spark):
     assert sum(len(r.s["all"]) > len(r.s.fixed) for r in got) >= 20
     empty = learn_spans(table(spark, []))
     assert df.limit(0).select(redactor(spark, empty)(df.text)).count() == 0
+
+
+def test_the_words_before_a_number_decide_between_equal_forms(spark):
+    for phones, orders in ((20, 80), (80, 20)):
+        rows = [(i, f"{prose(i, 9)} phone 030{1234567 + i} {prose(i, 3)}") for i in range(phones)] \
+            + [(100 + i, f"{prose(i, 9)} order 030{1234567 + i} {prose(i, 3)}") for i in range(orders)]
+        df = table(spark, rows)
+        got = df.select("doc_id", redactor(spark, learn_spans(df))(df.text).alias("clean")).collect()
+        assert {r.doc_id for r in got if "<number>" in r.clean} == set(range(phones))

@@ -42,7 +42,7 @@ _CONTACT_BEFORE = re.compile(rf"(?i)\b(?:{'|'.join(CONTACT_WORDS)})\b[^\n]{{0,12
 _OTHER_BEFORE = re.compile(rf"(?i)\b(?:{'|'.join(OTHER_WORDS)})\b[^\n]{{0,6}}$")
 
 #: How many values each feature of a span has; a linear weight is learnt for each.
-FEATURES = (len(KINDS), 25, 8, 11, 4, 4)
+FEATURES = (len(KINDS), 25, 8, 11, 4, 4, 2, 2)
 LABELERS = 8
 
 
@@ -125,13 +125,14 @@ def votes(text: str, span: Span) -> list[int]:
 def features(text: str, span: Span) -> list[int]:
     """A span's features, as one small number each (see ``FEATURES``)."""
     kind, a, b = span
-    digits = _digits(text[a:b])
+    digits, before = _digits(text[a:b]), text[max(0, a - 40):a]
 
     def beside(c: str) -> int:
         return 0 if not c or c.isspace() else 1 if c.isalnum() else 2 if c in "=\"'/#_" else 3
 
     return [KINDS.index(kind), min(len(digits), 24), min(len(re.findall(r"[ ().-]+", text[a:b])), 7),
-            min(len(set(digits)), 10), beside(text[a - 1:a] if a else ""), beside(text[b:b + 1])]
+            min(len(set(digits)), 10), beside(text[a - 1:a] if a else ""), beside(text[b:b + 1]),
+            int(bool(_CONTACT_BEFORE.search(before))), int(bool(_OTHER_BEFORE.search(before)))]
 
 
 def _code(values: list[int], sizes: tuple[int, ...]) -> int:
