@@ -205,3 +205,22 @@ def previous_value(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
         first_prev = first_prev.otherwise(F.lit(default))
     result = joined.withColumn(out, F.when(F.col("_rn") == 1, first_prev).otherwise(F.col("_lag")))
     return _drop_enc(result.drop("_rn", "_lag", "_prev_chunk"), enc)
+
+
+def numbered(df: DataFrame, order_by: Sequence[str | Column], out: str = "position") -> DataFrame:
+    """Add ``out``: each row's 1-based position in the order of the whole table, with no task that sees all rows.
+
+    Rows are dealt out by ranges, sorted there and written once; one row per range tells how many rows lie before
+    it.  ``order_by`` should leave no ties, or rows that tie may change places from run to run.
+    """
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = _order_cols(order_by)
+    # The generated number holds the range in its upper bits and the row's place in the range in the lower 33.
+    placed = materialize(df.repartitionByRange(count, *order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id())
+                         .withColumn("_part", F.shiftright("_place", 33)))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(before), "_part").withColumn(out, F.col("_before") + place + 1)
+            .drop("_part", "_place", "_before"))
