@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.decontaminate import benchmark_passages
 from tideline.llm.embeddings import linked_vectors
+from tideline.llm.importance import resampled
 from tideline.llm.licenses import license_mentions
 from tideline.llm.packing import crc32, pack_documents
 from tideline.llm.personal_data import learn_spans, span_finder
@@ -121,3 +122,8 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     candidates = materialize(secret_candidates(read(spark, data_dir, "documents"), path="source"))
     return judged_secrets(candidates, findings_known_by_form(candidates))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those worded like the benchmark being likelier to be drawn."""
+    return resampled(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
