@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck_connection
 from tideline.operators.ordered import RANGE, in_ranges
-from tideline.plans import common, logins, sensors, shop, timed_words, words
+from tideline.plans import common, logins, persons, sensors, shop, timed_words, words
 from tideline.plans.statements import statement
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (logins.login_fail_warnings, "login_failure_pairs"),
     (logins.login_platform_changelog, "platform_login_retractions"),
     (shop.browse_user_sessions, "browse_sessions"),
+    (logins.platform_online_peak, "platform_sessions"),
+    (persons.person_history, "person_versions"),
 ]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.text import split_words
@@ -60,6 +60,15 @@ def last_write_wins(df: DataFrame, keys: Sequence[str], value: str, order_by: st
     return df.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order_by)).alias(value))
 
 
+def top_ranked(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], most: int, out: str = "rank") -> DataFrame:
+    """Per key, the first ``most`` rows in ``order_by`` with their rank from 1.
+
+    Spark keeps only each task's first rows of a key before the shuffle, so a hot key sends few rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return df.withColumn(out, place).where(F.col(out) <= most)
+
+
 def reduce_pairwise(df: DataFrame, keys: Sequence[str], value: str, fn, value_type: str,
                     out: str | None = None) -> DataFrame:
     """Reduce each key's values with a user function of two values (associative, like a sum).

@@ -1,6 +1,6 @@
-"""Two-step event patterns: every pair of matching events within a time horizon.
+"""Event patterns: pairs of matching events within a time horizon, and steps taken in a given order.
 
-``first`` followed by any later ``second`` of the same key less than
+Pairs are ``first`` followed by any later ``second`` of the same key less than
 ``within_ms`` after it, whatever lies between (rows may be reused across
 matches).  Expressed as an equi-join on (key, time bucket): each candidate
 second event is copied into its own bucket and the previous one, so a pair is
@@ -10,12 +10,14 @@ inherently as large as the number of pairs.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.ordered import _encode_keys
+from tideline.session import materialize
 
 
 def followed_by_any(first: DataFrame, second: DataFrame, keys: Sequence[str], ts_ms: str, tiebreak: str,
@@ -43,3 +45,21 @@ def followed_by_any(first: DataFrame, second: DataFrame, keys: Sequence[str], ts
 def pattern_rows(pairs: DataFrame, projection: Sequence[Column]) -> DataFrame:
     """Turn each match into an output row (the select step of a pattern)."""
     return pairs.select(*projection)
+
+
+def ordered_steps(df: DataFrame, keys: Sequence[str], step: str, order_by: Sequence[str], steps: Sequence[str],
+                  out: str = "reached") -> DataFrame:
+    """Per key, one row for each of ``steps`` reached: the step's number from 1.
+
+    A step is reached if such an event comes after the earliest event that reached the step before; others may lie in
+    between.  Each step needs only the earliest event of the step before, so no list of a key's events is built.
+    """
+    events, enc = _encode_keys(materialize(df.select(*keys, step, F.struct(*order_by).alias("_at"))), keys)
+    reached, found = None, []
+    for number, name in enumerate(steps, 1):
+        rows = events.where(F.col(step) == name)
+        if reached is not None:
+            rows = rows.join(reached.select(*enc, F.col("_at").alias("_since")), enc).where("_at > _since")
+        reached = rows.groupBy(*enc, *keys).agg(F.min("_at").alias("_at"))
+        found.append(reached.select(*keys, F.lit(number).alias(out)))
+    return reduce(DataFrame.unionByName, found)

@@ -70,6 +70,21 @@ def event_window_agg(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: in
     return _bounds(agg).select(*keys, "window_start", "window_end", *names)
 
 
+def sliding_counts(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int, slide_ms: int,
+                   out: str = "counts") -> DataFrame:
+    """Rows per key and sliding window (``window_start_ms``), each row counted once.
+
+    Windows are made of panes as long as the slide, so only one count per key and pane is copied into the windows
+    that hold the pane, not every row.  ``size_ms`` must be a multiple of ``slide_ms``.
+    """
+    if size_ms % slide_ms:
+        raise ValueError("the window length must be a multiple of the slide")
+    pane = F.try_subtract(F.col(ts_ms), F.pmod(F.col(ts_ms), F.lit(slide_ms))).alias("_pane")
+    panes = df.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("_rows"))
+    return (assign_windows(panes, "_pane", size_ms, slide_ms).groupBy("window_start_ms", *keys)
+            .agg(F.sum("_rows").alias(out)))
+
+
 def lateness_firings(df: DataFrame, keys: Sequence[str], ts_ms: str, arrival_order: Sequence[str],
                      size_ms: int, allowed_ms: int, watermark: str = "watermark") -> DataFrame:
     """Every emission of windows that stay open ``allowed_ms`` for late rows.

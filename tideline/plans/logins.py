@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import millis_to_timestamp
-from tideline.operators import aggregates, changelog, patterns
+from tideline.operators import aggregates, changelog, intervals, patterns
 from tideline.operators.ordered import running_count
 from tideline.operators.watermark import arrival_watermark, on_time
 from tideline.operators.ordered import RANGE, in_ranges
 from tideline.plans import common
 from tideline.plans.common import LOGIN_ORDER, logins, table
+from tideline.session import materialize
 
 LOGIN_DELAY_MS = 2000
 
@@ -86,3 +87,25 @@ def login_platform_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = running_count(login_rows, ["platform"], LOGIN_ORDER,
                             F.col(RANGE), out="counts", hot_rows=common.HOT_ROWS)
     return changelog.retract_running(counted, "counts", ["login_id"], ["platform"])
+
+
+def platform_online_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform: sessions from login to logout, the seconds spent online, and when most users were online at once.
+
+    A login opens a session unless the user has one open on the platform; the next logout ends it.
+    """
+    seconds = F.col("event_ms") / F.lit(1000)
+    used = (logins(spark, data_dir).where(F.col("status").isin("LOGIN", "LOGOUT") & (seconds <= 2147483647))
+            .select("platform", "uid", "login_id", "status", seconds.cast("bigint").alias("at")))
+    steps = materialize(intervals.opened_and_closed(used, ["platform", "uid"], ["at", "login_id"], F.col("status") == "LOGIN",
+                                                    hot_rows=common.HOT_ROWS))
+    at, start = F.col("at"), F.col("step") == 1
+    # Ends minus starts is the time online, but for a session that never ended, whose start must not count.
+    unended = F.when(F.sum("step") > 0, F.max(F.when(start, at))).otherwise(0)
+    users = steps.groupBy("platform", "uid").agg(F.count_if(start).alias("sessions"),
+                                                 (unended - F.sum(at * F.col("step"))).alias("online"))
+    totals = users.groupBy("platform").agg(F.sum("sessions").alias("sessions"), F.sum("online").alias("online_seconds"))
+    peaks = intervals.greatest_overlap(steps, ["platform"], "at", most="peak_users", first="peak", hot_rows=common.HOT_ROWS)
+    return (totals.unionByName(peaks, allowMissingColumns=True).groupBy("platform")
+            .agg(*(F.max(c).alias(c) for c in ["sessions", "online_seconds", "peak_users", "peak"]))
+            .withColumn("peak_at", F.timestamp_seconds("peak")).drop("peak"))

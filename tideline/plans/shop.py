@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import register_epoch_function
-from tideline.operators import aggregates, changelog, joins, windows
+from tideline.operators import aggregates, changelog, joins, pairs, patterns, windows
 from tideline.operators.parsing import validate_browse_log
 from tideline.operators.ordered import RANGE, in_ranges
 from tideline.plans import common
@@ -84,11 +84,16 @@ def browse_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.desc_nulls_last("revenue")))
 
 
+def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid browse events whose date-time text can be read, with it as ``epoch_ms``."""
+    fn = register_epoch_function(spark)
+    return (browse_events(spark, data_dir).withColumn("epoch_ms", F.expr(f"{fn}(event_time)"))
+            .where(F.col("epoch_ms").isNotNull()))
+
+
 def browse_user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per user, event and distinct-product counts per session split by 30 minutes of inactivity."""
-    fn = register_epoch_function(spark)
-    events = in_ranges(browse_events(spark, data_dir).withColumn("epoch_ms", F.expr(f"{fn}(event_time)"))
-                       .where(F.col("epoch_ms").isNotNull()), ["epoch_ms"])
+    events = in_ranges(timed_events(spark, data_dir), ["epoch_ms"])
     return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, F.col(RANGE), [
         F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")], hot_rows=common.HOT_ROWS)
 
@@ -107,3 +112,31 @@ def hash_field_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     writes = table(spark, data_dir, "kv_updates").where(F.col("value").isNotNull())
     return aggregates.last_write_wins(writes, ["hash_name", "field"], "value", "update_id")
+
+
+def products_also_bought(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """For each product, the ten others that most of its buyers also bought, for recommendations."""
+    buys = browse_events(spark, data_dir).where(F.col("event_type") == "buy")
+    together = pairs.pair_counts(buys, "user_id", "product_id", out="users")
+    ranked = aggregates.top_ranked(together, ["product_id"], [F.desc("users"), F.asc("also_product_id")], most)
+    return ranked.select("product_id", "rank", "also_product_id", "users")
+
+
+def trending_products(spark: SparkSession, data_dir: str, most: int = 3, size_ms: int = 3_600_000,
+                      slide_ms: int = 300_000) -> DataFrame:
+    """The three most viewed products of each hour, renewed every five minutes, for a shop's front page."""
+    viewed = timed_events(spark, data_dir).where(F.col("event_type") == "browse")
+    views = windows.sliding_counts(viewed, ["product_id"], "epoch_ms", size_ms, slide_ms, out="views")
+    ranked = aggregates.top_ranked(views, ["window_start_ms"], [F.desc("views"), F.asc("product_id")], most)
+    return ranked.select("window_start_ms", "rank", "product_id", "views")
+
+
+def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per goods category, how many users browsed, then put something in the cart, then bought: where buyers are lost."""
+    events = _with_goods_id(timed_events(spark, data_dir)).where(F.col("goods_id").isNotNull())
+    goods = table(spark, data_dir, "goods").select("goods_id", "category")
+    placed = joins.inner_join(events, goods, on="goods_id")
+    reached = patterns.ordered_steps(placed, ["user_id", "category"], "event_type", ["epoch_ms", "log_id"],
+                                     ["browse", "cart", "buy"])
+    return reached.groupBy("category").agg(*(F.count_if(F.col("reached") == i).alias(name) for i, name in enumerate(
+        ["browsed_users", "carted_users", "bought_users"], 1)))

@@ -1,11 +1,13 @@
 """Standalone SQL statements of what the jobs return, kept in ``plans/sql/<name>.sql``.
 
 Each statement is written for DuckDB over views named after the tables; the
-test suite runs it next to the Spark job and compares the two results.
+test suite runs it next to the Spark job and compares the two results.  Where a
+statement names another one as ``@name``, that one's text takes its place.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -14,8 +16,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 @cache
 def statement(name: str) -> str:
-    """Text of ``plans/sql/<name>.sql``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """Text of ``plans/sql/<name>.sql``, complete in itself."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return re.sub(r"@(\w+)", lambda used: f"(\n{statement(used[1])})", text)
 
 
 def names() -> list[str]:
