@@ -20,6 +20,7 @@ CASES = [
     (timed_words.word_event_sessions, "word_time_sessions"),
     (timed_words.word_lateness_firings, "word_lateness_emissions"),
     (sensors.sensor_jump_alert, "temperature_jumps"),
+    (sensors.sensor_outages, "sensor_silences"),
     (sensors.sensor_event_window_sums, "sensor_minute_sums"),
     (logins.login_event_tumble_counts, "login_event_window_counts"),
     (logins.login_fail_warnings, "login_failure_pairs"),

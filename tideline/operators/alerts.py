@@ -114,3 +114,18 @@ def rise_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chu
         .otherwise(F.col("_state.fired"))
     return (folded.select("_key", F.explode(final).alias("_alert"))
             .select(*[F.col(f"_key.{k}").alias(k) for k in keys], F.timestamp_micros("_alert").alias(out)))
+
+
+def silence_alerts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], chunk: Column | None, clock: str, now,
+                   longest_s: float, hot_rows: int | None = None) -> DataFrame:
+    """``(keys, silent_from, silent_until)``: where a key's next row comes more than ``longest_s`` later.
+
+    The last row of a key counts too if ``now`` is that far beyond it; then ``silent_until`` is null.
+    """
+    longest = F.lit(int(longest_s * 1_000_000))
+    told = previous_value(df, keys, order_by, chunk, clock, out="silent_from", hot_rows=hot_rows)
+    ended = (told.where(F.unix_micros(clock) - F.unix_micros("silent_from") > longest)
+             .select(*keys, "silent_from", F.col(clock).alias("silent_until")))
+    last = df.groupBy(*keys).agg(F.max(clock).alias("silent_from"))
+    open_ = last.where(F.unix_micros(F.lit(now)) - F.unix_micros("silent_from") > longest)
+    return ended.unionByName(open_.withColumn("silent_until", F.lit(None).cast("timestamp")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import aggregates, alerts, partitioning, transforms, windows
@@ -11,6 +13,10 @@ from tideline.operators.watermark import arrival_watermark
 from tideline.operators.ordered import RANGE, in_ranges
 from tideline.plans import common
 from tideline.plans.common import FEED_ORDER, sensor_readings, table
+from tideline.session import ensure_utc, shared_folder
+from tideline.sources.tables import read_table_stream
+from tideline.streaming.runner import to_table
+from tideline.streaming.silence import silences, watched
 
 READING_COLUMNS = ["feed_offset", "arrived_at", "sensor_id", "event_ms", "temperature"]
 
@@ -101,6 +107,37 @@ def sensor_event_window_sums(spark: SparkSession, data_dir: str, size_ms: int =
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")])
 
 
+def sensor_outages(spark: SparkSession, data_dir: str, longest_s: float = 60.0) -> DataFrame:
+    """Times of over a minute without a valid reading of a sensor, computed from the whole table at once."""
+    now = table(spark, data_dir, "sensor_feed").agg(F.max("arrived_at").cast("string")).first()[0]
+    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
+    return alerts.silence_alerts(readings, ["sensor_id"], FEED_ORDER, F.col(RANGE), "arrived_at",
+                                 F.lit(now).cast("timestamp"), longest_s, hot_rows=common.HOT_ROWS)
+
+
+def stream_sensor_outages(raw: DataFrame, path: str, checkpoint: str, longest_s: float = 60.0, **run) -> None:
+    """Append outage alerts of a raw feed stream to the table ``path``; ``run`` goes to the stream runner."""
+    readings = validate_sensor_feed(watched(raw, "arrived_at"), dedupe=False)[0]
+    to_table(silences(readings, "sensor_id", "arrived_at", longest_s), path, checkpoint, **run)
+
+
+def settled_outages(alerts_sent: DataFrame, now: Column, longest_s: float = 60.0) -> DataFrame:
+    """One row per outage of the alerts that a stream has sent, with its end if the sensor is back."""
+    told = alerts_sent.groupBy("sensor_id", "silent_from").agg(F.max("silent_until").alias("silent_until"))
+    silent_us = F.unix_micros(F.coalesce("silent_until", now)) - F.unix_micros("silent_from")
+    return told.where(silent_us > int(longest_s * 1_000_000))
+
+
+def sensor_outage_alert(spark: SparkSession, data_dir: str, longest_s: float = 60.0) -> DataFrame:
+    """Sensors that sent no valid reading for over a minute, and when they came back, from the feed read as a stream."""
+    ensure_utc(spark)
+    folder = f"{shared_folder(spark)}/sensor-outages-{uuid.uuid4().hex}"
+    stream_sensor_outages(read_table_stream(spark, data_dir, "sensor_feed"), f"{folder}/alerts", f"{folder}/state", longest_s)
+    now = table(spark, data_dir, "sensor_feed").agg(F.max("arrived_at").cast("string")).first()[0]
+    sent = spark.read.schema("sensor_id string, silent_from timestamp, silent_until timestamp").parquet(f"{folder}/alerts")
+    return settled_outages(sent, F.lit(now).cast("timestamp"), longest_s)
+
+
 def keyed_process_function(spark: SparkSession, data_dir: str, timer_ms: int = 1000) -> DataFrame:
     """The rise alert written as plain per-record logic with state and a timer, run per sensor.
 

@@ -60,8 +60,12 @@ def spread_narrow(df: DataFrame) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream (one micro-batch per new Parquet file)."""
+    """The same table, a folder of Parquet files or a single one, as a file stream.
+
+    ``max_files_per_trigger`` bounds how many new files one micro-batch reads.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a pattern may match a single file, a plain path must be a folder
