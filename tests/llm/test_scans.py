@@ -1,3 +1,4 @@
+import random
 import re
 
 from hypothesis import given, settings
@@ -99,3 +100,19 @@ def test_named_values_of_any_form_are_judged(spark):
     assert all(texts[r.doc_id][r.start:r.start + len(r.finding)] == r.finding for r in judged)
     assert {i: v for i, v in enumerate(cases.values())} == {r.doc_id: r.finding for r in judged if r.doc_id < 100 and r.secret}
     assert not [r for r in judged if 100 <= r.doc_id < 200] and not [r for r in judged if r.doc_id >= 200 and r.secret]
+
+
+def test_overlaps_are_resolved_like_a_check_of_every_pair():
+    rng = random.Random(6)
+    for _ in range(300):
+        found = [(rng.randrange(6), a, a + rng.randint(1, 12)) for a in rng.choices(range(40), k=rng.randrange(25))]
+        kept = []
+        for rule, a, b in sorted(found):
+            if not any((x <= a and b <= y) or (a <= x and y <= b) for _, x, y in kept):
+                kept.append((rule, a, b))
+        assert outermost(found) == sorted(kept, key=lambda f: f[1])
+
+
+def test_a_hundred_thousand_mentions_take_no_time():
+    found = [(i % 7, 10 * i, 10 * i + 8) for i in range(100_000)]
+    assert len(outermost(found)) == 100_000

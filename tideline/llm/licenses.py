@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -126,11 +127,14 @@ def phrase_patterns() -> list[tuple[str, re.Pattern]]:
 def outermost(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Resolve overlaps of (rule, start, end): a match goes if an earlier rule's match contains or equals it, or if
     it contains one of an earlier rule that isn't less sure."""
-    kept: list[tuple[int, int, int]] = []
+    kept: list[tuple[int, int, int]] = []  # none holds another, so those that start later also end later
+    starts: list[int] = []
     for rule, a, b in sorted(found):
-        if not any((x <= a and b <= y) or (a <= x and y <= b) for _, x, y in kept):
-            kept.append((rule, a, b))
-    return sorted(kept, key=lambda f: f[1])
+        before, after = bisect_right(starts, a), bisect_left(starts, a)
+        if not (before and kept[before - 1][2] >= b or after < len(kept) and kept[after][2] <= b):
+            starts.insert(before, a)
+            kept.insert(before, (rule, a, b))
+    return kept
 
 
 DETECTIONS = "array<struct<label: string, rule: string, start: int, end: int, confidence: double>>"

@@ -7,11 +7,13 @@ two arrays of ``2 ** bits`` floats, which are broadcast.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,11 @@ def sparse_row(indicators: Indicators, buckets: NgramBuckets, text: str | None)
 
 def scorer(spark: SparkSession, model: TextClassifier) -> Callable[[Column], Column]:
     """A column function giving the probability of the positive class; null counts as an empty text."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))  # by value: workers may lack this package
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fitted = shared.value
+        fitted = pickle.loads(shared.value)
         indicators = Indicators(fitted.bits)
         for texts in batches:
             yield pa.array([fitted.probability(sparse_row(indicators, fitted.buckets, t.as_py())) for t in texts],
@@ -58,9 +60,13 @@ def scorer(spark: SparkSession, model: TextClassifier) -> Callable[[Column], Col
 
 def labelled_features(documents: DataFrame, labels: DataFrame, label: str, buckets: NgramBuckets, bits: int,
                       max_rows: int, max_chars: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Sparse rows and labels of at most ``max_rows`` labelled documents, chosen by a hash of their id."""
+    """Sparse rows and labels of at most ``max_rows`` labelled documents, chosen by a hash of their id.
+
+    Labels of documents that aren't there take no one's place.  Texts of over ``max_chars`` characters are not learnt from.
+    """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).alias("label"))
+              .join(documents.select("doc_id"), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     rows = (documents.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
             .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))

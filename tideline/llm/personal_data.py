@@ -41,6 +41,12 @@ OTHER_WORDS = ("version", "isbn", "issn", "doi", "page", "seite", "página", "eu
 _CONTACT_BEFORE = re.compile(rf"(?i)\b(?:{'|'.join(CONTACT_WORDS)})\b[^\n]{{0,12}}$")
 _OTHER_BEFORE = re.compile(rf"(?i)\b(?:{'|'.join(OTHER_WORDS)})\b[^\n]{{0,6}}$")
 
+#: Dialling codes of countries; a number that starts with 00 and one of them is dialled from abroad.
+COUNTRY_CODES = (1, 7, 20, 27, 30, 31, 32, 33, 34, 36, 39, 40, 41, 43, 44, 45, 46, 47, 48, 49, 51, 52, 53, 54, 55, 56, 57, 58, 60,
+                 61, 62, 63, 64, 65, 66, 81, 82, 84, 86, 90, 91, 92, 93, 94, 95, 98, 351, 352, 353, 354, 358, 359, 370, 371, 372,
+                 380, 385, 386, 420, 421, 852, 880, 886, 961, 962, 965, 966, 971, 972, 974)
+_ABROAD = re.compile(rf"00[ -]?(?:{'|'.join(map(str, COUNTRY_CODES))})[ .()-]*[0-9]")
+
 #: How many values each feature of a span has; a linear weight is learnt for each.
 FEATURES = (len(KINDS), 25, 8, 11, 4, 4, 2, 2)
 LABELERS = 8
@@ -119,6 +125,7 @@ def votes(text: str, span: Span) -> list[int]:
         1 if re.search(r"[\w=\"'/#$€]$", before) or re.match(r"[\w\"'/%€]", after) else 0,      # surroundings: inside a token
         1 if re.search(r"[0-9][\s|,;]*$", before) or re.match(r"[\s|,;]*[0-9]", after) else 0,  # surroundings: a row of numbers
         1 if digits and len(set(digits)) < 3 else 0,                                            # pattern: a placeholder
+        2 if _ABROAD.match(body) else 0,                                                        # gazetteer: a country's code
     ]
 
 
@@ -189,6 +196,9 @@ class SpanModel:
     weights: np.ndarray
 
     def accepts(self, text: str, span: Span) -> bool:
+        """A candidate needs a labeler that speaks for it, whatever the few examples of a small table taught."""
+        if 2 not in votes(text, span):
+            return False
         starts = np.cumsum((0, *FEATURES[:-1]))
         return float(self.weights[np.array(features(text, span)) + starts].sum()) > 0
 
@@ -203,7 +213,7 @@ def learn_spans(documents: DataFrame) -> SpanModel:
     """Learn the span classifier from every text in ``documents`` (column ``text``); nulls are passed over.
 
     The executors count how often each set of votes and each set of features occurs.  Both are small
-    numbers, so what reaches the driver doesn't grow with the documents.  Without any span, no candidate is accepted.
+    numbers, so what reaches the driver doesn't grow with the documents.  Repeated rows count each time.  Without any span, no candidate is accepted.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,15 +253,16 @@ def span_finder(spark: SparkSession, model: SpanModel) -> Callable[[Column], Col
 
     Starts and ends count code points; ends are exclusive.  Null counts as an empty text.
     """
-    shared = spark.sparkContext.broadcast(model)
+    weights = spark.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf(f"struct<fixed: {SPANS}, all: {SPANS}>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         def rows(spans: list[Span]) -> list[dict]:
             return [{"kind": k, "start": a, "end": b} for k, a, b in spans]
 
+        fitted = SpanModel(weights.value)
         for texts in batches:
-            found = [shared.value.spans(t.as_py() or "") for t in texts]
+            found = [fitted.spans(t.as_py() or "") for t in texts]
             yield pa.StructArray.from_arrays([pa.array([rows(f[i]) for f in found], _SPANS) for i in (0, 1)],
                                              ["fixed", "all"])
 
@@ -260,13 +271,15 @@ def span_finder(spark: SparkSession, model: SpanModel) -> Callable[[Column], Col
 
 def redactor(spark: SparkSession, model: SpanModel) -> Callable[[Column], Column]:
     """A column function that puts ``<kind>`` in place of every span; null stays null."""
-    shared = spark.sparkContext.broadcast(model)
+    weights = spark.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("string")
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fitted = SpanModel(weights.value)
+
         def clean(text: str | None) -> str | None:
             parts, at = [], 0
-            for kind, a, b in shared.value.spans(text)[1] if text else []:
+            for kind, a, b in fitted.spans(text)[1] if text else []:
                 if a >= at:
                     parts += [text[at:a], f"<{kind}>"]
                 at = max(at, b)

@@ -17,8 +17,10 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, longest: int = 3, bi
 
     Word n-gram indicators are scaled by the log-count ratio of the two classes, then a linear hinge-loss
     model is fitted by dual coordinate descent.  ``documents`` has ``doc_id`` and ``text``, ``labels`` has
-    ``doc_id`` and ``quality`` (0 or 1; nulls are passed over); at most ``max_rows`` labelled rows are used.
-    Null texts count as empty; an empty text gets a score like any other.
+    ``doc_id`` and ``quality`` (0 or 1; nulls are passed over); at most ``max_rows`` labelled rows are used,
+    and none with a text of over 100,000 characters.
+    Null texts count as empty; an empty text gets a score like any other, repeated rows
+    get equal scores, and long texts are scored whole.
     """
     buckets = partial(word_ngrams, longest=longest, bits=bits)
     return scorer(documents.sparkSession,

@@ -17,8 +17,9 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame, sizes: tuple[int, .
 
     Features are the byte n-grams that a text holds, each scaled by how much likelier toxic texts are to hold
     it (the naive Bayes log-count ratio).  ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id``
-    and ``toxic`` (0 or 1; nulls are passed over); at most ``max_rows`` labelled rows are used.  Null texts
-    count as empty; an empty text gets a score like any other.
+    and ``toxic`` (0 or 1; nulls are passed over); at most ``max_rows`` labelled rows are used,
+    and none with a text of over 100,000 characters.  Null texts
+    count as empty; an empty text gets a score like any other, repeated rows get equal scores, and long texts are scored whole.
     """
     buckets = partial(character_ngrams, sizes=sizes, bits=bits)
     return scorer(documents.sparkSession,
