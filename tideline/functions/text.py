@@ -82,9 +82,14 @@ def double_text(c: ColumnOrName, max_digits: int = 17) -> Column:
     """Shortest plain decimal that reads back as the same double, with at least one fraction digit.
 
     -5.0, -12.35, -0.07, 10000000.0.  The first precision p whose rounding
-    reproduces the value is the shortest; values needing more than
-    ``max_digits`` fraction digits fall back to Spark's own rendering.
+    reproduces the value is the shortest.  Values that need more than
+    ``max_digits`` fraction digits take Spark's own digits, with zeros in
+    place of an exponent.
     """
     v = _col(c)
     options = [F.when(F.round(v, p) == v, F.format_string(f"%.{p}f", v)) for p in range(1, max_digits + 1)]
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(*options, v.cast("string")))
+    text, tiny = v.cast("string"), r"^(-?)([0-9])\.([0-9]*?)0*E-([0-9]+)$"
+    sign, first, more, exponent = (F.regexp_extract(text, tiny, i) for i in range(1, 5))
+    zeros = F.repeat(F.lit("0"), exponent.cast("int") - 1)
+    plain = F.when(text.rlike(tiny), F.concat(sign, F.lit("0."), zeros, first, more)).otherwise(text)
+    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(*options, plain))

@@ -56,3 +56,9 @@ def students(spark: SparkSession, data_dir: str) -> DataFrame:
 def logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login rows once each, with event_ms where event_time is valid."""
     return parse_login_events(parse_input(spark, data_dir, "login_events"))
+
+
+def write_validated(outputs: tuple[DataFrame, DataFrame], valid_path: str, quarantine_path: str) -> None:
+    """Write the valid rows of a feed and its quarantine as two new Parquet tables."""
+    for rows, path in zip(outputs, (valid_path, quarantine_path)):
+        rows.write.mode("errorifexists").parquet(path)

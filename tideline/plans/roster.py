@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators.parsing import parse_roster_lines
+from tideline.plans import common
 from tideline.plans.common import students, table
 
 # Students older than 20, through a named view.
@@ -21,6 +22,11 @@ def roster_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_roster_lines(table(spark, data_dir, "roster_lines"))[1]
 
 
+def write_roster_validation(spark: SparkSession, data_dir: str, valid_path: str, quarantine_path: str) -> None:
+    """Write valid student rows and the quarantine as two Parquet tables."""
+    common.write_validated(parse_roster_lines(common.parse_input(spark, data_dir, "roster_lines")), valid_path, quarantine_path)
+
+
 def student_age_filter(spark: SparkSession, data_dir: str, view: str = "students") -> DataFrame:
     """Name and age of students older than 20 (one row per valid line), via a named view."""
     students(spark, data_dir).createOrReplaceTempView(view)

@@ -33,9 +33,7 @@ def sensor_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sensor_validation(spark: SparkSession, data_dir: str, valid_path: str, quarantine_path: str) -> None:
     """Write valid readings and the quarantine as two Parquet tables."""
-    valid, quarantine = validate_sensor_feed(table(spark, data_dir, "sensor_feed"))
-    valid.write.mode("errorifexists").parquet(valid_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+    common.write_validated(validate_sensor_feed(common.parse_input(spark, data_dir, "sensor_feed")), valid_path, quarantine_path)
 
 
 def feed_redelivery_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

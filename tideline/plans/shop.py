@@ -50,6 +50,11 @@ def browse_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_browse_log(table(spark, data_dir, "browse_log"))[1]
 
 
+def write_browse_validation(spark: SparkSession, data_dir: str, valid_path: str, quarantine_path: str) -> None:
+    """Write valid browse events and the quarantine as two Parquet tables."""
+    common.write_validated(validate_browse_log(common.parse_input(spark, data_dir, "browse_log")), valid_path, quarantine_path)
+
+
 def browse_event_epoch(spark: SparkSession, data_dir: str, view: str = "browse_events") -> DataFrame:
     """Each event's date-time text as epoch milliseconds, through a registered SQL function."""
     fn = register_epoch_function(spark)

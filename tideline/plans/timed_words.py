@@ -26,6 +26,11 @@ def word_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_word_feed(table(spark, data_dir, "word_feed"))[1]
 
 
+def write_word_validation(spark: SparkSession, data_dir: str, valid_path: str, quarantine_path: str) -> None:
+    """Write valid timed words and the quarantine as two Parquet tables."""
+    common.write_validated(validate_word_feed(common.parse_input(spark, data_dir, "word_feed")), valid_path, quarantine_path)
+
+
 def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
     counted = running_count(in_ranges(timed_words(spark, data_dir), FEED_ORDER), ["word"], FEED_ORDER, F.col(RANGE),

@@ -27,7 +27,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 
 class Timers:
@@ -100,7 +102,10 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], p
     staged = _micros_clock(df, clock)
     clock_field = "_clock_us" if clock else None
     prepared = staged.repartition(*keys).sortWithinPartitions(*keys, *order_by)
-    names = _field_names(df, output_schema)
+    types = to_arrow_schema(_struct(df, output_schema))
+
+    def rows_out(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*out), types)], schema=types)
 
     def run_group(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key_values = tuple(k.as_py() for k in key)
@@ -115,10 +120,10 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], p
                 last = current
             out = _run_rows(processor, key_values, rows, clock_field, state, timers)
             if out:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, t)) for t in out])
+                yield rows_out(out)
         tail = _flush(processor, key_values, state, timers, None)
         if tail:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, t)) for t in tail])
+            yield rows_out(tail)
 
     return prepared.groupBy(*keys).applyInArrow(_batch_iterator(run_group), output_schema)
 
@@ -146,7 +151,7 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[
     """
     staged = _micros_clock(df, clock)
     clock_field = "_clock_us" if clock else None
-    names = _field_names(df, output_schema)
+    names = _struct(df, output_schema).names
     timeout = GroupStateTimeout.EventTimeTimeout if clock else GroupStateTimeout.NoTimeout
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -167,14 +172,14 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[
         state.update((json.dumps(user_state), json.dumps(timers.pending)))
         if clock and timers.pending:
             state.setTimeoutTimestamp(max(timers.pending[0] // 1000, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=names) if out else pd.DataFrame({n: [] for n in names})
+        yield pd.DataFrame(out, columns=names, dtype=object)  # objects keep integers beside nulls
 
     return staged.groupBy(*keys).applyInPandasWithState(step, output_schema, STATE_SCHEMA, output_mode, timeout)
 
 
-def _field_names(df: DataFrame, schema: str) -> list[str]:
-    """Column names of a DDL schema string, parsed by Spark itself."""
-    return df.sparkSession.createDataFrame([], schema).columns
+def _struct(df: DataFrame, schema: str) -> StructType:
+    """A DDL schema string, parsed by Spark itself."""
+    return df.sparkSession.createDataFrame([], schema).schema
 
 
 def _records(pdf: pd.DataFrame) -> Iterator[dict[str, Any]]:
