@@ -28,7 +28,7 @@ def plain_ids(tokenizer: str, text: str | None) -> list[int]:
     return whole_text_tokenizer(tokenizer).encode(text or "", add_special_tokens=False).ids + [2]
 
 
-TEXTS = ["— a—. — a1, a1 a1.. × ×! é é; it's 'sat 'sat, don't. H\u0331 e\u0301. İ, ŒUVRE. œuvre !! ß? 10.5% 10.5 \u00a0x. ！. ！"] + [t for _, t in ODD if t != "x" * 300_000] + [prose(i, 50 * i) for i in range(1, 40)]
+TEXTS = ["— a—. — a1, a1 a1.. × ×! é é; it's 'sat 'sat, don't. H\u0331 e\u0301. İ, ŒUVRE. œuvre !! ß? 10.5% 10.5 \u00a0x. ！. ！"] + ["K\u212a ſ ﬁ, Straße. ÿ; ÷, a÷, —, —; ——.", "<\u0338 a<\u0338 a, A. a"] + [t for _, t in ODD] + [prose(i, 50 * i) for i in range(1, 40)]
 
 
 def test_word_by_word_equals_whole_texts(tokenizer):
@@ -50,7 +50,7 @@ def test_codes_give_any_id_alone(size):
 
 
 def test_token_files_round_trip(spark, tokenizer, scratch_dir):
-    rows = [(i, t) for i, t in ODD if i != 8] + [(100 - i, prose(i, 20 * i)) for i in range(60)]
+    rows = ODD + [(100 - i, prose(i, 20 * i)) for i in range(60)]
     write_token_files(table(spark, rows).repartition(7), tokenizer, f"{scratch_dir}/tokens")
     back = (read_token_files(spark, f"{scratch_dir}/tokens").withColumn("ids", decoded_ids("codes"))
             .orderBy("start").collect())

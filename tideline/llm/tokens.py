@@ -11,6 +11,7 @@ import os
 import re
 import string
 import sys
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from types import ModuleType
@@ -28,69 +29,64 @@ def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-#: Words of Latin letters alone; punctuation behind one is always encoded apart from it.
-_LETTERS = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]*")
 _PUNCTUATION = string.punctuation.encode()
+#: Blank-separated words of lower-case Latin letters alone.
+_LETTER_WORDS = re.compile(r"(?<![^ ])[a-zß-öø-ÿ]++(?![^ ])")
 
 
-def _bare(word: bytes) -> bytes:
-    """The word without the ASCII punctuation behind it, if a digit or a Latin letter then ends it."""
-    bare = word.rstrip(_PUNCTUATION)
-    last = bare[-1:]
-    return bare if last.isalnum() or bare[-2:-1] == b"\xc3" and last not in b"\x97\xb7" else word
+def _byte_letters() -> dict[int, int]:
+    """The printable character by which byte-level vocabularies name each byte; a blank stays a blank."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + i for i, b in enumerate(others) if b != 32}
+
+
+def _ends_piece(word: bytes) -> bool:
+    """Whether the word ends in a digit or a Latin letter, so that punctuation behind it stays apart."""
+    last = word[-1:]
+    return last.isalnum() or word[-2:-1] == b"\xc3" and last not in b"\x97\xb7"
 
 
 class WordEncoder:
     """Encodes UTF-8 texts into little-endian unsigned 32-bit ids, with a bounded memory of words.
 
-    New words first lose the punctuation behind them, since most are known words before a comma.  Words of letters
-    that are new themselves are encoded many at a time; the vocabulary marks the tokens that end a word, which
-    tells their ids apart again.
+    New words first lose the punctuation behind them, since most are known words before a comma.  What is left is
+    mostly a word of Latin letters alone: such a word is one piece to the tokenizer and goes straight to its
+    vocabulary; punctuation behind it is always a piece of its own.
     """
 
-    def __init__(self, definition: str, most_words: int = 500_000):
+    def __init__(self, definition: str, most_words: int = 900_000):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._letters = Tokenizer(self._tokenizer.model)  # for lower-case letters, which need no normalizing
-        self._letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._pieces = self._tokenizer.model.tokenize
+        self._byte_letters = _byte_letters()
         self._most_words = most_words
         self._known: dict[bytes, bytes] = {}
 
-    def _ids(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_letters(self, words: set[bytes]) -> None:
+    def _learn_letters(self, words: list[bytes]) -> None:
         """Encode those of the words that are all letters."""
-        texts = {w: w.decode("utf-8", "replace") for w in words}
-        texts = {w: t.lower() for w, t in texts.items() if t and _LETTERS.fullmatch(t)}
-        distinct = list(set(texts.values()))
-        found: dict[str, bytes] = {}
-        for first in range(0, len(distinct), 10_000):
-            found |= self._letter_ids(distinct[first:first + 10_000])
-        self._known.update((w, found[t]) for w, t in texts.items() if t in found)
-
-    def _letter_ids(self, distinct: list[str]) -> dict[str, bytes]:
-        ids = np.array(self._letters.encode_batch_fast([" ".join(distinct)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(self._ends[ids]) + 1
-        if len(ends) != len(distinct):  # the vocabulary doesn't mark every word's end
-            return {}
-        data, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
-        return {t: data[a:b] for t, a, b in zip(distinct, edges, edges[1:])}
-
-    def _learn(self, words: set[bytes]) -> None:
+        text = b" ".join(words).decode("utf-8", "replace").lower()
+        distinct = list(set(_LETTER_WORDS.findall(text)))
+        spelled = " ".join(distinct).encode().decode("latin-1").translate(self._byte_letters).split(" ")
+        found = {t: array("I", [p.id for p in self._pieces(s)]).tobytes() for t, s in zip(distinct, spelled)}
+        self._known.update((w, found[t]) for w, t in zip(words, text.split(" ")) if t in found)
+
+    def _learn(self, words: list[bytes]) -> None:
         known = self._known
-        bare = {w: _bare(w) for w in words}
-        self._learn_letters({b for b in bare.values() if b not in known})
-        marks = {m: self._ids(m) for m in {w[len(b):] for w, b in bare.items()}}
-        known.update((w, known[b] + marks[w[len(b):]] if b in known else self._ids(w))
-                     for w, b in bare.items() if w not in known)
+        bare = [w.rstrip(_PUNCTUATION) for w in words]
+        self._learn_letters(list(set(bare).difference(known)))
+        behind = [(w, b, w[len(b):]) for w, b in zip(words, bare) if len(b) < len(w) and b in known and _ends_piece(b)]
+        marks = list({m for _, _, m in behind})
+        ids = dict(zip(marks, self._ids(marks)))
+        known.update((w, known[b] + ids[m]) for w, b, m in behind)
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, self._ids(rest)))
 
     def encode(self, texts: list[bytes], end: int | None = None) -> list[bytes]:
         """Ids of each text, followed by ``end`` if given, as little-endian unsigned 32-bit integers."""
@@ -100,7 +96,7 @@ class WordEncoder:
         split = [t.split() for t in texts]
         new = set(chain.from_iterable(split)).difference(known)
         if new:
-            self._learn(new)
+            self._learn(list(new))
         return [b"".join(map(known.__getitem__, words)) + last for words in split]
 
 
