@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.tokens import text_parts
 from tideline.operators.ordered import numbered
+from tideline.session import materialize
 
 #: What each byte becomes: A-Z in lower case, digits, letters and all bytes beyond ASCII as they are, others a blank.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -101,7 +102,7 @@ def resampled(documents: DataFrame, target: DataFrame, percent: int = 25, longes
     uniform = (F.conv(F.substring(draw, 1, 8), 16, 10).cast("bigint") + 0.5) / 4294967296.0
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     enough = F.col("words") >= min_words
-    placed = numbered(scored, [enough.desc(), F.desc("score"), F.asc("doc_id")], "rank")
+    placed = numbered(materialize(scored), [enough.desc(), F.desc("score"), F.asc("doc_id")], "rank")
     drawn = placed.where(enough).count() * percent // 100
     return placed.select("doc_id", "n_features", "weight", "score",
                          F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
