@@ -7,10 +7,14 @@ all its rows.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tideline.functions.text import split_words
 
@@ -37,12 +41,37 @@ def reduce_group(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) ->
     return df.groupBy(*keys).agg(*aggs)
 
 
+def process_group(df: DataFrame, keys: Sequence[str], fn: Callable[[Iterator[pa.RecordBatch]], Sequence], results: str) -> DataFrame:
+    """One row per key: the values that ``fn`` returns after it has seen all rows of the key.
+
+    For logic that built-in aggregates can't express.  ``fn`` gets the rows in Arrow batches, in no given order, so a
+    group of any size passes through one task without being held there.  ``results`` names and types the values.
+    """
+    given = df.select(*keys).schema
+    schema = T.StructType([*given.fields, *T.StructType.fromDDL(results).fields])
+    columns = to_arrow_schema(schema)
+
+    def one_row(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = [*(k.as_py() for k in key), *fn(batches)]
+        yield pa.RecordBatch.from_arrays([pa.array([v], c.type) for v, c in zip(values, columns)], names=columns.names)
+
+    # Spark reads from these hints that the function takes batches; they must be types, not text.
+    one_row.__annotations__ = {"key": tuple[pa.Scalar, ...], "batches": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
+    return df.groupBy(*keys).applyInArrow(one_row, schema)
+
+
 def line_totals(lines: DataFrame, key: str = "path", text: str = "value") -> DataFrame:
     """Per file: number of lines and number of words (as :func:`word_counts` splits them)."""
-    return reduce_group(lines, [key], [
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.size(split_words(F.col(text)))).cast("bigint").alias("tokens"),
-    ])
+    sized = lines.select(key, F.size(split_words(F.col(text))).alias("words"))
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> tuple[int, int]:
+        rows = words = 0
+        for batch in batches:
+            rows += batch.num_rows
+            words += pc.sum(batch.column("words"), min_count=0).as_py()
+        return rows, words
+
+    return process_group(sized, [key], totals, "lines bigint, tokens bigint")
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

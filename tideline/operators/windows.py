@@ -7,13 +7,14 @@ their bounds as timestamps.
 
 from __future__ import annotations
 
-from typing import Callable, Sequence
+from typing import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import millis_to_timestamp
+from tideline.operators.aggregates import process_group
 from tideline.operators.ordered import _CHUNK, _encode_keys, _prepare, running_count, running_sum
 from tideline.operators.watermark import lateness_class, on_time
 
@@ -250,28 +251,12 @@ def window_reduce(df: DataFrame, keys: Sequence[str], clock: str, size: str, val
 
 
 def window_process(df: DataFrame, keys: Sequence[str], clock: str, size: str,
-                   fn: Callable[[Column], Column], out: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """Give ``fn`` all rows of each key and window, as an array of row structs, and keep its result.
+                   fn: Callable[[Iterator[pa.RecordBatch]], Sequence], results: str) -> DataFrame:
+    """``(keys, window_start, window_end, results)``: what ``fn`` returns after it has seen all rows of a key's window.
 
-    ``fn`` maps the array column to a result column (for example ``F.size``
-    or an ``F.aggregate`` fold), so it runs as a generated expression over the
-    window's rows.  All rows of one window meet in one task.
+    The rows come in Arrow batches, so a large window passes through its task without being held there.  Where a
+    built-in aggregate will do, :func:`window_reduce` sends far fewer rows through the shuffle.
     """
-    cols = list(fields) if fields else [c for c in df.columns if c not in keys]
-    grouped = df.groupBy(*keys, F.window(F.col(clock), size).alias("_w")).agg(
-        F.collect_list(F.struct(*cols)).alias("_rows"))
-    return grouped.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                          fn(F.col("_rows")).alias(out))
-
-
-def window_process_pandas(df: DataFrame, keys: Sequence[str], clock: str, size: str,
-                          fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Give a Python ``fn`` the key and all rows of each window (as pandas), and return its rows.
-
-    The window bounds arrive as ``window_start`` and ``window_end`` columns of
-    the group.  This is the slow path: prefer :func:`window_process` when the
-    logic can be written as column expressions.
-    """
-    staged = (df.withColumn("_w", F.window(F.col(clock), size))
-              .withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end")).drop("_w"))
-    return staged.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    window = F.window(F.col(clock), size)
+    staged = df.withColumn("_w", window).withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end"))
+    return process_group(staged.drop("_w"), [*keys, "window_start", "window_end"], fn, results)
