@@ -26,6 +26,8 @@ CASES = [
     (logins.login_fail_warnings, "login_failure_pairs"),
     (logins.login_platform_changelog, "platform_login_retractions"),
     (shop.browse_user_sessions, "browse_sessions"),
+    (shop.campaign_revenue, "campaign_purchases"),
+    (sensors.sensor_minute_series, "sensor_minutes"),
     (logins.platform_online_peak, "platform_sessions"),
     (persons.person_history, "person_versions"),
 ]
@@ -34,7 +36,7 @@ CASES = [
 @pytest.fixture
 def small_chunks(monkeypatch):
     # A low bound makes frequent keys hot, so that they are cut at every range.
-    monkeypatch.setattr(common, "HOT_ROWS", 150)
+    monkeypatch.setattr(common, "HOT_ROWS", 50)
 
 
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[j.__name__ for j, _ in CASES])

@@ -16,7 +16,7 @@ and an equi-join on (key, chunk) combines them.  The per-chunk table has one
 row per key and chunk that holds rows.  Null keys form one group, as in
 ``GROUP BY``.
 
-Only *hot* keys need chunks.  With ``hot_rows`` set, keys holding at most
+Only *hot* keys need chunks, and :func:`cut_hot_keys` cuts no others.  With ``hot_rows`` set, keys holding at most
 that many rows keep a single chunk (so their per-chunk table has one row per
 key and their offsets are zero) and only the keys above it are cut.  The hot
 keys are found with one combinable count; there are at most
@@ -36,6 +36,8 @@ from tideline.session import materialize
 _CHUNK = "_chunk"
 #: Column that ``in_ranges`` adds.
 RANGE = "_range"
+# Tables of keys with more rows than this are not broadcast.
+_MOST_BROADCAST = 100_000
 
 
 def in_ranges(df: DataFrame, order_by: Sequence[str], out: str = RANGE) -> DataFrame:
@@ -48,6 +50,25 @@ def in_ranges(df: DataFrame, order_by: Sequence[str], out: str = RANGE) -> DataF
     return materialize(df.repartitionByRange(count, *order_by).withColumn(out, F.spark_partition_id().cast("bigint")))
 
 
+def cut_hot_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                 hot_rows: int) -> tuple[DataFrame, Column | None]:
+    """The rows, and the ``chunk`` to give the scans below, cut only where a key has more than ``hot_rows`` rows.
+
+    One combinable count finds the hot keys.  Usually there are none: the rows come back as they are, with no chunk, and
+    a scan shuffles them once, by key.  Otherwise only the rows of hot keys are dealt out by ranges of ``order_by``.
+    ``df`` is read twice, so materialize it first if it is costly to compute.
+    """
+    hot = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows))
+    found = hot.count()
+    if not found:
+        return df, None
+    staged, enc = _encode_keys(df, keys)
+    hot = _encode_keys(hot, keys)[0].select(*enc)
+    side = F.broadcast(hot) if found <= _MOST_BROADCAST else hot
+    cold = staged.join(side, enc, "left_anti").drop(*enc).withColumn(RANGE, F.lit(0).cast("bigint"))
+    return cold.unionByName(in_ranges(staged.join(side, enc, "left_semi").drop(*enc), order_by)), F.col(RANGE)
+
+
 def _encode_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add null-safe join keys: a null flag and a non-null stand-in per key column."""
     out, enc = df, []
@@ -207,6 +228,36 @@ def previous_value(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     return _drop_enc(result.drop("_rn", "_lag", "_prev_chunk"), enc)
 
 
+def last_known(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
+               chunk: Column | None, value: str, out: str = "last_known") -> DataFrame:
+    """Add ``out``: the latest ``value`` that is not null among the key's rows up to and including this one."""
+    upto_here = (Window.unboundedPreceding, Window.currentRow)
+    if chunk is None:
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(_plain(keys, order_by).rowsBetween(*upto_here)))
+    staged, enc = _prepare(df, keys, chunk)
+    local = staged.withColumn("_local", F.last(value, ignorenulls=True).over(
+        _chunk_window(enc, order_by).rowsBetween(*upto_here)))
+    named = F.when(F.col(value).isNotNull(), F.struct(*_order_cols(order_by)))
+    per_chunk = (
+        local.groupBy(*enc, _CHUNK).agg(F.max_by(value, named).alias("_v"))
+        .withColumn("_before", F.last("_v", ignorenulls=True).over(_across_chunks(enc)))
+        .drop("_v")
+    )
+    joined = _attach(local, per_chunk, enc)
+    return _drop_enc(joined.withColumn(out, F.coalesce("_local", "_before")).drop("_local", "_before"), enc)
+
+
+def count_below(df: DataFrame, value: str, out: str = "below") -> DataFrame:
+    """Add ``out``: how many rows have a smaller ``value``, for a column without nulls.
+
+    Rows are counted per distinct value first; the running total of these counts is taken over ranges of values, so no
+    task sees them all.
+    """
+    counts = in_ranges(df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")), [value])
+    below = running_sum(counts, [], [value], F.col(RANGE), "_rows", out=out, inclusive=False)
+    return df.join(below.select(value, out), value)
+
+
 def numbered(df: DataFrame, order_by: Sequence[str | Column], out: str = "position") -> DataFrame:
     """Add ``out``: each row's 1-based position in the order of the whole table, with no task that sees all rows.
 

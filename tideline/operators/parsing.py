@@ -115,13 +115,14 @@ def validate_word_feed(raw: DataFrame, dedupe: bool = True, keys: Sequence[str]
     return valid, _set_aside(raw, keys, "value", fields, checks, dedupe)
 
 
-def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def validate_browse_log(raw: DataFrame, dedupe: bool = True, also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """JSON browse lines to typed events.
 
     A line is valid when it is one JSON object whose userID is an integer, or
     a string holding only an integer, within 32 bits; whose eventTime,
     eventType and productID are strings; and whose productPrice is a number,
     null or missing.  Other fields are ignored; text is kept as written.
+    ``also`` names further fields to keep as text columns, null where a line has no text there.
 
     Each line is parsed once (to Spark's binary variant) in a projection; the
     extracted fields and their JSON types are deduplicated and then checked.
@@ -147,6 +148,7 @@ def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
         kind("productID").alias("_pk"), text("productID").alias("_p"),
         kind("productPrice").alias("_prk"), F.try_variant_get(vv, "$[0].productPrice", "double").alias("_pr"),
     ]
+    more = [F.when(kind(name) == "STRING", text(name)).alias(name) for name in also]
     uk, prk = F.col("_uk"), F.col("_prk")
     user_ok = F.when(uk == "BIGINT", F.col("_u").try_cast("int").isNotNull()).when(
         uk == "STRING", is_signed_int_text("_u")).otherwise(F.lit(False))
@@ -160,7 +162,7 @@ def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
         (price_ok, "productPrice is not a number"),
     )
     valid = (
-        _once(raw.select("log_id", "received_at", *fields), ["log_id"], dedupe)
+        _once(raw.select("log_id", "received_at", *fields, *more), ["log_id"], dedupe)
         .where(_all_pass(*checks))
         .select(
             "log_id", "received_at",
@@ -168,7 +170,7 @@ def validate_browse_log(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
             F.col("_t").alias("event_time"),
             F.col("_e").alias("event_type"),
             F.col("_p").alias("product_id"),
-            F.col("_pr").alias("product_price"),
+            F.col("_pr").alias("product_price"), *also,
         )
     )
     return valid, _set_aside(raw, ["log_id"], "json", fields, checks, dedupe)

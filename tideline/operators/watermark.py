@@ -39,3 +39,24 @@ def lateness_class(watermark: Column | str, window_end_ms: Column | str, allowed
     return (F.when(on_time(wm, end), F.lit("on_time"))
             .when(F.coalesce(F.try_subtract(wm, F.lit(allowed_ms)) < end - 1, F.lit(True)), F.lit("late"))
             .otherwise(F.lit("dropped")))
+
+
+def delay_losses(df: DataFrame, keys: Sequence[str], event_ms: str, latest: str, size_ms: int,
+                 delays_s: Sequence[int]) -> DataFrame:
+    """One row per watermark delay: the rows it would lose, and the windows it would damage or lose whole.
+
+    ``latest`` is the greatest event time that arrived before a row (a watermark without delay).  Each row is read once
+    for all delays: counts per key and window are taken first, then added up.
+    """
+    t = F.col(event_ms)
+    end = F.try_add(t - F.pmod(t, F.lit(size_ms)), F.lit(size_ms))
+    behind = F.try_subtract(F.col(latest), end - 1)
+    lost = [F.count_if(behind >= delay * 1000).alias(f"_lost{i}") for i, delay in enumerate(delays_s)]
+    per_window = df.groupBy(*keys, end.alias("_end")).agg(F.count(F.lit(1)).alias("_rows"), *lost)
+    totals = per_window.agg(*(F.struct(
+        F.lit(delay).alias("delay_seconds"),
+        F.coalesce(F.sum(f"_lost{i}"), F.lit(0)).alias("lost_rows"),
+        F.count_if(F.col(f"_lost{i}") > 0).alias("damaged_windows"),
+        F.count_if(F.col(f"_lost{i}") == F.col("_rows")).alias("missing_windows")).alias(f"_delay{i}")
+        for i, delay in enumerate(delays_s)))
+    return totals.select(F.inline(F.array(*(f"_delay{i}" for i in range(len(delays_s))))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators.parsing import (
@@ -43,9 +45,9 @@ def timed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_word_feed(parse_input(spark, data_dir, "word_feed"))[0]
 
 
-def browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, distinct browse events."""
-    return validate_browse_log(parse_input(spark, data_dir, "browse_log"))[0]
+def browse_events(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+    """Valid, distinct browse events, with the text fields named in ``also``."""
+    return validate_browse_log(parse_input(spark, data_dir, "browse_log"), also=also)[0]
 
 
 def students(spark: SparkSession, data_dir: str) -> DataFrame:

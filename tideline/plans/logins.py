@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import millis_to_timestamp
-from tideline.operators import aggregates, changelog, intervals, patterns
-from tideline.operators.ordered import running_count
+from tideline.operators import aggregates, changelog, groups, intervals, patterns
 from tideline.operators.watermark import arrival_watermark, on_time
-from tideline.operators.ordered import RANGE, in_ranges
+from tideline.operators.ordered import RANGE, cut_hot_keys, in_ranges, running_count
 from tideline.plans import common
 from tideline.plans.common import LOGIN_ORDER, logins, table
 from tideline.session import materialize
@@ -83,9 +82,9 @@ def login_fail_warnings(spark: SparkSession, data_dir: str, within_ms: int = 10_
 
 def login_platform_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running LOGIN count per platform as a retract changelog in arrival order."""
-    login_rows = in_ranges(logins(spark, data_dir).where(F.col("status") == "LOGIN"), LOGIN_ORDER)
-    counted = running_count(login_rows, ["platform"], LOGIN_ORDER,
-                            F.col(RANGE), out="counts", hot_rows=common.HOT_ROWS)
+    login_rows = materialize(logins(spark, data_dir).where(F.col("status") == "LOGIN"))
+    login_rows, chunk = cut_hot_keys(login_rows, ["platform"], LOGIN_ORDER, common.HOT_ROWS)
+    counted = running_count(login_rows, ["platform"], LOGIN_ORDER, chunk, out="counts")
     return changelog.retract_running(counted, "counts", ["login_id"], ["platform"])
 
 
@@ -109,3 +108,9 @@ def platform_online_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return (totals.unionByName(peaks, allowMissingColumns=True).groupBy("platform")
             .agg(*(F.max(c).alias(c) for c in ["sessions", "online_seconds", "peak_users", "peak"]))
             .withColumn("peak_at", F.timestamp_seconds("peak")).drop("peak"))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped by shared IP addresses, also over other accounts, to find rings run by one party."""
+    grouped = groups.grouped_by_shared(table(spark, data_dir, "login_events"), "uid", "ip", size="accounts")
+    return grouped.withColumnRenamed("group", "group_uid").select("uid", "group_uid", "accounts")

@@ -7,13 +7,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import aggregates, alerts, partitioning, transforms, windows
+from tideline.operators import aggregates, alerts, partitioning, series, transforms, windows
 from tideline.operators.parsing import validate_sensor_feed
-from tideline.operators.watermark import arrival_watermark
-from tideline.operators.ordered import RANGE, in_ranges
+from tideline.operators.watermark import arrival_watermark, delay_losses
+from tideline.operators.ordered import RANGE, cut_hot_keys, in_ranges
 from tideline.plans import common
 from tideline.plans.common import FEED_ORDER, sensor_readings, table
-from tideline.session import ensure_utc, shared_folder
+from tideline.session import ensure_utc, materialize, shared_folder
 from tideline.sources.tables import read_table_stream
 from tideline.streaming.runner import to_table
 from tideline.streaming.silence import silences, watched
@@ -75,19 +75,22 @@ def partition_index_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioning.partition_index(table(spark, data_dir, "sensor_feed").select("feed_offset", "value"), "task")
 
 
+def _readings_by_sensor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column | None]:
+    """Valid readings, and where to cut sensors with very many of them in scans of arrival order."""
+    return cut_hot_keys(materialize(sensor_readings(spark, data_dir)), ["sensor_id"], FEED_ORDER, common.HOT_ROWS)
+
+
 def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Readings that exceed the sensor's absolute previous reading by more than ``threshold``."""
-    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
-    found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, F.col(RANGE),
-                               "temperature", threshold=threshold, initial=0.0, hot_rows=common.HOT_ROWS)
+    readings, chunk = _readings_by_sensor(spark, data_dir)
+    found = alerts.jump_alerts(readings, ["sensor_id"], FEED_ORDER, chunk, "temperature", threshold=threshold, initial=0.0)
     return found.select("feed_offset", "sensor_id", "event_ms", "temperature", "previous")
 
 
 def sensor_rise_alert(spark: SparkSession, data_dir: str, timer_ms: int = 1000) -> DataFrame:
     """Per sensor, the deadlines at which a rise lasted ``timer_ms`` of arrival clock without a drop."""
-    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
-    return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, F.col(RANGE),
-                              "temperature", clock="arrived_at", timer_ms=timer_ms, hot_rows=common.HOT_ROWS)
+    readings, chunk = _readings_by_sensor(spark, data_dir)
+    return alerts.rise_alerts(readings, ["sensor_id"], FEED_ORDER, chunk, "temperature", clock="arrived_at", timer_ms=timer_ms)
 
 
 def sensor_side_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +111,8 @@ def sensor_event_window_sums(spark: SparkSession, data_dir: str, size_ms: int =
 def sensor_outages(spark: SparkSession, data_dir: str, longest_s: float = 60.0) -> DataFrame:
     """Times of over a minute without a valid reading of a sensor, computed from the whole table at once."""
     now = table(spark, data_dir, "sensor_feed").agg(F.max("arrived_at").cast("string")).first()[0]
-    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
-    return alerts.silence_alerts(readings, ["sensor_id"], FEED_ORDER, F.col(RANGE), "arrived_at",
-                                 F.lit(now).cast("timestamp"), longest_s, hot_rows=common.HOT_ROWS)
+    readings, chunk = _readings_by_sensor(spark, data_dir)
+    return alerts.silence_alerts(readings, ["sensor_id"], FEED_ORDER, chunk, "arrived_at", F.lit(now).cast("timestamp"), longest_s)
 
 
 def stream_sensor_outages(raw: DataFrame, path: str, checkpoint: str, longest_s: float = 60.0, **run) -> None:
@@ -136,6 +138,22 @@ def sensor_outage_alert(spark: SparkSession, data_dir: str, longest_s: float = 6
     return settled_outages(sent, F.lit(now).cast("timestamp"), longest_s)
 
 
+def sensor_minute_series(spark: SparkSession, data_dir: str, longest_gap_ms: int = 3_600_000) -> DataFrame:
+    """One temperature per sensor and minute, gaps of up to an hour filled, for charts, forecasts and comparisons."""
+    found = series.regular_series(sensor_readings(spark, data_dir), ["sensor_id"], "event_ms", "feed_offset", "temperature",
+                                  60_000, longest_gap_ms, common.HOT_ROWS, rows="readings")
+    return found.withColumnRenamed("start_ms", "minute_start_ms")
+
+
+def watermark_delay_losses(spark: SparkSession, data_dir: str, size_ms: int = 60_000,
+                           delays_s: tuple[int, ...] = (0, 1, 2, 5, 10, 30, 60, 300, 900, 1800)) -> DataFrame:
+    """How many readings and minutes each watermark delay would cost, to choose a stream's delay from facts."""
+    readings = in_ranges(sensor_readings(spark, data_dir), FEED_ORDER)
+    marked = arrival_watermark(readings, "event_ms", FEED_ORDER, F.col(RANGE), 0)
+    losses = delay_losses(marked, ["sensor_id"], "event_ms", "watermark", size_ms, delays_s)
+    return losses.withColumnRenamed("lost_rows", "lost_readings")
+
+
 def keyed_process_function(spark: SparkSession, data_dir: str, timer_ms: int = 1000) -> DataFrame:
     """The rise alert written as plain per-record logic with state and a timer, run per sensor.
 

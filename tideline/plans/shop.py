@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import register_epoch_function
 from tideline.operators import aggregates, changelog, joins, pairs, patterns, windows
 from tideline.operators.parsing import validate_browse_log
-from tideline.operators.ordered import RANGE, in_ranges
+from tideline.operators.ordered import count_below, cut_hot_keys, last_known
 from tideline.plans import common
 from tideline.plans.common import browse_events, table
+from tideline.session import materialize
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -89,18 +92,18 @@ def browse_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.desc_nulls_last("revenue")))
 
 
-def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_events(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Valid browse events whose date-time text can be read, with it as ``epoch_ms``."""
     fn = register_epoch_function(spark)
-    return (browse_events(spark, data_dir).withColumn("epoch_ms", F.expr(f"{fn}(event_time)"))
+    return (browse_events(spark, data_dir, also).withColumn("epoch_ms", F.expr(f"{fn}(event_time)"))
             .where(F.col("epoch_ms").isNotNull()))
 
 
 def browse_user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per user, event and distinct-product counts per session split by 30 minutes of inactivity."""
-    events = in_ranges(timed_events(spark, data_dir), ["epoch_ms"])
-    return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, F.col(RANGE), [
-        F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")], hot_rows=common.HOT_ROWS)
+    events, chunk = cut_hot_keys(materialize(timed_events(spark, data_dir)), ["user_id"], ["epoch_ms"], common.HOT_ROWS)
+    return windows.sessions(events, ["user_id"], "epoch_ms", "log_id", gap_ms, chunk, [
+        F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")])
 
 
 def category_distinct_changelog(spark: SparkSession, data_dir: str, view: str = "goods_stream") -> DataFrame:
@@ -145,3 +148,54 @@ def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                                      ["browse", "cart", "buy"])
     return reached.groupBy("category").agg(*(F.count_if(F.col("reached") == i).alias(name) for i, name in enumerate(
         ["browsed_users", "carted_users", "bought_users"], 1)))
+
+
+def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign earned: every purchase counts for the campaign through which its buyer last came.
+
+    Events name a campaign in their field ``ref``.  Purchases of buyers who came through none are summed under null.
+    """
+    events = timed_events(spark, data_dir, also=["ref"]).withColumn("ref", F.nullif("ref", F.lit("")))
+    order = ["epoch_ms", "log_id"]
+    events, chunk = cut_hot_keys(materialize(events), ["user_id"], order, common.HOT_ROWS)
+    credited = last_known(events, ["user_id"], order, chunk, "ref", out="campaign").where(F.col("event_type") == "buy")
+    buyers = credited.groupBy("campaign", "user_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("product_price").alias("revenue"))
+    return buyers.groupBy("campaign").agg(F.sum("purchases").alias("purchases"), F.count(F.lit(1)).alias("buyers"),
+                                          F.sum("revenue").alias("revenue"))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str, idle_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Users who left over half an hour ago with goods in their cart, and the goods' value, for reminders.
+
+    A product lies in the cart if the user's latest 'cart' or 'buy' event of it is 'cart'; that event's price counts.
+    """
+    kind = F.col("event_type")
+    products = materialize(timed_events(spark, data_dir).groupBy("user_id", "product_id").agg(
+        F.max("epoch_ms").alias("seen"),
+        F.max(F.when(kind.isin("cart", "buy"), F.struct(
+            "epoch_ms", "log_id", kind.alias("kind"), F.col("product_price").alias("price")))).alias("latest")))
+    now = products.agg(F.max("seen")).first()[0]
+    inside = F.col("latest.kind") == "cart"
+    carts = products.groupBy("user_id").agg(
+        F.max("seen").alias("last_seen_ms"),
+        F.sort_array(F.collect_list(F.when(inside, F.col("product_id")))).alias("products"),
+        F.sum(F.when(inside, F.col("latest.price"))).alias("cart_value"))
+    return carts.where((F.size("products") > 0) & (F.lit(now).cast("bigint") - F.col("last_seen_ms") > idle_ms))
+
+
+def buyer_value_scores(spark: SparkSession, data_dir: str, grades: int = 5) -> DataFrame:
+    """Every buyer graded from 1 to 5 by how recently, how often and for how much they bought, to pick whom to offer what.
+
+    The grade tells what share of all buyers have a smaller value, so equal buyers get equal grades.
+    """
+    buys = timed_events(spark, data_dir).where(F.col("event_type") == "buy")
+    cents = F.coalesce(F.round(F.round("product_price", 2) * 100).try_cast("bigint"), F.lit(0))
+    buyers = materialize(buys.groupBy("user_id").agg(
+        F.max("epoch_ms").alias("last_buy_ms"), F.count(F.lit(1)).alias("purchases"), F.sum(cents).alias("spent_cents")))
+    total = buyers.count()
+    values = {"last_buy_ms": "recency_score", "purchases": "frequency_score", "spent_cents": "money_score"}
+    for value, score in values.items():
+        buyers = count_below(buyers, value, out="_below").withColumn(
+            score, F.expr(f"cast(1 + ({grades} * _below) div {max(total, 1)} as int)")).drop("_below")
+    return buyers.select("user_id", *values, *values.values())

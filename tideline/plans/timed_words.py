@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import utf16_length
 from tideline.operators import aggregates, transforms, windows
-from tideline.operators.ordered import RANGE, in_ranges, running_count
+from tideline.operators.ordered import RANGE, cut_hot_keys, in_ranges, running_count
 from tideline.operators.watermark import arrival_watermark, on_time
 from tideline.operators.parsing import validate_word_feed
 from tideline.plans import common
 from tideline.plans.common import FEED_ORDER, table, timed_words
+from tideline.session import materialize
 
 WORD_DELAY_MS = 2000
 
@@ -33,8 +34,8 @@ def write_word_validation(spark: SparkSession, data_dir: str, valid_path: str, q
 
 def running_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its word's running total in arrival order."""
-    counted = running_count(in_ranges(timed_words(spark, data_dir), FEED_ORDER), ["word"], FEED_ORDER, F.col(RANGE),
-                            out="total", hot_rows=common.HOT_ROWS)
+    words, chunk = cut_hot_keys(materialize(timed_words(spark, data_dir)), ["word"], FEED_ORDER, common.HOT_ROWS)
+    counted = running_count(words, ["word"], FEED_ORDER, chunk, out="total")
     return counted.select("feed_offset", "word", "total")
 
 
@@ -74,9 +75,9 @@ def word_event_sliding_sets(spark: SparkSession, data_dir: str, size_ms: int = 4
 def word_event_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 2000) -> DataFrame:
     """Per word, record counts per event-time session (a gap over 2 s starts a new one)."""
     marked = _marked_words(spark, data_dir)
-    kept = in_ranges(marked.where(on_time("watermark", F.try_add(F.col("event_ms"), F.lit(gap_ms)))), ["event_ms"])
-    return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, F.col(RANGE),
-                            [F.count(F.lit(1)).alias("counts")], hot_rows=common.HOT_ROWS)
+    kept = materialize(marked.where(on_time("watermark", F.try_add(F.col("event_ms"), F.lit(gap_ms)))))
+    kept, chunk = cut_hot_keys(kept, ["word"], ["event_ms"], common.HOT_ROWS)
+    return windows.sessions(kept, ["word"], "event_ms", "feed_offset", gap_ms, chunk, [F.count(F.lit(1)).alias("counts")])
 
 
 def word_lateness_firings(spark: SparkSession, data_dir: str, size_ms: int = 2000,

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import aggregates, changelog, transforms, windows
-from tideline.operators.ordered import RANGE, in_ranges, running_count
+from tideline.operators import aggregates, changelog, keywords, transforms, windows
+from tideline.operators.ordered import cut_hot_keys, running_count
 from tideline.plans import common
 from tideline.plans.common import LINE_ORDER, parse_input, table
 from tideline.sinks.files import write_text_lines
@@ -14,10 +14,13 @@ from tideline.sources.files import text_scan
 
 
 
-def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of all lines, with the range of arrival that their line falls into."""
-    lines = in_ranges(parse_input(spark, data_dir, "text_lines").select(*LINE_ORDER, "value"), LINE_ORDER)
-    return transforms.explode_words(lines, keep=["line_id", "arrived_at", RANGE])
+TOKEN_ORDER = [*LINE_ORDER, "pos"]
+
+
+def _tokens(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column | None]:
+    """The words of all lines, and where to cut the frequent ones in scans of ``TOKEN_ORDER``."""
+    tokens = transforms.explode_words(parse_input(spark, data_dir, "text_lines"), keep=["line_id", "arrived_at"])
+    return cut_hot_keys(tokens, ["word"], TOKEN_ORDER, common.HOT_ROWS)
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +60,8 @@ def reduce_group_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with its running count per word in (arrived_at, line_id, pos) order."""
-    return running_count(_tokens(spark, data_dir), ["word"], [*LINE_ORDER, "pos"], F.col(RANGE), out="counts",
-                         hot_rows=common.HOT_ROWS)
+    tokens, chunk = _tokens(spark, data_dir)
+    return running_count(tokens, ["word"], TOKEN_ORDER, chunk, out="counts")
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +87,14 @@ def word_count_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tumbling_word_sums(spark: SparkSession, data_dir: str, size: int = 2) -> DataFrame:
     """Per word, the sum of every complete block of ``size`` occurrences."""
-    return windows.count_tumbling(_tokens(spark, data_dir), ["word"], [*LINE_ORDER, "pos"], F.col(RANGE), size,
-                                  hot_rows=common.HOT_ROWS)
+    tokens, chunk = _tokens(spark, data_dir)
+    return windows.count_tumbling(tokens, ["word"], TOKEN_ORDER, chunk, size)
 
 
 def count_sliding_word_sums(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
     """Per word, on every ``slide``-th occurrence, the sum over the last ``size`` occurrences."""
-    return windows.count_sliding(_tokens(spark, data_dir), ["word"], [*LINE_ORDER, "pos"], F.col(RANGE),
-                                 size, slide, hot_rows=common.HOT_ROWS)
+    tokens, chunk = _tokens(spark, data_dir)
+    return windows.count_sliding(tokens, ["word"], TOKEN_ORDER, chunk, size, slide)
 
 
 def _clock_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +121,8 @@ def incremental_window_word_count(spark: SparkSession, data_dir: str, size: str
 def window_process_word_count(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
     """Word counts per window by a function that sees every row of the window (here: their number)."""
     tokens = _clock_tokens(spark, data_dir)
-    return windows.window_process(tokens, ["word"], "arrived_at", size, lambda rows: F.size(rows).cast("bigint"),
-                                  "counts", fields=["arrived_at"])
+    return windows.window_process(tokens, ["word"], "arrived_at", size, lambda batches: [sum(b.num_rows for b in batches)],
+                                  "counts bigint")
 
 
 def ingestion_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +161,8 @@ def text_folder_write(spark: SparkSession, data_dir: str, output_path: str) -> D
 def token_count(lines: DataFrame, text: str = "value") -> DataFrame:
     """Total number of words over all lines (one row)."""
     return lines.agg(F.sum(F.size(split_words(F.col(text)))).cast("bigint").alias("tokens"))
+
+
+def file_keywords(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """The ten words that set each text file apart from the others, for a catalog or a search page."""
+    return keywords.keywords(table(spark, data_dir, "text_lines"), "path", "value", most)
