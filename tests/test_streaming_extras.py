@@ -1,14 +1,18 @@
 import os
+from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same, duck_connection
 from tests.streaming_inputs import split_by_arrival
 from tideline.operators.parsing import parse_delimited
-from tideline.plans import logins as login_jobs
+from tideline.plans import words
 from tideline.sources.custom import register_sources
 from tideline.sources.tables import SCHEMAS
 from tideline.streaming import jobs
-from tideline.streaming.runner import await_or_stop, to_table
+from tideline.streaming.runner import to_table
 
 
 def test_cycling_source_replays_one_to_ten(spark, scratch_dir):
@@ -25,31 +29,26 @@ def test_cycling_source_replays_one_to_ten(spark, scratch_dir):
     assert all(v == str(p % 10 + 1) for p, v in got) and [p for p, _ in got] == list(range(len(got)))
 
 
+def _closing_row(source: str, inbox: str, **changed) -> None:
+    """Add one more file whose row, made up for the test, lies days ahead, so that it closes all windows."""
+    row = pq.read_table(source).slice(0, 1)
+    for name, value in changed.items():
+        row = row.set_column(row.column_names.index(name), name, pa.array([value], row.schema.field(name).type))
+    pq.write_table(row, os.path.join(inbox, "part-9999.parquet"))
+
+
 def test_login_window_sql_over_a_stream(spark, data_root, scratch_dir):
-    data_dir = os.path.join(data_root, "sf0.01")
+    source = os.path.join(data_root, "sf0.01", "login_events.parquet")
     inbox = os.path.join(scratch_dir, "in")
-    split_by_arrival(os.path.join(data_dir, "login_events.parquet"), inbox, ["received_at", "login_id"], 2)
+    split_by_arrival(source, inbox, ["received_at", "login_id"], 2)
+    _closing_row(source, inbox, login_id=-1, event_time="1773000000", status="LOGIN")
     stream = spark.readStream.schema(SCHEMAS["login_events"]).option("maxFilesPerTrigger", "1").parquet(inbox)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    to_table(jobs.login_window_counts(stream.dropDuplicates(["login_id"])), out, ckpt)
-    streamed = {(r.platform, r.s): r.counts for r in spark.read.parquet(out).select(
-        "platform", F.unix_millis("window_start").alias("s"), "counts").collect()}
-    table = {(r.platform, r.s): r.counts for r in login_jobs.login_event_tumble_counts(spark, data_dir).select(
-        "platform", F.unix_millis("window_start").alias("s"), "counts").collect()}
-    assert streamed and all(streamed.get(k, 0) >= v for k, v in table.items() if k in streamed)
-
-
-def test_lateness_stream_emits_updates(spark, data_root, scratch_dir):
-    data_dir = os.path.join(data_root, "sf0.01")
-    inbox = os.path.join(scratch_dir, "in")
-    split_by_arrival(os.path.join(data_dir, "word_feed.parquet"), inbox, ["arrived_at", "feed_offset"], 2)
-    stream = spark.readStream.schema(SCHEMAS["word_feed"]).option("maxFilesPerTrigger", "1").parquet(inbox)
-    words = jobs.validate_word_feed(stream)[0]
-    query = (jobs.lateness_window_sets(words).writeStream.format("memory").queryName("late_sets")
-             .outputMode("update").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
-             .trigger(availableNow=True).start())
-    await_or_stop(query, 300)
-    assert spark.sql("select count(*) from late_sets").first()[0] > 0
+    to_table(jobs.login_window_counts(stream.dropDuplicates(["login_id"]), delay="1 day"), out, ckpt)
+    assert_same(spark.read.parquet(out).select("platform", F.unix_seconds("window_start").alias("start"), "counts"),
+                duck_connection(os.path.dirname(source)), """
+        SELECT platform, CAST(event_time AS BIGINT) // 2 * 2, count(DISTINCT login_id) FROM login_events
+        WHERE status = 'LOGIN' AND regexp_full_match(event_time, '[0-9]+') GROUP BY ALL""")
 
 
 def test_parse_delimited_types_fields(spark):
@@ -61,8 +60,6 @@ def test_parse_delimited_types_fields(spark):
 
 
 def test_failure_pairs_stream_matches_a_self_join(spark, data_root, scratch_dir):
-    from tests.compare import duck_connection
-
     data_dir = os.path.join(data_root, "sf0.01")
     inbox = os.path.join(scratch_dir, "in")
     split_by_arrival(os.path.join(data_dir, "login_events.parquet"), inbox, ["received_at", "login_id"], 3)
@@ -111,17 +108,35 @@ def test_ingestion_stamps_follow_their_laws(spark, data_root, scratch_dir):
     assert len({r.ingested_at for r in rows}) <= 3
 
 
+def test_words_are_counted_by_the_time_they_entered(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.01", "text_lines.parquet")
+    split_by_arrival(source, os.path.join(scratch_dir, "text_lines.parquet"), ["arrived_at", "line_id"], 6)
+    counts = words.ingestion_time_word_sums(spark, scratch_dir, "100 milliseconds", files_per_batch=1).collect()
+    assert len({r.window_start for r in counts}) > 1
+    totals = Counter()
+    for r in counts:
+        totals[r.word] += r.counts
+    assert totals == {r.word: r.counts for r in words.batch_word_count(spark, os.path.join(data_root, "sf0.01")).collect()}
+
+
 def test_event_sessions_stream_emits_closed_sessions(spark, data_root, scratch_dir):
-    data_dir = os.path.join(data_root, "sf0.01")
+    source = os.path.join(data_root, "sf0.01", "word_feed.parquet")
     inbox = os.path.join(scratch_dir, "in")
-    split_by_arrival(os.path.join(data_dir, "word_feed.parquet"), inbox, ["arrived_at", "feed_offset"], 3)
+    split_by_arrival(source, inbox, ["arrived_at", "feed_offset"], 3)
+    _closing_row(source, inbox, feed_offset=-1, value="closing 1773000000000")
     stream = spark.readStream.schema(SCHEMAS["word_feed"]).option("maxFilesPerTrigger", "1").parquet(inbox)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    to_table(jobs.event_sessions(jobs.validate_word_feed(stream)[0]), out, ckpt)
-    rows = spark.read.parquet(out).collect()
-    total = jobs.validate_word_feed(spark.read.parquet(os.path.join(data_dir, "word_feed.parquet")))[0].count()
-    assert rows and all(r.session_start < r.session_end and r.counts > 0 for r in rows)
-    assert sum(r.counts for r in rows) <= total
+    to_table(jobs.event_sessions(jobs.validate_word_feed(stream)[0], delay="1 day"), out, ckpt)
+    times = {}
+    for r in jobs.validate_word_feed(spark.read.parquet(source))[0].collect():
+        times.setdefault(r.word, []).append(r.event_ms)
+    want = Counter()
+    for word, at in times.items():
+        at.sort()
+        starts = [i for i in range(len(at)) if i == 0 or at[i] - at[i - 1] >= 2000] + [len(at)]
+        want.update((word, at[a], at[b - 1] + 2000, b - a) for a, b in zip(starts, starts[1:]))
+    got = spark.read.parquet(out).select("word", F.unix_millis("session_start"), F.unix_millis("session_end"), "counts")
+    assert Counter(map(tuple, got.collect())) == want
 
 
 def test_console_tap_labels_rows(spark, capsys):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,12 @@ from tideline.operators import aggregates, changelog, keywords, transforms, wind
 from tideline.operators.ordered import cut_hot_keys, running_count
 from tideline.plans import common
 from tideline.plans.common import LINE_ORDER, parse_input, table
+from tideline.session import ensure_utc, shared_folder
 from tideline.sinks.files import write_text_lines
 from tideline.sources.files import text_scan
+from tideline.sources.tables import read_table_stream
+from tideline.streaming.jobs import ingestion_stamp
+from tideline.streaming.runner import to_table
 
 
 
@@ -131,9 +137,15 @@ def ingestion_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         F.current_timestamp().alias("ingested_at"))
 
 
-def ingestion_time_word_sums(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
-    """Word counts per window of the ingestion clock."""
-    stamped = ingestion_time_stamp(spark, data_dir)
+def ingestion_time_word_sums(spark: SparkSession, data_dir: str, size: str = "5 seconds", files_per_batch: int = 100) -> DataFrame:
+    """Word counts per window of the time at which lines entered a stream over the files of the table.
+
+    The stream records each line's stamp, ``files_per_batch`` files at a time, so the counts can be taken again later.
+    """
+    ensure_utc(spark)
+    folder = f"{shared_folder(spark)}/ingested-lines-{uuid.uuid4().hex}"
+    to_table(ingestion_stamp(read_table_stream(spark, data_dir, "text_lines", files_per_batch)), f"{folder}/lines", f"{folder}/state")
+    stamped = spark.read.schema("line_id bigint, value string, ingested_at timestamp").parquet(f"{folder}/lines")
     tokens = transforms.explode_words(stamped, keep=["ingested_at"], pos=None)
     return windows.clock_window_counts(tokens, ["word"], "ingested_at", size)
 

@@ -116,7 +116,7 @@ def event_window_sets(words: DataFrame, size: str = "2 seconds", slide: str | No
 
 
 def event_sessions(words: DataFrame, gap: str = "2 seconds", delay: str = "2 seconds") -> DataFrame:
-    """Per word, record counts per event-time session, emitted when the session closes."""
+    """Per word, record counts per event-time session, emitted when the session closes; rows ``gap`` apart or more are separate."""
     timed = words.withColumn("event_ts", millis_to_timestamp("event_ms")).withWatermark("event_ts", delay)
     return (timed.groupBy("word", F.session_window("event_ts", gap).alias("s"))
             .agg(F.count(F.lit(1)).alias("counts"))
@@ -133,29 +133,6 @@ def distinct_categories(goods: DataFrame) -> DataFrame:
     return changelog.add_only(goods.select("category").dropDuplicates(["category"]))
 
 
-def lateness_window_sets(words: DataFrame, size: str = "2 seconds", delay: str = "2 seconds",
-                         lateness: str = "3 seconds") -> DataFrame:
-    """Event-time windows that keep accepting late rows for ``lateness`` after they close.
-
-    The watermark delay is ``delay + lateness``; in ``update`` output mode each
-    micro-batch that changes a window re-emits its full set, and a window is
-    dropped from state once the watermark passes its end plus the lateness.
-    """
-    total_ms = _millis(delay) + _millis(lateness)
-    timed = words.withColumn("event_ts", millis_to_timestamp("event_ms")) \
-        .withWatermark("event_ts", f"{total_ms} milliseconds")
-    return (timed.groupBy("word", F.window("event_ts", size).alias("w"))
-            .agg(F.sort_array(F.collect_set("event_ms")).alias("ts_set"))
-            .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts_set"))
-
-
-def _millis(duration: str) -> int:
-    amount, unit = duration.split()
-    scale = {"millisecond": 1, "milliseconds": 1, "second": 1000, "seconds": 1000, "minute": 60_000,
-             "minutes": 60_000, "hour": 3_600_000, "hours": 3_600_000}[unit]
-    return int(float(amount) * scale)
-
-
 LOGIN_WINDOW_SQL = """
 SELECT true AS is_add, platform, window.start AS window_start, window.end AS window_end, count(1) AS counts
 FROM {view}
