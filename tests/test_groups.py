@@ -9,6 +9,7 @@ from tideline.operators.aggregates import process_group
 from tideline.operators.groups import grouped_by_shared
 from tideline.operators.ordered import count_below, cut_hot_keys, last_known, running_count
 from tideline.operators.series import regular_series
+from tideline.operators.windows import window_process_batches
 
 
 def test_long_chains_and_lone_members(spark):
@@ -69,3 +70,10 @@ def test_a_function_sees_its_whole_group(spark):
 
     got = process_group(rows, ["k"], spread, "width bigint, note string").collect()
     assert sorted(map(tuple, got), key=repr) == [(0, 49998, None), (1, 49998, None), (2, 49995, None), (None, 0, None)]
+
+
+def test_a_function_sees_its_whole_window(spark):
+    rows = spark.range(40).select(F.timestamp_seconds(F.col("id")).alias("at"), (F.col("id") % 2).alias("k"), "id")
+    got = window_process_batches(rows, ["k"], "at", "20 seconds", lambda batches: [sum(sum(b["id"].to_pylist()) for b in batches)], "total bigint")
+    assert sorted((r.k, r.total) for r in got.select("k", "total").collect()) == [(0, 90), (0, 290), (1, 100), (1, 300)]
+    assert got.where("window_end = window_start + interval 20 seconds").count() == 4

@@ -28,7 +28,7 @@ JOBS = [
 ]
 
 # Jobs whose purpose is to run user code in Python (on Arrow batches).
-PYTHON_JOBS = {"map_partition_words", "keyed_process_function", "reduce_group_tokens", "window_process_word_count"}
+PYTHON_JOBS = {"map_partition_words", "keyed_process_function", "reduce_group_tokens"}
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsIn", "MapInArrow", "MapInPandas",
                 "FlatMapCoGroupsIn", "AggregateInPandas", "WindowInPandas")
 

@@ -251,11 +251,26 @@ def window_reduce(df: DataFrame, keys: Sequence[str], clock: str, size: str, val
 
 
 def window_process(df: DataFrame, keys: Sequence[str], clock: str, size: str,
-                   fn: Callable[[Iterator[pa.RecordBatch]], Sequence], results: str) -> DataFrame:
+                   fn: Callable[[Column], Column], out: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Give ``fn`` all rows of each key and window, as an array of row structs, and keep its result.
+
+    ``fn`` maps the array column to a result column (for example ``F.size``
+    or an ``F.aggregate`` fold), so it runs as a generated expression over the
+    window's rows.  All rows of one window meet in one task.
+    """
+    cols = list(fields) if fields else [c for c in df.columns if c not in keys]
+    grouped = df.groupBy(*keys, F.window(F.col(clock), size).alias("_w")).agg(
+        F.collect_list(F.struct(*cols)).alias("_rows"))
+    return grouped.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                          fn(F.col("_rows")).alias(out))
+
+
+def window_process_batches(df: DataFrame, keys: Sequence[str], clock: str, size: str,
+                           fn: Callable[[Iterator[pa.RecordBatch]], Sequence], results: str) -> DataFrame:
     """``(keys, window_start, window_end, results)``: what ``fn`` returns after it has seen all rows of a key's window.
 
-    The rows come in Arrow batches, so a large window passes through its task without being held there.  Where a
-    built-in aggregate will do, :func:`window_reduce` sends far fewer rows through the shuffle.
+    The rows come in Arrow batches, so a large window passes through its task without being held there.  Each window
+    costs a call of Python: for very many small ones, :func:`window_process` is much faster.
     """
     window = F.window(F.col(clock), size)
     staged = df.withColumn("_w", window).withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end"))
